@@ -23,10 +23,10 @@ RAW_WINDOW_COLUMNS = (
 
 def _calendar_arrays(slots: F.Column) -> dict[str, F.Column]:
     """Calendar arrays of an array of slots, one element per slot."""
-    out = {}
-    for name in CALENDAR_FIELDS:
-        out[name] = F.transform(slots, lambda s, name=name: calendar_of_slot(s)[name])
-    return out
+    def field(name):
+        return lambda s: calendar_of_slot(s)[name]
+
+    return {name: F.transform(slots, field(name)) for name in CALENDAR_FIELDS}
 
 
 def sliding_windows(series: DataFrame, window: int, key: str = KEY, split: str | None = None,
