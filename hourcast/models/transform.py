@@ -70,7 +70,8 @@ class WindowScalerModel(Model):
         df = self.with_stats(dataset)
         out = []
         keep = [c for c in ("split", "pickup_community_area", "community_area_code", "target_date",
-                            "target_hour", "target_slot", "request_id", "sent_at", "model_name")
+                            "target_hour", "target_slot", "request_id", "sent_at", "model_name",
+                            "shard", "pos")
                 if c in dataset.columns]
         out += [F.col(c) for c in keep]
         for name in CALENDAR_FIELDS:
