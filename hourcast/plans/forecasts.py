@@ -35,7 +35,7 @@ a AS (SELECT pickup_community_area, CAST(trip_start_timestamp AS DATE) AS date,
 t AS (
   SELECT f.forecast_id, f.model_version, f.community_area, f.date, f.hour, coalesce(a.n, 0) AS target,
          (coalesce(a.n, 0) - coalesce(s.mean, 0)) / coalesce(s.std, 1) AS target_norm, f.prediction_norm,
-         CAST(round_even(coalesce(s.std, 1) * f.prediction_norm + coalesce(s.mean, 0), 0) AS BIGINT) AS prediction
+         TRY_CAST(round_even(coalesce(s.std, 1) * f.prediction_norm + coalesce(s.mean, 0), 0) AS BIGINT) AS prediction
   FROM served_forecasts f
   LEFT JOIN a ON a.pickup_community_area = f.community_area AND a.date = f.date AND a.hour = f.hour
   LEFT JOIN s ON s.pickup_community_area = f.community_area
