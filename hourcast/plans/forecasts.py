@@ -39,7 +39,7 @@ t AS (
   FROM served_forecasts f
   LEFT JOIN a ON a.pickup_community_area = f.community_area AND a.date = f.date AND a.hour = f.hour
   LEFT JOIN s ON s.pickup_community_area = f.community_area
-  WHERE f.community_area IS NOT NULL AND f.prediction_norm IS NOT NULL AND NOT isnan(f.prediction_norm))
+  WHERE f.community_area IS NOT NULL AND f.prediction_norm IS NOT NULL AND lower(CAST(f.prediction_norm AS VARCHAR)) NOT LIKE '%nan%')
 SELECT * FROM t
 """
 

@@ -129,7 +129,7 @@ def inverse_zscore(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RAN
 
 INVERSE_ZSCORE_SQL = f"""
 SELECT f.forecast_id, f.community_area, f.date, f.hour, f.prediction_norm,
-       CASE WHEN f.community_area IS NULL OR f.prediction_norm IS NULL OR isnan(f.prediction_norm) THEN NULL
+       CASE WHEN f.community_area IS NULL OR f.prediction_norm IS NULL OR lower(CAST(f.prediction_norm AS VARCHAR)) LIKE '%nan%' THEN NULL
             ELSE TRY_CAST(round_even(coalesce(s.std, 1.0) * f.prediction_norm + coalesce(s.mean, 0.0), 0) AS BIGINT)
        END AS prediction
 FROM served_forecasts f LEFT JOIN ({SCALER_STATS_SQL}) s ON f.community_area = s.pickup_community_area
