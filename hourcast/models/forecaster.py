@@ -62,7 +62,8 @@ class ForecasterModel:
         self.scaler = scaler
         self.meta = dict(meta or {})
 
-    def predict_transformed(self, windows: DataFrame, keep: list[str], batch_size: int = 512) -> DataFrame:
+    def predict_transformed(self, windows: DataFrame, keep: list[str], batch_size: int = 512,
+                            exact: bool = True) -> DataFrame:
         """Scaled forecast per transformed window, scored in batches of ``batch_size``."""
         params, n_areas = self.params, self.n_areas
         dtypes = dict(windows.dtypes)
@@ -75,7 +76,7 @@ class ForecasterModel:
                     continue
                 x, codes = _arrays(pdf, n_areas)
                 out = pdf[keep].copy()
-                out["prediction_norm"] = gru.predict(params, x, codes, batch_size)
+                out["prediction_norm"] = gru.predict(params, x, codes, batch_size, exact)
                 yield out
 
         return windows.select(*cols).mapInPandas(score, schema)
@@ -242,7 +243,8 @@ class RecurrentForecaster:
     def loss(self, windows: DataFrame, params: dict) -> float:
         """Scaled MSE of ``params`` over transformed windows."""
         model = ForecasterModel(params, self.n_areas, None)
-        scored = model.predict_transformed(windows.select(*SEQUENCE_CHANNELS, "community_area", "target"), ["target"])
+        scored = model.predict_transformed(windows.select(*SEQUENCE_CHANNELS, "community_area", "target"), ["target"],
+                                           exact=False)
         row = scored.agg(F.avg(F.pow(F.col("target") - F.col("prediction_norm"), 2)).alias("mse")).first()
         return float(row["mse"]) if row["mse"] is not None else float("nan")
 

@@ -208,9 +208,13 @@ def train_pass(params: dict, x: np.ndarray, codes: np.ndarray, target: np.ndarra
     return params, loss_sum, n_batches
 
 
-def predict(params: dict, x: np.ndarray, codes: np.ndarray, batch_size: int = 512) -> np.ndarray:
-    """Scaled predictions, computed in batches (the last one partial)."""
+def predict(params: dict, x: np.ndarray, codes: np.ndarray, batch_size: int = 512, exact: bool = True) -> np.ndarray:
+    """Scaled predictions, computed in batches (the last one partial).
+
+    ``exact`` makes each prediction independent of its batch, bit for bit;
+    without it BLAS products are used, which is faster for monitoring losses.
+    """
     out = np.empty(len(x))
     for lo in range(0, len(x), batch_size):
-        out[lo:lo + batch_size] = forward(params, x[lo:lo + batch_size], codes[lo:lo + batch_size], exact=True)[0]
+        out[lo:lo + batch_size] = forward(params, x[lo:lo + batch_size], codes[lo:lo + batch_size], exact=exact)[0]
     return out
