@@ -211,7 +211,7 @@ def last_value_mse(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RAN
 
 
 
-# Reference SQL (DuckDB) for the window sets over the default range, W = 24.
+# Equivalent SQL (DuckDB) for the window sets over the default range, W = 24.
 
 def _series_sql(lo: str, hi: str, grid_hi: str, split: str) -> str:
     return f"""

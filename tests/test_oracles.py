@@ -1,4 +1,4 @@
-"""Every report with reference SQL agrees with DuckDB on the small and the odd tables."""
+"""Every report with an equivalent SQL statement agrees with DuckDB on the small and the odd tables."""
 
 import pytest
 
