@@ -247,6 +247,24 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, size: i
         rows.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, that with the smallest doc_id, with all its columns.
+
+    Rows that repeat a doc_id and its text count once. Documents without words, or
+    without a doc_id, stay.
+    """
+    path = scratch_path(spark, "duplicate-components")
+    near_duplicate_components(spark, documents, size, percent).write.parquet(path)
+    found = spark.read.parquet(path)
+    copies = found.where("component_id != doc_id").select("doc_id").distinct()
+    kept = documents.join(F.broadcast(copies) if copies.count() <= BROADCAST_KEYS else copies, "doc_id", "left_anti")
+    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return kept.select(documents.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(documents.columns)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose four-word shingles are at least 85% alike."""
     return near_duplicate_components(spark, spark.read.parquet(table_path(folder, "documents")))
