@@ -149,6 +149,11 @@ def _list_checkpoints(spark: SparkSession, model_dir: str) -> list[tuple[int, st
     return sorted(out)
 
 
+# Batches of windows in one shard. It bounds what a task holds, and as nothing else
+# sets the number of shards, the same data gives the same weights on any cluster.
+SHARD_BATCHES = 32
+
+
 class RecurrentForecaster:
     """Estimator for the recurrent forecaster over transformed windows."""
 
@@ -157,11 +162,8 @@ class RecurrentForecaster:
         self.tp = params or TrainParams()
         self.n_shards = n_shards
 
-    def _shards(self, spark: SparkSession, n_windows: int) -> int:
-        if self.n_shards:
-            return self.n_shards
-        per_shard = self.tp.batch_size * 16
-        return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_windows / per_shard)))
+    def _shards(self, n_windows: int) -> int:
+        return self.n_shards or max(1, math.ceil(n_windows / (self.tp.batch_size * SHARD_BATCHES)))
 
     def fit(self, train: DataFrame, holdout: DataFrame | None, scaler: WindowScalerModel,
             model_dir: str) -> tuple[ForecasterModel, DataFrame]:
@@ -176,7 +178,7 @@ class RecurrentForecaster:
         tp = self.tp
         n_train = train.count()
         steps = math.ceil(n_train / tp.batch_size)
-        n_shards = self._shards(spark, n_train)
+        n_shards = self._shards(n_train)
         sharded = with_shards(train.select(*SEQUENCE_CHANNELS, "community_area", "target",
                                            "community_area_code", "target_date", "target_hour"),
                               n_shards, tp.seed).drop("community_area_code", "target_date", "target_hour")

@@ -78,6 +78,11 @@ def _valid(arr: F.Column, floating: bool) -> F.Column:
     return F.filter(arr, lambda x: x.isNotNull())
 
 
+def _length(arr: F.Column) -> F.Column:
+    """Number of elements; null for a null array, whatever the session's settings."""
+    return F.when(arr.isNotNull(), F.size(arr))
+
+
 def profile(df: DataFrame, features=PROFILED) -> DataFrame:
     """One row per feature: presence, values per example and value statistics.
 
@@ -90,15 +95,14 @@ def profile(df: DataFrame, features=PROFILED) -> DataFrame:
         arr = _as_array(df, f)
         valid = F.transform(_valid(arr, floating), lambda x: x.cast("double"))
         per_row += [
-            F.size(arr).alias(f"{f}__size"),
+            _length(arr).alias(f"{f}__size"),
             arr.isNull().alias(f"{f}__missing"),
-            F.size(valid).alias(f"{f}__nv"),
+            _length(valid).alias(f"{f}__nv"),
             F.aggregate(valid, F.lit(0.0), lambda a, x: a + x).alias(f"{f}__sum"),
-            F.aggregate(valid, F.lit(0.0), lambda a, x: a + x * x).alias(f"{f}__sq"),
-            F.size(F.filter(valid, lambda x: x == 0)).alias(f"{f}__zeros"),
+            _length(F.filter(valid, lambda x: x == 0)).alias(f"{f}__zeros"),
             F.array_min(valid).alias(f"{f}__min"),
             F.array_max(valid).alias(f"{f}__max"),
-            (F.size(F.filter(arr, lambda x: F.isnan(x))) if floating else F.lit(0)).alias(f"{f}__nan"),
+            (_length(F.filter(arr, lambda x: F.isnan(x))) if floating else F.lit(0)).alias(f"{f}__nan"),
         ]
     rows = df.select(*per_row)
     aggs = [F.count(F.lit(1)).alias("n_examples")]
@@ -112,24 +116,24 @@ def profile(df: DataFrame, features=PROFILED) -> DataFrame:
             F.coalesce(F.sum(F.col(f"{f}__nv")), F.lit(0)).alias(f"{f}__n_values"),
             F.coalesce(F.sum(F.col(f"{f}__nan")), F.lit(0)).alias(f"{f}__n_nan"),
             F.sum(F.col(f"{f}__sum")).alias(f"{f}__s"),
-            F.sum(F.col(f"{f}__sq")).alias(f"{f}__ss"),
             F.coalesce(F.sum(F.col(f"{f}__zeros")), F.lit(0)).alias(f"{f}__num_zeros"),
             F.min(F.col(f"{f}__min")).alias(f"{f}__min"),
             F.max(F.col(f"{f}__max")).alias(f"{f}__max"),
         ]
     one = rows.agg(*aggs)
-    names = ("n_missing", "min_values", "max_values", "avg_values", "n_values", "n_nan", "s", "ss",
+    names = ("n_missing", "min_values", "max_values", "avg_values", "n_values", "n_nan", "s",
              "num_zeros", "min", "max")
     stacked = F.stack(F.lit(len(features)), *[x for f in features for x in
                                               [F.lit(f)] + [F.col(f"{f}__{n}").cast(
-                                                  "double" if n in ("avg_values", "s", "ss", "min", "max")
+                                                  "double" if n in ("avg_values", "s", "min", "max")
                                                   else "long") for n in names]])
     out = one.select("n_examples", stacked.alias("feature", *names))
     n = F.col("n_values")
     mean = F.when(n > 0, F.col("s") / n)
-    var = F.when(n > 0, F.greatest(F.col("ss") / n - mean * mean, F.lit(0.0)))
-    return out.select("feature", "n_examples", "n_missing", "min_values", "max_values", "avg_values",
-                      "n_values", "n_nan", mean.alias("mean"), F.sqrt(var).alias("std_dev"), "num_zeros",
+    # Spark merges deviations around partial means, which stays exact for a large mean with a small spread.
+    spread = feature_values(df, features).groupBy("feature").agg(F.stddev_pop("value").alias("std_dev"))
+    return out.join(spread, "feature", "left").select("feature", "n_examples", "n_missing", "min_values", "max_values", "avg_values",
+                      "n_values", "n_nan", mean.alias("mean"), "std_dev", "num_zeros",
                       F.when(n > 0, F.col("min")).alias("min"), F.when(n > 0, F.col("max")).alias("max"))
 
 

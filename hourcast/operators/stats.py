@@ -66,22 +66,18 @@ def missing_keys(df: DataFrame, stats: DataFrame, key: str = KEY, stats_key: str
     return df.where(F.col(key).isNotNull()).select(key).distinct().join(right, key, "left_anti")
 
 
-def lookup_stats_strict(df: DataFrame, stats: DataFrame, key: str = KEY, stats_key: str | None = None,
-                        max_named: int = 50) -> DataFrame:
+def lookup_stats_strict(df: DataFrame, stats: DataFrame, key: str = KEY, stats_key: str | None = None) -> DataFrame:
     """The same lookup, but a key without statistics stops the job.
 
-    The check runs before anything is returned and names the offending keys
-    (the first ``max_named`` of them in key order, and how many there are).
+    The check runs before anything is returned and names every offending key, in key order.
     The returned plan also raises if such a key appears, so it cannot yield a
     partial result even when the input changes underneath.
     """
     stats_key = stats_key or key
     bad = missing_keys(df, stats, key, stats_key)
-    named = [r[0] for r in bad.orderBy(key).limit(max_named + 1).collect()]
+    named = [str(r[0]) for r in bad.orderBy(key).collect()]
     if named:
-        more = "" if len(named) <= max_named else f" and {bad.count() - max_named} more"
-        raise MissingStatisticsError(
-            f"no training statistics for {key} {', '.join(str(v) for v in named[:max_named])}{more}")
+        raise MissingStatisticsError(f"no training statistics for {key} {', '.join(named)}")
     right = stats.select(F.col(stats_key).alias("_stats_key"), F.col("mean").alias("_mean"), F.col("std").alias("_std"))
     joined = df.join(right, df[key] == right["_stats_key"], "left")
     guard = F.when(F.col("_stats_key").isNull(), F.raise_error(

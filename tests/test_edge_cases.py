@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.config import JobRange
+from hourcast.config import KEY, JobRange
 from hourcast.functions.calendar import calendar_of_ts, cyclical, slot_of_date
 from hourcast.operators import forecasts, quality, series, stats
 from hourcast.operators.windows import sliding_windows
@@ -140,3 +140,24 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after and [r[2] for r in before] == [2, 3]
     assert math.isclose(sum(r[3] for r in before), 2)
+
+
+def test_strict_lookup_names_every_missing_area(spark):
+    counts = spark.createDataFrame([(area, 1.0) for area in range(60)], f"{KEY} long, n_trips double")
+    known = spark.createDataFrame([], f"{KEY} long, mean double, std double")
+    with pytest.raises(stats.MissingStatisticsError) as caught:
+        stats.lookup_stats_strict(counts, known)
+    assert str(caught.value).endswith(", ".join(str(area) for area in range(60)))
+
+
+def test_profile_does_not_depend_on_ansi_mode_and_keeps_small_deviations(spark):
+    rows = spark.createDataFrame([([1e9 + at % 2, 1e9],) for at in range(100)] + [(None,), ([float("nan")],)], "n_trips array<double>")
+    found = []
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    for mode in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", mode)
+        found.append(quality.profile(rows, ["n_trips"]).first())
+    spark.conf.set("spark.sql.ansi.enabled", before)
+    assert found[0] == found[1]
+    assert (found[0]["n_values"], found[0]["n_nan"], found[0]["n_missing"]) == (200, 1, 1)
+    assert found[0]["std_dev"] == pytest.approx(0.1875 ** 0.5)
