@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +34,11 @@ from hourcast.llm.components import connected_components
 from hourcast.session import scratch_path
 from hourcast.sources.tables import table_path
 
-OVERLAP = 3
+OVERLAP = 12
 GROUP_MEMBERS = 256
 GROUP_SHINGLES = 200_000
 BROADCAST_KEYS = 2_000_000
-_SKETCH_BITS = 20
+_SKETCH_BITS = 22
 _SLICES = 64
 
 
@@ -66,19 +67,22 @@ def _slot(codes: np.ndarray) -> np.ndarray:
 
 
 def shingle_sketch(documents: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold a shingle of each of 2**20 hash slots, over all documents."""
+    """About how many documents hold a shingle of each of 2**22 hash slots, over all documents.
+
+    A task reports at most 255 per slot, which is enough to tell what is common.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _SKETCH_BITS, np.int64)
         for batch in textarrays.pieces(batches, "text"):
             total += np.bincount(_slot(document_sets(batch, size)[0]), minlength=len(total))
-        yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()),
-                               "counts": pa.array([part.tobytes() for part in np.split(total, _SLICES)], pa.binary())})
+        packed = [zstandard.compress(part.tobytes()) for part in np.split(np.minimum(total, 255).astype(np.uint8), _SLICES)]
+        yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array(packed, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                totals[part] = totals.get(part, 0) + np.frombuffer(zstandard.decompress(counts.as_py()), np.uint8).astype(np.int64)
         yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()),
                                "counts": pa.array([part.tobytes() for part in totals.values()], pa.binary())})
 
@@ -120,7 +124,7 @@ def represent(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _chosen_sets(documents: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    """Whole sets of the chosen classes: group, set id and shingle hashes, packed into one row per group."""
+    """Whole sets of the chosen classes: set id and shingle hashes, packed into one row per group."""
     if chosen.count() <= BROADCAST_KEYS:
         chosen = F.broadcast(chosen)
 
@@ -129,12 +133,12 @@ def _chosen_sets(documents: DataFrame, chosen: DataFrame, size: int) -> DataFram
             codes, bounds = document_sets(batch, size)
             same = set_ids(codes, bounds) == batch.column("set_id").to_numpy()
             sets = [codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch({"group": batch.column("group"), "set_id": batch.column("set_id"),
-                                   "shingles": pa.array(sets, pa.binary())}).filter(pa.array(same))
+            batch = batch.set_column(0, "shingles", pa.array(sets, pa.binary()))
+            yield batch.filter(pa.array(same))
 
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("group", "set_id", "text")
-    sets = texts.mapInArrow(run, "group long, set_id long, shingles binary")
-    return sets.groupBy("group").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "group", "set_id", "inner", "outer")
+    sets = texts.mapInArrow(run, "shingles binary, group long, set_id long, inner boolean, outer boolean")
+    return sets.groupBy("group", "inner", "outer").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
 
 
 def _forest(left: list, right: list | None, percent: int) -> list[tuple[int, int]]:
@@ -189,12 +193,14 @@ def similar_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame,
     several = store(tokens.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "shared-shingles")
     shared = store(tokens.join(several, "token"), "shared-postings")
-    grouped = shared.groupBy("set_id").agg(F.min("leader").alias("leader"), F.first("n_shingles").alias("n_shingles"))
+    grouped = shared.groupBy("set_id").agg(
+        F.min("leader").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("held"))
+    grouped = grouped.where(F.col("held") >= F.least(F.lit(OVERLAP), F.ceil(F.col("n_shingles") * percent / 100)))
     parts = grouped.groupBy("leader").agg(F.ceil(F.greatest(
         F.count("*") / GROUP_MEMBERS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
     members = store(grouped.join(parts, "leader").select(
-        "set_id", F.xxhash64("leader", F.pmod("set_id", "parts")).alias("group")), "shingle-groups")
-    matrix = shared.join(members, "set_id").groupBy("token", "group").agg(
+        "set_id", "n_shingles", F.xxhash64("leader", F.pmod("set_id", "parts")).alias("group")), "shingle-groups")
+    matrix = shared.join(members.drop("n_shingles"), "set_id").groupBy("token", "group").agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("*").alias("holders"))
     matrix = store(matrix, "token-groups")
     one, other = matrix.alias("one"), matrix.alias("other")
@@ -203,23 +209,32 @@ def similar_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame,
         f" and 100 * one.most >= {percent} * other.least and 100 * other.most >= {percent} * one.least")
     opened = meeting.groupBy(F.col("one.group").alias("a"), F.col("other.group").alias("b")).agg(
         F.count("*").alias("common"), F.min(F.least("one.least", "other.least")).alias("least"))
-    opened = store(opened.where(F.col("common") >= F.least(F.lit(OVERLAP), F.ceil(F.col("least") * percent / 100)))
-                   .select("a", "b"), "open-groups")
-    needed = opened.select(F.explode(F.array("a", "b")).alias("group")).distinct()
-    chosen = classes.select("set_id", "doc_id").join(members.join(needed, "group"), "set_id")
+    opened = opened.where(F.col("common") >= F.least(F.lit(OVERLAP), F.ceil(F.col("least") * percent / 100)))
+    # The sets of the lighter group travel to the heavier one.
+    weight = members.groupBy("group").agg(F.sum("n_shingles").alias("weight"))
+    opened = opened.join(weight.toDF("a", "weight_a"), "a").join(weight.toDF("b", "weight_b"), "b")
+    lighter = F.col("weight_a") <= F.col("weight_b")
+    opened = store(opened.select(F.when(lighter, F.col("a")).otherwise(F.col("b")).alias("a"),
+                                 F.when(lighter, F.col("b")).otherwise(F.col("a")).alias("b")), "open-groups")
+    inner = F.col("a") == F.col("b")
+    needed = opened.select(F.explode(F.array("a", "b")).alias("group"), inner.alias("inner"), (~inner).alias("outer"))
+    needed = needed.groupBy("group").agg(F.max("inner").alias("inner"), F.max("outer").alias("outer"))
+    chosen = classes.select("set_id", "doc_id").join(members.drop("n_shingles").join(needed, "group"), "set_id")
     packed = store(_chosen_sets(documents, chosen, size), "shingle-sets")
-    pairs = opened.join(packed.select(F.col("group").alias("a"), F.col("members").alias("left")), "a")
-    pairs = pairs.join(packed.select(F.col("group").alias("b"), F.col("members").alias("right")), "b")
+    within = packed.where("inner").select(F.col("members").alias("left"), F.lit(None).cast(packed.schema["members"].dataType).alias("right"))
+    others = packed.where("outer")
+    between = opened.where("a != b").join(others.select(F.col("group").alias("a"), F.col("members").alias("left")), "a").join(
+        others.select(F.col("group").alias("b"), F.col("members").alias("right")), "b").select("left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                links = _forest(row["left"], None if row["a"] == row["b"] else row["right"], percent)
+                links = _forest(row["left"], row["right"], percent)
                 yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()),
                                        "b": pa.array([y for _, y in links], pa.int64())})
 
-    return pairs.mapInArrow(compare, "a long, b long")
+    return within.unionByName(between).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_components(spark: SparkSession, documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
