@@ -1,18 +1,24 @@
-"""Score texts with a probabilistic suffix tree over the spelling of words.
+"""Score texts with probabilistic suffix trees over words and their spelling.
 
-The tree holds contexts of up to ``DEPTH`` bytes. A context is kept when it is frequent
-enough and its next-symbol counts diverge from what its longest kept suffix predicts.
-Its distribution is smoothed towards that suffix. Each symbol of a text is scored by the
-longest context in the tree that precedes it in its word; a blank ends every word, and
-an end token every text, so the score is a proper probability of the token sequence.
+A context is kept when it is frequent enough and what follows it diverges from what its
+longest kept suffix predicts. Its distribution is smoothed towards that suffix, and each
+symbol is scored by the longest kept context before it. There are two trees:
 
-The tree is learnt from the corpus' whole table of word counts. As each level keeps only
-contexts with at least ``LEAST_SHARE`` of all symbols, it has a proven size and is
-broadcast. So are the most frequent words; counts of all others are joined by shuffle.
+* Over words, with the word before as context. Without a kept context the word's own
+  frequency counts, smoothed towards its spelling, so that new words have a chance too.
+* Over the bytes of a word, with contexts of up to ``DEPTH`` bytes. A blank ends a word.
+
+With an end token after every text, the score is a proper probability of its tokens.
+
+Both are learnt from all training texts. What is broadcast has a proven size, as it holds
+at least a fixed share of all symbols, words or pairs each: contexts of the spelling, the
+most frequent words, and their most frequent pairs. Counts of other words are joined by
+shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +38,8 @@ LEAST_SHARE = 2e-6
 LEAST_DIVERGENCE = 10.0
 SMOOTHING = 4.0
 FREQUENT_SHARE = 2.5e-7
+PAIR_SHARE = 5e-7
+DISCOUNT = 1.0  # taken off the count of every pair, for words that it was not seen with
 _BLANK = 32
 _LEVEL = 56
 
@@ -140,17 +148,16 @@ def grow_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
 
 
 def fit_tree(spark: SparkSession, words: DataFrame) -> SuffixTree:
-    """Learn the tree from a table of words and counts."""
+    """Learn the tree from a table of words. Each counts once, as the tree is there to expect new ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = textarrays.utf8(batch.column("word"))
             sizes = np.diff(offsets)
-            grams, owner = np.unique(_grams(data, offsets[:-1], sizes), return_inverse=True)
-            counts = np.bincount(owner, np.repeat(batch.column("n").to_numpy(), sizes + 1), len(grams))
-            yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(counts.astype(np.int64))})
+            grams, counts = np.unique(_grams(data, offsets[:-1], sizes), return_counts=True)
+            yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(counts)})
 
     path = scratch_path(spark, "spelling-counts")
-    words.where("word != ''").select("word", "n").mapInArrow(run, "gram long, n long").groupBy("gram").agg(
+    words.where("word != ''").select("word").mapInArrow(run, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n")).write.parquet(path)
     grams = spark.read.parquet(path)
     least = LEAST_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
@@ -164,27 +171,90 @@ def fit_tree(spark: SparkSession, words: DataFrame) -> SuffixTree:
     return grow_tree(levels)
 
 
+def _pairs(word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each word's number with that of the word before it in the upper half; 0 stands for none and for rarer words."""
+    before = np.zeros(len(word), np.int64)
+    before[1:] = word[:-1]
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    return before << 32 | word
+
+
+def count_pairs(documents: DataFrame, codes: np.ndarray) -> DataFrame:
+    """Counts of neighbouring words that are both among ``codes``, which are sorted hashes."""
+    shared = documents.sparkSession.sparkContext.broadcast(codes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in textarrays.pieces(batches, "text", 4_000_000):
+            *_, hashes, bounds = _words(batch)
+            distinct, word = np.unique(hashes, return_inverse=True)
+            at, common = _look_up(shared.value, distinct)
+            pairs = _pairs(np.where(common, at + 1, 0)[word], bounds)
+            pairs, counts = np.unique(pairs[(pairs >> 32 > 0) & (pairs & 0xFFFFFFFF > 0)], return_counts=True)
+            yield pa.record_batch({"pair": pa.array(pairs), "n": pa.array(counts)})
+
+    return documents.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class WordTree:
+    """Chances of words after a kept word, and the share that each word leaves to the words it isn't kept with."""
+
+    pairs: np.ndarray
+    chance: np.ndarray
+    escape: np.ndarray
+
+    def score(self, word: np.ndarray, bounds: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """Log10 chance of every word after the one before it; ``alone`` is its chance without context."""
+        pairs = _pairs(word, bounds)
+        at, found = _look_up(self.pairs, pairs)
+        chance = self.escape[pairs >> 32] * alone
+        chance[found] += self.chance[at[found]]
+        return np.log10(chance)
+
+
+def grow_word_tree(pairs: np.ndarray, together: np.ndarray, counts: np.ndarray, total: int) -> WordTree:
+    """Build the tree from counts of frequent pairs, the counts of frequent words, and that of all words."""
+    order = np.argsort(pairs)
+    pairs, together = pairs[order], together[order].astype(float)
+    size = len(counts) + 1
+    before, expected = pairs >> 32, counts[(pairs & 0xFFFFFFFF) - 1] / max(total, 1)
+    seen = np.concatenate([[1], counts]).astype(float)
+    held, kinds = np.bincount(before, together, size), np.bincount(before, minlength=size)
+    rest, rest_expected = seen - held, np.maximum(1 - np.bincount(before, expected, size), 1e-12)
+    gained = np.bincount(before, together * np.log(together / seen[before] / expected), size)
+    kept = gained + rest * np.log(np.maximum(rest, 1e-12) / seen / rest_expected) >= LEAST_DIVERGENCE
+    escape = np.where(kept, (rest + DISCOUNT * kinds) / seen, 1.0)
+    of_kept = kept[before]
+    return WordTree(pairs[of_kept], ((together - DISCOUNT) / seen[before])[of_kept], escape)
+
+
 def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> DataFrame:
     """One row per document, after learning from those for which ``known`` holds.
 
     Columns: doc_id, n_tokens (words and one end), n_known (tokens that the training
     texts hold), train_tokens, base_score (log10 probability under add-one word
-    frequencies) and score (log10 probability under the tree). A null text counts as
+    frequencies) and score (log10 probability under the trees). A null text counts as
     empty, which is its end token alone. Repeated rows are each scored.
     """
     path = scratch_path(spark, "word-counts")
-    count_words(documents.where(known)).write.parquet(path)
+    training = documents.where(known)
+    count_words(training).write.parquet(path)
     words = spark.read.parquet(path)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = words.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     least = max(2, FREQUENT_SHARE * total)
     frequent = words.where((F.col("n") >= least) & (F.col("word") != "")).select("code", "n").toArrow().sort_by("code")
-    shared = spark.sparkContext.broadcast((
-        fit_tree(spark, words), frequent["code"].to_numpy(), frequent["n"].to_numpy()))
+    codes, counts = frequent["code"].to_numpy(), frequent["n"].to_numpy()
+    pairs = count_pairs(training, codes).where(F.col("n") >= max(2, PAIR_SHARE * total)).toArrow()
+    word_tree = grow_word_tree(pairs["pair"].to_numpy(), pairs["n"].to_numpy(), counts, total - ends)
+    shared = spark.sparkContext.broadcast((fit_tree(spark, words), word_tree, codes, counts))
+    # A word's own chance: its count, and as many further counts as there are distinct words, dealt by spelling.
+    spelt = float(max(distinct, 1))
+    all_counts = total - ends + spelt
     ending, going = np.log10((ends + 0.5) / (total + 1)), np.log10((total - ends + 0.5) / (total + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, codes, counts = shared.value
+        tree, word_tree, codes, counts = shared.value
         place = TaskContext.get().partitionId() << 33
         for batch in textarrays.pieces(batches, "text"):
             data, starts, stops, hashes, bounds = _words(batch)
@@ -192,6 +262,8 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
             at, common = _look_up(codes, distinct_words)
             seen = np.where(common, counts[at], 0) if len(counts) else np.zeros(len(at), np.int64)
             spelled = tree.score(data, starts[first], (stops - starts)[first])
+            alone = np.where(common, (seen + spelt * 10.0 ** spelled) / all_counts, 1.0)
+            chance = word_tree.score(np.where(common, at + 1, 0)[word], bounds, alone[word])
             rows = batch.num_rows
             row = np.repeat(np.arange(rows), np.diff(bounds))
             keys = place + np.arange(rows)
@@ -202,7 +274,8 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
                 "n_tokens": pa.array(np.diff(bounds) + 1),
                 "n_known": pa.array(np.bincount(row, common[word], rows).astype(np.int64) + int(ends > 0)),
                 "base": pa.array(np.bincount(row, np.log10(seen + 1.0)[word], rows) + np.log10(ends + 1.0)),
-                "score": pa.array(np.bincount(row, spelled[word] + going, rows) + ending),
+                "score": pa.array(np.bincount(row, chance + going, rows) + ending),
+                "spelled": pa.nulls(rows, pa.float64()),
             })
             rare = ~common[word]
             pairs, times = np.unique(row[rare] * len(distinct_words) + word[rare], return_counts=True)
@@ -211,17 +284,21 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
                 "key": pa.array(keys[pairs // max(len(distinct_words), 1)]),
                 "code": pa.array(distinct_words[pairs % max(len(distinct_words), 1)]), "times": pa.array(times),
                 "doc_id": pa.nulls(size, batch.column("doc_id").type), "n_tokens": pa.nulls(size, pa.int64()),
-                "n_known": pa.nulls(size, pa.int64()), "base": pa.nulls(size, pa.float64()), "score": pa.nulls(size, pa.float64())})
+                "n_known": pa.nulls(size, pa.int64()), "base": pa.nulls(size, pa.float64()), "score": pa.nulls(size, pa.float64()),
+                "spelled": pa.array(spelled[pairs % max(len(distinct_words), 1)])})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     parts = documents.select("doc_id", "text").mapInArrow(
-        run, f"key long, code long, times long, doc_id {kind}, n_tokens long, n_known long, base double, score double")
+        run, f"key long, code long, times long, doc_id {kind}, n_tokens long, n_known long, base double, score double, spelled double")
     rare = words.where((F.col("n") < least) & (F.col("word") != "")).select("code", "n")
+    # The chance of a rare word without context; in logarithms where only its spelling counts, as that can be tiny.
+    alone = F.when(F.col("n") > 0, F.log10(F.col("n") + spelt * F.pow(F.lit(10.0), "spelled"))).otherwise(
+        F.col("spelled") + math.log10(spelt)) - math.log10(all_counts)
     joined = parts.join(rare, "code", "left").groupBy("key").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
         (F.max("base") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0))).alias("base"),
-        F.max("score").alias("score"))
+        (F.max("score") + F.coalesce(F.sum(F.col("times") * alone), F.lit(0.0))).alias("score"))
     return joined.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (
         F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 
