@@ -13,6 +13,7 @@ import base64
 import struct
 
 import numpy as np
+import pyarrow as pa
 
 BYTES, FLOAT, INT64 = 1, 2, 3
 
@@ -63,6 +64,52 @@ def encode_example(features: dict) -> bytes:
     return _field(1, entries)
 
 
+def _varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Varints of many integers in one byte string, and where each begins; the last entry is the end."""
+    left = values.astype(np.int64).view(np.uint64)
+    sizes = np.ones(len(left), np.int64)
+    for bits in range(7, 64, 7):
+        sizes += left >= np.uint64(1 << bits)
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    out = np.zeros(begins[-1], np.uint8)
+    for step in range(int(sizes.max(initial=0))):
+        here = np.flatnonzero(sizes > step)
+        more = np.where(sizes[here] > step + 1, 0x80, 0).astype(np.uint8)
+        out[begins[here] + step] = ((left[here] >> np.uint64(7 * step)) & np.uint64(0x7F)).astype(np.uint8) | more
+    return out.tobytes(), begins
+
+
+def _column_lists(column: pa.Array, kind: int) -> list[bytes]:
+    """The encoded value list of every row of a column, which holds lists or single values."""
+    nested = pa.types.is_list(column.type) or pa.types.is_large_list(column.type)
+    values = column.flatten() if nested else column
+    if column.null_count or (kind != FLOAT and values.null_count):
+        raise ValueError("example records cannot hold nulls")
+    ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]) if nested else np.arange(len(column) + 1)
+    if kind == BYTES:
+        items = [_field(1, text.encode()) for text in values.to_pylist()]
+        return [b"".join(items[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    if kind == FLOAT:
+        data, places = values.to_numpy(zero_copy_only=False).astype("<f4").tobytes(), ends * 4
+    else:
+        if pa.types.is_date32(values.type):
+            values = values.cast(pa.int32())
+        data, begins = _varints(values.to_numpy(zero_copy_only=False))
+        places = begins[ends]
+    places = places.tolist()
+    return [_field(1, data[a:b]) for a, b in zip(places[:-1], places[1:])]
+
+
+def encode_batch(batch: pa.RecordBatch, kinds: dict[str, int]) -> list[bytes]:
+    """One serialized example per row, with the named columns as features; dates count days since 1970-01-01."""
+    columns = []
+    for name, kind in kinds.items():
+        label = _field(1, name.encode())
+        columns.append([_field(1, label + _field(2, _field(kind, values)))
+                        for values in _column_lists(batch.column(name), kind)])
+    return [_field(1, b"".join(row)) for row in zip(*columns)]
+
+
 def _fields(buf: bytes):
     pos = 0
     while pos < len(buf):
@@ -240,3 +287,23 @@ def unframe_all(data: bytes) -> list[bytes]:
         if got != want:
             raise ValueError(f"bad payload checksum at byte {where}")
     return payloads
+
+
+def read_records(source, chunk: int = 4096):
+    """Yield the payloads of an open record file, holding at most ``chunk`` records at a time."""
+    while True:
+        parts = []
+        for _ in range(chunk):
+            header = source.read(12)
+            if not header:
+                break
+            parts.append(header)
+            if len(header) < 12:
+                break
+            length, checksum = struct.unpack("<QI", header)
+            if checksum != masked_crc(header[:8]):
+                raise ValueError("bad length checksum")
+            parts.append(source.read(length + 4))
+        if not parts:
+            return
+        yield from unframe_all(b"".join(parts))

@@ -1,22 +1,36 @@
 """TFRecord files of serialized example records, as a Spark Python data source.
 
-Writing: each task writes its rows as one shard file under the target folder.
+Paths may be plain or carry a scheme that Arrow's file systems know (``file``,
+``hdfs``, ``viewfs``, ``s3a``, ``gs``); executors and driver must reach the same
+store.
+
+Writing: each task writes one shard file into a temporary folder under the
+target, and only shards of tasks that succeeded move into the target when the
+job commits. ``append`` adds shards. ``overwrite`` needs a target without record
+files, as this source never deletes data of earlier jobs.
+
 Reading: the path pattern is expanded to shard files, each file becomes one
-input partition (record files cannot be split), every record's checksums
-are verified and every feature is checked against the schema; any mismatch
-fails the read. Feature types follow the Spark schema: float arrays and
-scalars as float lists, integer and date values as 64-bit integer lists
+input partition (record files cannot be split) and is read in chunks, every
+record's checksums are verified and every feature is checked against the schema;
+any mismatch fails the read. Feature types follow the Spark schema: float arrays
+and scalars as float lists, integer and date values as 64-bit integer lists
 (dates as days since 1970-01-01), strings as bytes lists.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
+import fnmatch
+import re
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql.datasource import (
+    DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage,
+)
 from pyspark.sql.types import (
     ArrayType, DataType, DateType, DoubleType, FloatType, IntegerType, LongType, StringType, StructType,
 )
@@ -24,6 +38,7 @@ from pyspark.sql.types import (
 from hourcast.functions import example_record as er
 
 FORMAT = "hourcast_tfrecord"
+SUFFIX = ".tfrecord"
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -38,14 +53,6 @@ def _kind(dtype: DataType) -> int:
     raise TypeError(f"unsupported type {dtype}")
 
 
-def _to_values(dtype: DataType, value):
-    if isinstance(dtype, ArrayType):
-        return list(value)
-    if isinstance(dtype, DateType):
-        return [(value - _EPOCH).days]
-    return [value]
-
-
 def _from_values(dtype: DataType, values: list):
     if isinstance(dtype, ArrayType):
         return values
@@ -59,51 +66,73 @@ def _from_values(dtype: DataType, values: list):
     return v
 
 
-class _Commit(WriterCommitMessage):
-    def __init__(self, path: str, n: int):
-        self.path, self.n = path, n
-
-
-class TFRecordWriter(DataSourceWriter):
-    def __init__(self, options, schema: StructType):
-        self.folder = options["path"]
-        self.schema = schema
-
-    def write(self, rows):
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path inside it."""
+    if re.match(r"[a-zA-Z][a-zA-Z0-9+.-]*:/", path) is None:
+        return fs.LocalFileSystem(), path
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def _record_files(path: str) -> list[str]:
+    """Record files that a folder holds or a pattern matches, in order; none if the folder is missing."""
+    store, inner = _store(path)
+    if not re.search(r"[*?\[]", inner):
+        if store.get_file_info(inner).type == fs.FileType.File:
+            return [inner]
+        inner = f"{inner.rstrip('/')}/*{SUFFIX}"
+    parts = inner.split("/")
+    fixed = next(at for at, part in enumerate(parts) if re.search(r"[*?\[]", part))
+    found = store.get_file_info(fs.FileSelector("/".join(parts[:fixed]) or "/", allow_not_found=True,
+                                                recursive=fixed < len(parts) - 1))
+    return sorted(info.path for info in found if info.type == fs.FileType.File
+                  and len(names := info.path.split("/")[-(len(parts) - fixed):]) == len(parts) - fixed
+                  and len(info.path.split("/")) == len(parts)
+                  and all(fnmatch.fnmatchcase(name, part) for name, part in zip(names, parts[fixed:])))
+
+
+@dataclass
+class _Shard(WriterCommitMessage):
+    name: str
+
+
+class TFRecordWriter(DataSourceArrowWriter):
+    def __init__(self, options, schema: StructType, overwrite: bool):
+        self.folder = options["path"].rstrip("/")
+        self.kinds = {f.name: _kind(f.dataType) for f in schema.fields}
+        self.job = uuid.uuid4().hex
+        if overwrite and _record_files(self.folder):
+            raise FileExistsError(f"{self.folder} already holds record files; write to a new folder, or append")
+
+    def _waiting(self) -> tuple[fs.FileSystem, str, str]:
+        store, folder = _store(self.folder)
+        return store, folder, f"{folder}/_writing-{self.job}"
+
+    def write(self, batches: Iterator[pa.RecordBatch]) -> _Shard:
         from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"part-{part:05d}-{uuid.uuid4().hex[:8]}.tfrecord")
-        fields = [(f.name, f.dataType, _kind(f.dataType)) for f in self.schema.fields]
-        n = 0
-        with open(path, "wb") as out:
-            chunk = []
-            for row in rows:
-                chunk.append(er.encode_example(
-                    {name: (kind, _to_values(dtype, row[name])) for name, dtype, kind in fields}))
-                if len(chunk) == 4096:
-                    out.write(er.frame_many(chunk))
-                    n, chunk = n + len(chunk), []
-            if chunk:
-                out.write(er.frame_many(chunk))
-                n += len(chunk)
-        return _Commit(path, n)
+        store, _, waiting = self._waiting()
+        store.create_dir(waiting, recursive=True)
+        name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}{SUFFIX}"
+        with store.open_output_stream(f"{waiting}/{name}") as out:
+            for batch in batches:
+                if batch.num_rows:
+                    out.write(er.frame_many(er.encode_batch(batch, self.kinds)))
+        return _Shard(name)
 
     def commit(self, messages):
-        return None
+        store, folder, waiting = self._waiting()
+        for shard in messages:
+            if shard is not None:
+                store.move(f"{waiting}/{shard.name}", f"{folder}/{shard.name}")
+        self.abort(messages)
 
     def abort(self, messages):
-        for m in messages:
-            if m is not None and os.path.exists(m.path):
-                os.remove(m.path)
-
-
-class _Shard(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
+        """Remove this job's own temporary folder, with what failed tasks left in it."""
+        store, _, waiting = self._waiting()
+        if store.get_file_info(waiting).type == fs.FileType.Directory:
+            store.delete_dir(waiting)
 
 
 class TFRecordReader(DataSourceReader):
@@ -113,32 +142,30 @@ class TFRecordReader(DataSourceReader):
         self.lengths = lengths
 
     def partitions(self):
-        pattern = self.pattern
-        if os.path.isdir(pattern):
-            pattern = os.path.join(pattern, "*.tfrecord")
-        files = sorted(glob.glob(pattern))
+        files = _record_files(self.pattern)
         if not files:
             raise FileNotFoundError(f"no record files match {self.pattern}")
-        return [_Shard(f) for f in files]
+        return [InputPartition(path) for path in files]
 
     def read(self, partition):
         fields = [(f.name, f.dataType, _kind(f.dataType)) for f in self.schema.fields]
-        with open(partition.path, "rb") as src:
-            data = src.read()
-        for payload in er.unframe_all(data):
-            feats = er.decode_example(payload)
-            row = []
-            for name, dtype, kind in fields:
-                if name not in feats:
-                    raise ValueError(f"{partition.path}: feature {name} missing")
-                got_kind, values = feats[name]
-                if got_kind != kind:
-                    raise ValueError(f"{partition.path}: feature {name} has the wrong type")
-                want = self.lengths.get(name, None if isinstance(dtype, ArrayType) else 1)
-                if want is not None and len(values) != want:
-                    raise ValueError(f"{partition.path}: feature {name} has {len(values)} values, expected {want}")
-                row.append(_from_values(dtype, values))
-            yield tuple(row)
+        store, _ = _store(self.pattern)
+        with store.open_input_stream(partition.value, buffer_size=1 << 20) as source:
+            for payload in er.read_records(source):
+                feats = er.decode_example(payload)
+                row = []
+                for name, dtype, kind in fields:
+                    if name not in feats:
+                        raise ValueError(f"{partition.value}: feature {name} missing")
+                    got_kind, values = feats[name]
+                    if got_kind != kind:
+                        raise ValueError(f"{partition.value}: feature {name} has the wrong type")
+                    want = self.lengths.get(name, None if isinstance(dtype, ArrayType) else 1)
+                    if want is not None and len(values) != want:
+                        raise ValueError(
+                            f"{partition.value}: feature {name} has {len(values)} values, expected {want}")
+                    row.append(_from_values(dtype, values))
+                yield tuple(row)
 
 
 class TFRecordSource(DataSource):
@@ -157,7 +184,7 @@ class TFRecordSource(DataSource):
         return TFRecordReader(self.options, schema, lengths)
 
     def writer(self, schema: StructType, overwrite: bool):
-        return TFRecordWriter(self.options, schema)
+        return TFRecordWriter(self.options, schema, overwrite)
 
 
 def register(spark) -> None:

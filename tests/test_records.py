@@ -1,6 +1,7 @@
 """Example records and record files: round trips, checksums, payloads of posted windows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourcast.functions import example_record as er
@@ -55,3 +56,41 @@ def test_record_files_round_trip(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     with pytest.raises(Exception, match="values, expected 4"):
         spark.read.format(tfrecord.FORMAT).schema(df.schema).option("array_length", 4).load(path).collect()
+
+
+def test_batches_encode_like_single_rows():
+    batch = pa.record_batch({
+        "codes": pa.array([[1, -2, 2 ** 40], [], [127, 128]], pa.list_(pa.int64())),
+        "sizes": pa.array([[1.5], [float("nan"), 2.0], []], pa.list_(pa.float32())),
+        "name": pa.array(["a", "", "é"]), "day": pa.array([0, 1, 18000], pa.int32()).cast(pa.date32())})
+    kinds = {"codes": er.INT64, "sizes": er.FLOAT, "name": er.BYTES, "day": er.INT64}
+    for part in (batch, batch.slice(1)):
+        rows = part.set_column(3, "day", part.column("day").cast(pa.int32())).to_pylist()
+        assert er.encode_batch(part, kinds) == [er.encode_example(
+            {name: (kind, row[name] if isinstance(row[name], list) else [row[name]]) for name, kind in kinds.items()})
+            for row in rows]
+    with pytest.raises(ValueError, match="nulls"):
+        er.encode_batch(pa.record_batch({"codes": pa.array([[1, None]])}), {"codes": er.INT64})
+
+
+def test_overwriting_never_mixes_or_deletes_records(spark, scratch_dir):
+    tfrecord.register(spark)
+    df = spark.range(10)
+    path = f"file:{scratch_dir}/kept"
+    df.write.format(tfrecord.FORMAT).mode("overwrite").save(path)
+    with pytest.raises(Exception, match="already holds record files"):
+        df.write.format(tfrecord.FORMAT).mode("overwrite").save(path)
+    read = spark.read.format(tfrecord.FORMAT).schema(df.schema)
+    assert read.load(path).count() == 10
+    df.write.format(tfrecord.FORMAT).mode("append").save(path)
+    assert read.load(f"{path}/*.tfrecord").count() == 20
+
+
+def test_failed_jobs_leave_no_records(spark, scratch_dir):
+    tfrecord.register(spark)
+    path = f"{scratch_dir}/failed"
+    broken = spark.range(0, 100, 1, 4).selectExpr("if(id = 99, null, id) AS id")
+    with pytest.raises(Exception, match="nulls"):
+        broken.write.format(tfrecord.FORMAT).mode("append").save(path)
+    with pytest.raises(Exception, match="no record files"):
+        spark.read.format(tfrecord.FORMAT).schema("id long").load(path).count()
