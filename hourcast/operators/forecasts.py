@@ -35,7 +35,25 @@ def served_forecast_table(served: DataFrame, actuals: DataFrame, train_stats: Da
         stats.zscore(target).alias("target_norm"),
         "prediction_norm",
         stats.inverse_zscore("prediction_norm").alias("prediction"),
-        "served_at",
+        "served_at", "std",
+    )
+
+
+def mse_beside_last_value(table: DataFrame, actuals: DataFrame, group_cols: list[str], key: str = KEY) -> DataFrame:
+    """Both errors of the forecasts per group, beside those of repeating the count of the hour before.
+
+    ``table`` comes from ``served_forecast_table``. An hour without trips counts as 0.
+    """
+    before = actuals.select(F.col(key).alias("community_area"), (F.col("slot") + 1).alias("slot"),
+                            F.col("n_trips").alias("_before"))
+    joined = series.with_slot(table).join(before, ["community_area", "slot"], "left")
+    off = (F.col("target") - F.coalesce("_before", F.lit(0))).cast("double")
+    return joined.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.pow((F.col("target") - F.col("prediction")).cast("double"), 2)).alias("mse"),
+        F.avg(F.pow(F.col("target_norm") - F.col("prediction_norm"), 2)).alias("mse_norm"),
+        F.avg(F.pow(off, 2)).alias("last_value_mse"),
+        F.avg(F.pow(off / F.col("std"), 2)).alias("last_value_mse_norm"),
     )
 
 

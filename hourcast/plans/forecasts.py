@@ -56,6 +56,27 @@ FROM ({SERVED_FORECAST_TABLE_SQL}) GROUP BY 1
 """
 
 
+def forecast_vs_yardstick(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
+    """Per model version, its error beside that of the last-value forecast of the same hours."""
+    return forecasts.mse_beside_last_value(_table(spark, folder, rng), forecasts.actual_counts(read_trips(spark, folder)),
+                                           ["model_version"])
+
+
+FORECAST_VS_YARDSTICK_SQL = f"""
+WITH hourly AS (SELECT pickup_community_area, date_trunc('hour', trip_start_timestamp) AS ts, count(*) AS n
+                FROM trips WHERE pickup_community_area IS NOT NULL AND trip_start_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT t.model_version, count(*) AS n, avg(CAST(t.target - t.prediction AS DOUBLE) ^ 2) AS mse,
+       avg((t.target_norm - t.prediction_norm) ^ 2) AS mse_norm,
+       avg(CAST(t.target - coalesce(h.n, 0) AS DOUBLE) ^ 2) AS last_value_mse,
+       avg(((t.target - coalesce(h.n, 0)) / coalesce(s.std, 1)) ^ 2) AS last_value_mse_norm
+FROM ({SERVED_FORECAST_TABLE_SQL}) t
+LEFT JOIN hourly h ON h.pickup_community_area = t.community_area
+                  AND h.ts = CAST(t.date AS TIMESTAMP) + to_hours(t.hour - 1)
+LEFT JOIN ({SCALER_STATS_SQL}) s ON s.pickup_community_area = t.community_area
+GROUP BY 1
+"""
+
+
 def evaluate(table: DataFrame, metrics_path: str | None = None) -> DataFrame:
     """Both error metrics per model version; optionally written as JSON objects."""
     result = forecasts.metrics_layout(forecasts.mse_by(table, ["model_version"]), ["model_version"])

@@ -22,7 +22,7 @@ CASES = [
     (requests, n) for n in ("conform_windows", "nan_scan", "profile_features", "feature_histograms",
                             "infer_schema", "request_batches")
 ] + [
-    (forecasts, n) for n in ("served_forecast_table", "forecast_mse", "forecast_csv_io")
+    (forecasts, n) for n in ("served_forecast_table", "forecast_mse", "forecast_csv_io", "forecast_vs_yardstick")
 ]
 
 
