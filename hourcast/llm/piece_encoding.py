@@ -28,7 +28,10 @@ _IMPOSSIBLE = float("-inf")
 
 
 class Encoder(dict):
-    """Maps words to their ids, as int32 bytes. Keeps words it has seen, up to a bound."""
+    """Maps words to their ids, as int32 bytes. Keeps words it has seen, up to a bound.
+
+    Broadcast it: a Python worker then builds it once and keeps its words from task to task.
+    """
 
     def __init__(self, model: PieceModel):
         super().__init__()
@@ -52,35 +55,44 @@ class Encoder(dict):
             self[word] = found
         return found
 
+    def __reduce__(self):
+        return Encoder, (self.model,)
+
     def best_ids(self, word: str) -> list[int]:
-        best = [0.0] + [_IMPOSSIBLE] * len(word)
-        back: list = [None] * (len(word) + 1)
-        done = 0 if set(word) - self.single else len(word)
-        for end, (length, at, score) in self.automaton.iter(word) if self.single or self.model.pieces else ():
-            while done < end:
-                self._unknown_at(word, done, best, back)
-                done += 1
-            score += best[end + 1 - length]
-            if score > best[end + 1]:
-                best[end + 1], back[end + 1] = score, (length, at)
-        while done < len(word):
-            self._unknown_at(word, done, best, back)
-            done += 1
-        ids, end = [], len(word)
-        while end:
-            length, at = back[end]
-            end -= length
+        # best[end] is the best score of the word up to and with that character, and
+        # the last entry, which index -1 reaches, that of the empty start.
+        best = [_IMPOSSIBLE] * len(word) + [0.0]
+        back: list = [None] * len(word)
+        if self.single.issuperset(word):
+            for end, piece in self.automaton.iter(word):
+                score = best[end - piece[0]] + piece[2]
+                if score > best[end]:
+                    best[end], back[end] = score, piece
+        else:
+            self._relax_with_unknowns(word, best, back)
+        ids, end = [], len(word) - 1
+        while end >= 0:
+            length, at, _ = back[end]
             if at >= 0:
                 ids.append(at)
             elif self.model.byte_ids:
                 ids.extend(self.model.byte_ids[value] for value in reversed(word[end].encode()))
             elif not ids or ids[-1] != self.model.unknown_id:
                 ids.append(self.model.unknown_id)
+            end -= length
         return ids[::-1]
 
-    def _unknown_at(self, word: str, at: int, best: list, back: list) -> None:
-        if word[at] not in self.single and best[at] + self.unknown > best[at + 1]:
-            best[at + 1], back[at + 1] = best[at] + self.unknown, (1, -1)
+    def _relax_with_unknowns(self, word: str, best: list, back: list) -> None:
+        """The same pass for words with characters that are no piece by themselves."""
+        unknown = (1, -1, self.unknown)
+        links: list[list] = [[] if character in self.single else [unknown] for character in word]
+        for end, piece in self.automaton.iter(word) if self.model.pieces else ():
+            links[end].append(piece)
+        for end, pieces in enumerate(links):
+            for piece in pieces:
+                score = best[end - piece[0]] + piece[2]
+                if score > best[end]:
+                    best[end], back[end] = score, piece
 
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -89,10 +101,13 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     Null and empty texts have no pieces. A character that no piece covers becomes its
     bytes, or the unknown piece where the model has none for bytes.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(model))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = shared.value
+        words, ids_of = encoder.model.words, encoder.__getitem__
         for batch in textarrays.pieces(batches, "text"):
-            found = [b"".join([encoder[word] for word in model.words(text)]) for text in batch.column("text").to_pylist()]
+            found = [b"".join(map(ids_of, words(text))) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
             ids = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(found), np.int32)))
             place = batch.schema.get_field_index("text")
