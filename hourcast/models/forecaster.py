@@ -1,9 +1,9 @@
 """Distributed training, export and scoring of the recurrent forecaster.
 
-Training is model averaging (McMahan et al., 2017): each epoch the current
-weights travel with the task closure to every shard, each task runs one
-pass of minibatch Adam over its shard, and the driver averages the returned
-weights by example count. Shard membership and the order inside a shard come
+Training is model averaging (McMahan et al., 2017): each round the current
+weights travel with the task closure to every shard, each shard is trained on
+by minibatch Adam, and the driver averages the returned weights by example
+count. A round is an epoch, or the part of one between two checkpoints. Shard membership and the order inside a shard come
 from hashes of each window's key and target time with the seed and epoch, so
 a run does not depend on input order or partitioning. Only weights (a few
 thousand numbers per shard) ever reach the driver.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,11 @@ from hourcast.config import TrainParams
 from hourcast.models import gru
 from hourcast.models.transform import WindowScalerModel
 from hourcast.plans.windows import SEQUENCE_CHANNELS
+from hourcast.session import finished_folders, hadoop_path
 
 WEIGHTS_SCHEMA = "name string, shape array<int>, values array<double>"
 HISTORY_SCHEMA = "epoch int, steps bigint, train_loss double, eval_loss double"
+PROGRESS_SCHEMA = "step bigint, loss_sum double, seen bigint"
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -99,54 +102,30 @@ class ForecasterModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForecasterModel":
         meta = json.loads(spark.read.text(f"{path}/params").first()[0])
-        params = {r["name"]: np.array(r["values"], dtype=np.float64).reshape(r["shape"])
-                  for r in spark.read.parquet(f"{path}/weights").collect()}
-        return cls(params, meta["n_areas"], WindowScalerModel.load(spark, f"{path}/transform"), meta)
+        return cls(_read_weights(spark, path), meta["n_areas"], WindowScalerModel.load(spark, f"{path}/transform"), meta)
 
 
-def save_version(model: ForecasterModel, model_dir: str) -> str:
-    """Save under ``model_dir/versions/<UTC timestamp>``; earlier versions stay untouched."""
+def save_version(model: ForecasterModel, model_dir: str, history: DataFrame | None = None) -> str:
+    """Save under ``model_dir/versions/<UTC timestamp>``; earlier versions stay untouched.
+
+    The outcome of a training run also carries its history.
+    """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     path = f"{model_dir.rstrip('/')}/versions/{stamp}"
     model.save(path)
+    if history is not None:
+        history.coalesce(1).write.mode("errorifexists").parquet(f"{path}/history")
     return path
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote itself (an older checkpoint)."""
-    fs, p = _hadoop_fs(spark, path)
-    fs.delete(p, True)
-
-
-def jvm_path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+def trained_versions(spark: SparkSession, model_dir: str) -> list[str]:
+    """Versions that finished training runs exported, oldest first."""
+    return finished_folders(spark, f"{model_dir.rstrip('/')}/versions", "", "history")
 
 
-def _list_checkpoints(spark: SparkSession, model_dir: str) -> list[tuple[int, str]]:
-    fs, p = _hadoop_fs(spark, f"{model_dir.rstrip('/')}/checkpoints")
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        complete = fs.exists(jvm_path(spark, st.getPath().toString() + "/history/_SUCCESS"))
-        if name.startswith("epoch-") and complete:
-            try:
-                out.append((int(name.split("-")[1]), st.getPath().toString()))
-            except ValueError:
-                continue
-    return sorted(out)
+def _read_weights(spark: SparkSession, path: str) -> dict:
+    return {r["name"]: np.array(r["values"], dtype=np.float64).reshape(r["shape"])
+            for r in spark.read.parquet(f"{path}/weights").collect()}
 
 
 # Batches of windows in one shard. It bounds what a task holds, and as nothing else
@@ -169,10 +148,10 @@ class RecurrentForecaster:
             model_dir: str) -> tuple[ForecasterModel, DataFrame]:
         """Train for ``epochs`` full passes; returns the model and one history row per epoch.
 
-        Weights are checkpointed under ``model_dir/checkpoints`` whenever the
-        global step count passes a multiple of ``checkpoint_every`` and after
-        the last epoch, keeping only the latest one written by this run; a
-        later call resumes from the newest checkpoint found there.
+        A checkpoint is written under ``model_dir/checkpoints`` every
+        ``checkpoint_every`` steps and after the last one; a later call resumes
+        from the newest it finds there. Older ones of the same call are removed,
+        those of a call that was stopped stay.
         """
         spark = train.sparkSession
         tp = self.tp
@@ -185,25 +164,28 @@ class RecurrentForecaster:
         sharded = sharded.repartition(n_shards, "_shard").persist()
 
         params = gru.init_params(self.n_areas, tp.units, tp.dense_units, tp.seed)
-        history, start_epoch = [], 1
-        found = _list_checkpoints(spark, model_dir)
+        history, step, loss_sum, seen = [], 0, 0.0, 0
+        found = finished_folders(spark, f"{model_dir.rstrip('/')}/checkpoints", "step-", "progress")
         if found:
-            epoch, path = found[-1]
-            params = {r["name"]: np.array(r["values"], dtype=np.float64).reshape(r["shape"])
-                      for r in spark.read.parquet(f"{path}/weights").collect()}
-            history = [tuple(r) for r in spark.read.schema(HISTORY_SCHEMA).parquet(f"{path}/history").collect()]
-            start_epoch = epoch + 1
+            params = _read_weights(spark, found[-1])
+            history = [tuple(r) for r in spark.read.schema(HISTORY_SCHEMA).parquet(f"{found[-1]}/history").collect()]
+            step, loss_sum, seen = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{found[-1]}/progress").first()
         own_checkpoint = None
-        for epoch in range(start_epoch, tp.epochs + 1):
-            params, train_loss = self._round(sharded, params, epoch)
-            eval_loss = self.loss(holdout, params) if holdout is not None else float("nan")
-            history.append((epoch, steps, train_loss, eval_loss))
-            crossed = (epoch * steps) // tp.checkpoint_every > ((epoch - 1) * steps) // tp.checkpoint_every
-            if crossed or epoch == tp.epochs:
-                path = f"{model_dir.rstrip('/')}/checkpoints/epoch-{epoch:05d}"
-                self._write_checkpoint(spark, path, params, history)
+        while step < tp.epochs * steps:
+            epoch, done = step // steps + 1, step % steps
+            upto = min(steps, done + tp.checkpoint_every - step % tp.checkpoint_every)
+            params, round_loss, round_seen = self._round(sharded, params, epoch, done, upto, steps)
+            step, loss_sum, seen = step + upto - done, loss_sum + round_loss, seen + round_seen
+            if upto == steps:
+                eval_loss = self.loss(holdout, params) if holdout is not None else float("nan")
+                history.append((epoch, steps, loss_sum / seen, eval_loss))
+                loss_sum, seen = 0.0, 0
+            if step % tp.checkpoint_every == 0 or step == tp.epochs * steps:
+                path = f"{model_dir.rstrip('/')}/checkpoints/step-{step:012d}-{uuid.uuid4().hex[:8]}"
+                self._write_checkpoint(spark, path, params, history, (step, loss_sum, seen))
                 if own_checkpoint:
-                    _remove_own(spark, own_checkpoint)
+                    fs, old = hadoop_path(spark, own_checkpoint)
+                    fs.delete(old, True)
                 own_checkpoint = path
         sharded.unpersist()
         meta = {"model_name": tp.model_name, "units": tp.units, "dense_units": tp.dense_units,
@@ -212,35 +194,38 @@ class RecurrentForecaster:
         return model, spark.createDataFrame(history, HISTORY_SCHEMA)
 
     @staticmethod
-    def _write_checkpoint(spark, path, params, history):
+    def _write_checkpoint(spark, path, params, history, progress):
         rows = [(name, list(v.shape), v.ravel().tolist()) for name, v in sorted(params.items())]
-        spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
-        spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
+        for name, part, schema in (("weights", rows, WEIGHTS_SCHEMA), ("history", history, HISTORY_SCHEMA),
+                                   ("progress", [progress], PROGRESS_SCHEMA)):
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{name}")
 
-    def _round(self, sharded: DataFrame, params: dict, epoch: int) -> tuple[dict, float]:
+    def _round(self, sharded: DataFrame, params: dict, epoch: int, done: int, upto: int,
+               steps: int) -> tuple[dict, float, int]:
+        """Train on the part of an epoch between two of its steps: weights, summed loss and windows seen."""
         tp, n_areas = self.tp, self.n_areas
 
-        def local(batches):
-            parts = [b for b in batches if len(b)]
-            if not parts:
-                return
-            pdf = pd.concat(parts, ignore_index=True)
-            for shard, part in pdf.groupby("_shard"):
-                order = np.argsort(_mix(part["_order"].to_numpy().view(np.uint64) ^ np.uint64(epoch)), kind="stable")
-                part = part.iloc[order]
-                x, codes = _arrays(part, n_areas)
-                y = part["target"].to_numpy(dtype=np.float64)
-                new, loss_sum, _ = gru.train_pass(params, x, codes, y, tp.batch_size, tp.learning_rate,
-                                                  tp.dropout, seed=tp.seed * 1000003 + epoch * 7919 + int(shard))
-                vec, _ = gru.flatten(new)
-                yield pd.DataFrame({"shard": [int(shard)], "n": [len(part)], "loss_sum": [loss_sum],
-                                    "weights": [vec.tolist()]})
-
-        rows = sharded.mapInPandas(local, "shard long, n long, loss_sum double, weights array<double>").collect()
-        _, layout = gru.flatten(params)
+        def local(part: pd.DataFrame) -> pd.DataFrame:
+            shard = int(part["_shard"].iloc[0])
+            order = np.argsort(_mix(part["_order"].to_numpy().view(np.uint64) ^ np.uint64(epoch)), kind="stable")
+            part = part.iloc[order[len(part) * done // steps: len(part) * upto // steps]]
+            if not len(part):
+                return pd.DataFrame({"shard": [], "n": [], "loss_sum": [], "weights": []})
+            x, codes = _arrays(part, n_areas)
+            y = part["target"].to_numpy(dtype=np.float64)
+            new, loss_sum, _ = gru.train_pass(params, x, codes, y, tp.batch_size, tp.learning_rate, tp.dropout,
+                                              seed=tp.seed * 1000003 + epoch * 7919 + done * 104729 + shard)
+            return pd.DataFrame({"shard": [shard], "n": [len(part)], "loss_sum": [loss_sum],
+                                 "weights": [gru.flatten(new)[0].tolist()]})
+
+        rows = sharded.groupBy("_shard").applyInPandas(
+            local, "shard long, n long, loss_sum double, weights array<double>").collect()
+        rows.sort(key=lambda r: r["shard"])  # the order of a sum changes its last digits
         total = sum(r["n"] for r in rows)
+        if not total:
+            return params, 0.0, 0
         avg = sum(np.asarray(r["weights"]) * r["n"] for r in rows) / total
-        return gru.unflatten(avg, layout), sum(r["loss_sum"] for r in rows) / total
+        return gru.unflatten(avg, gru.flatten(params)[1]), sum(r["loss_sum"] for r in rows), total
 
     def loss(self, windows: DataFrame, params: dict) -> float:
         """Scaled MSE of ``params`` over transformed windows."""

@@ -69,11 +69,8 @@ class WindowScalerModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = self.with_stats(dataset)
         out = []
-        keep = [c for c in ("split", "pickup_community_area", "community_area_code", "target_date",
-                            "target_hour", "target_slot", "request_id", "sent_at", "model_name",
-                            "shard", "pos")
-                if c in dataset.columns]
-        out += [F.col(c) for c in keep]
+        replaced = (*CALENDAR_FIELDS, "n_trips", "community_area", "target")
+        out += [F.col(c) for c in dataset.columns if c not in replaced]
         for name in CALENDAR_FIELDS:
             factor = F.lit(2.0 * 3.141592653589793 / self.periods[name])
             out.append(F.transform(name, lambda v: F.sin(v.cast("double") * factor).cast("float")).alias(f"{name}_sin"))

@@ -19,7 +19,7 @@ REQUEST_FEATURES = [(name, er.FLOAT if name == "n_trips" else er.INT64) for name
 
 
 def encode_payloads(requests: DataFrame) -> DataFrame:
-    """URL-safe base64 of one serialized example per request; no target is included."""
+    """URL-safe base64 of one serialized example per request, without its null features; no target is included."""
     cols = ["request_id", "sent_at"] + [n for n, _ in REQUEST_FEATURES]
 
     def encode(batches):
@@ -30,6 +30,8 @@ def encode_payloads(requests: DataFrame) -> DataFrame:
                 feats = {}
                 for name, kind in REQUEST_FEATURES:
                     v = d[name]
+                    if v is None:
+                        continue
                     feats[name] = (kind, [v] if name == "community_area_code" else list(v))
                 payloads.append(er.to_urlsafe_base64(er.encode_example(feats)))
             yield pd.DataFrame({"request_id": pdf["request_id"], "sent_at": pdf["sent_at"], "payload": payloads})

@@ -2,49 +2,63 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
+import uuid
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import DEFAULT_RANGE, KEY, JobRange, TrainParams
-from hourcast.models.forecaster import ForecasterModel, get_estimator, save_version
+from hourcast.models.forecaster import (
+    ForecasterModel, RecurrentForecaster, get_estimator, save_version, trained_versions,
+)
 from hourcast.models.transform import WindowScalerModel
 from hourcast.operators import quality, series, stats
 from hourcast.operators.forecasts import mse_by, metrics_layout, series_by
 from hourcast.operators.ranking import rank_within
 from hourcast.plans.metadata import run_metadata
 from hourcast.plans.windows import (
-    RAW_COLUMNS, TRANSFORMED_COLUMNS, eval_windows, fit_scaler, manifest, raw_windows, sparse_eval_windows,
+    RAW_COLUMNS, TRANSFORMED_COLUMNS, eval_windows, fit_scaler, manifest, nan_counts_by_split, raw_windows,
+    sparse_eval_windows, target_series_of,
 )
-from hourcast.session import scratch_path
+from hourcast.session import checkpoint_root, finished_folders, hadoop_path, scratch_path
 from hourcast.sources import handoff
-from hourcast.sources.tables import read_scoring_requests, read_trips
+from hourcast.sources.tables import read_scoring_requests, read_trips, table_path
 
 WINDOW_ID = ["split", "community_area_code", "target_date", "target_hour"]
 
 
-def shuffle_layout(windows: DataFrame, n_shards: int = 16, seed: int = 42) -> DataFrame:
-    """Deal windows of each split over ``n_shards`` shards in a seeded hash order.
+# Windows in one shard of a stored set, so that shards grow in number and not in size.
+WINDOWS_PER_SHARD = 4096
+
+
+def shuffle_layout(windows: DataFrame, n_shards: int | None = None, seed: int = 42) -> DataFrame:
+    """Shard and position of every window: those of each split in a seeded hash order.
 
     The k-th window in hash order goes to shard k mod n at position k div n,
     so no shard is empty once there are as many windows as shards, and the
-    layout depends only on each window's identity and the seed.
+    layout depends only on each window's identity and the seed. Only the
+    windows' identifiers are sorted.
     """
     h = F.xxhash64("community_area_code", "target_date", "target_hour", F.lit(seed))
-    ranked = rank_within(windows.withColumn("_h", h), ["split"], ["_h", "community_area_code", "target_slot"], "_k")
-    return (ranked.withColumn("shard", F.pmod(F.col("_k") - 1, F.lit(n_shards)).cast("int"))
-            .withColumn("pos", F.floor((F.col("_k") - 1) / F.lit(n_shards)).cast("long"))
-            .drop("_h", "_k"))
+    ids = windows.select(*WINDOW_ID, "target_slot", h.alias("_h"))
+    ranked = rank_within(ids, ["split"], ["_h", "community_area_code", "target_slot"], "_k")
+    n_shards = n_shards or max(1, math.ceil(ranked.count() / WINDOWS_PER_SHARD))
+    return ranked.select(*WINDOW_ID, "target_slot", F.pmod(F.col("_k") - 1, F.lit(n_shards)).cast("int").alias("shard"),
+                         F.floor((F.col("_k") - 1) / F.lit(n_shards)).cast("long").alias("pos"))
 
 
-def write_set(windows: DataFrame, path: str, n_shards: int) -> None:
-    """Write a window set, one output file group per shard, rows in shard order."""
-    (windows.repartition(n_shards, "shard").sortWithinPartitions("shard", "pos")
+def write_set(windows: DataFrame, path: str) -> None:
+    """Write a window set, every shard by a task of its own, rows in shard order."""
+    last = windows.agg(F.max("shard")).first()[0] or 0
+    (windows.repartitionById(last + 1, F.col("shard")).sortWithinPartitions("pos")
      .write.mode("errorifexists").parquet(path))
 
 
-def prepare(trips: DataFrame, rng: JobRange, out: str, n_shards: int = 16, seed: int = 42,
+def prepare(trips: DataFrame, rng: JobRange, out: str, n_shards: int | None = None, seed: int = 42,
             batch_size: int = 128) -> dict:
     """The preparation job; writes under ``out`` and returns the written paths.
 
@@ -56,17 +70,22 @@ def prepare(trips: DataFrame, rng: JobRange, out: str, n_shards: int = 16, seed:
     scaler.save(f"{out}/transform")
     scaler = WindowScalerModel.load(spark, f"{out}/transform")
     raw = raw_windows(trips, rng)
-    laid = shuffle_layout(raw, n_shards, seed)
+    layout = shuffle_layout(raw, n_shards, seed).drop("target_date", "target_hour")
+    laid = raw.join(layout, ["split", "community_area_code", "target_slot"])
     laid.write.mode("errorifexists").parquet(f"{out}/laid_out")
     laid = spark.read.parquet(f"{out}/laid_out")
     transformed = scaler.transform(laid)
     for split in ("train", "eval"):
         write_set(transformed.where(F.col("split") == split).select(*TRANSFORMED_COLUMNS, "target_slot", "shard", "pos"),
-                  f"{out}/{split}", n_shards)
+                  f"{out}/{split}")
     write_set(laid.where(F.col("split") == "eval").select(*RAW_COLUMNS, "target_slot", "shard", "pos"),
-              f"{out}/eval_raw", n_shards)
+              f"{out}/eval_raw")
     n_keys = series.key_domain(trips).count()
     manifest(n_keys, laid, rng, batch_size).coalesce(1).write.mode("errorifexists").json(f"{out}/manifest")
+    return prepared_paths(out)
+
+
+def prepared_paths(out: str) -> dict:
     return {k: f"{out}/{k}" for k in ("train", "eval", "eval_raw", "transform", "manifest", "laid_out")}
 
 
@@ -77,7 +96,7 @@ def prepare_dataset(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RA
         *TRANSFORMED_COLUMNS)
 
 
-def shuffle_examples(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE, n_shards: int = 16,
+def shuffle_examples(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE, n_shards: int | None = None,
                      seed: int = 42) -> DataFrame:
     """Seeded shard and position of every prepared window."""
     laid = shuffle_layout(raw_windows(read_trips(spark, folder), rng), n_shards, seed)
@@ -132,7 +151,26 @@ def linear_forecaster(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_
 
 # -- training -----------------------------------------------------------------
 
-_TRAINED: dict = {}
+def run_folder(spark: SparkSession, folder: str, rng: JobRange, tp: TrainParams) -> str:
+    """The shared folder of a training run, named for its parameters and the state of its input.
+
+    A run that was stopped finds its stored sets and checkpoints there again;
+    changed input or parameters lead to another folder.
+    """
+    fs, path = hadoop_path(spark, table_path(folder, "trips"))
+    held = fs.getContentSummary(path)
+    state = (path.toString(), held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime())
+    return f"{checkpoint_root(spark)}/hourcast/training-{hashlib.sha256(repr((state, rng, tp)).encode()).hexdigest()[:16]}"
+
+
+def stored_sets(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE, tp: TrainParams = TrainParams()) -> dict:
+    """Paths of the window sets that the preparation job stored for this input; it runs if there are none."""
+    out = run_folder(spark, folder, rng, tp)
+    found = finished_folders(spark, out, "prepared-", "manifest")
+    if found:
+        return prepared_paths(found[0])
+    return prepare(read_trips(spark, folder), rng, f"{out}/prepared-{uuid.uuid4().hex[:12]}", seed=tp.seed,
+                   batch_size=tp.batch_size)
 
 
 def train(trips: DataFrame, rng: JobRange, out: str, tp: TrainParams = TrainParams(),
@@ -140,34 +178,57 @@ def train(trips: DataFrame, rng: JobRange, out: str, tp: TrainParams = TrainPara
     """Prepare (unless given), train on the stored training set and export a version.
 
     Returns the model, the per-epoch history, the version folder and the
-    prepared paths.
+    prepared paths. A run that was stopped under ``out`` is resumed; once it is
+    finished, the next call starts a new one.
     """
     spark = trips.sparkSession
     prepared = prepared or prepare(trips, rng, f"{out}/prepared", seed=tp.seed, batch_size=tp.batch_size)
     n_areas = series.key_domain(trips).count() + 2
     scaler = WindowScalerModel.load(spark, prepared["transform"])
     est = get_estimator(tp.model_name, n_areas=n_areas, params=tp)
+    run = len(trained_versions(spark, f"{out}/model")) + 1
     model, history = est.fit(spark.read.parquet(prepared["train"]), spark.read.parquet(prepared["eval"]),
-                             scaler, f"{out}/model")
-    history.coalesce(1).write.mode("errorifexists").parquet(f"{out}/history")
-    version = save_version(model, f"{out}/model")
-    return model, spark.read.parquet(f"{out}/history"), version, prepared
+                             scaler, f"{out}/run-{run}")
+    version = save_version(model, f"{out}/model", history)
+    return model, spark.read.parquet(f"{version}/history"), version, prepared
 
 
 def trained(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE, tp: TrainParams = TrainParams()):
-    """Train once per session and input, then reuse the exported version."""
-    token = (id(spark), folder, rng, tp.model_name, tp.epochs, tp.batch_size, tp.seed)
-    if token not in _TRAINED:
-        out = scratch_path(spark, "training")
-        model, history, version, prepared = train(read_trips(spark, folder), rng, out, tp)
-        _TRAINED[token] = (version, out, prepared)
-    version, out, prepared = _TRAINED[token]
-    return ForecasterModel.load(spark, version), spark.read.parquet(f"{out}/history"), version, prepared
+    """The version trained on this input, its history, path and window sets; trains, or resumes, if there is none."""
+    out = run_folder(spark, folder, rng, tp)
+    prepared = stored_sets(spark, folder, rng, tp)
+    found = trained_versions(spark, f"{out}/model")
+    version = found[-1] if found else train(read_trips(spark, folder), rng, out, tp, prepared)[2]
+    return ForecasterModel.load(spark, version), spark.read.parquet(f"{version}/history"), version, prepared
+
+
+def sanity_check_windows(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
+    """NaN scan of every column of both stored window sets; their target series are written for plotting."""
+    return check_sets(spark, stored_sets(spark, folder, rng), scratch_path(spark, "sanity"))
+
+
+def check_sets(spark: SparkSession, prepared: dict, out: str) -> DataFrame:
+    """Scan the stored sets for NaN, and write each area's targets under ``out/<split>_targets``."""
+    sets = {split: spark.read.parquet(prepared[split]) for split in ("train", "eval")}
+    for split, windows in sets.items():
+        target_series_of(windows).write.mode("errorifexists").parquet(f"{out}/{split}_targets")
+    return nan_counts_by_split(sets["train"].unionByName(sets["eval"]))
+
+
+def target_series(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
+    """Per area, the scaled targets of the stored training windows in time order."""
+    return target_series_of(spark.read.parquet(stored_sets(spark, folder, rng)["train"]))
 
 
 def train_forecaster(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
-    """The training job: per-epoch steps and losses of the recurrent forecaster."""
-    return trained(spark, folder, rng)[1].orderBy("epoch")
+    """The training job: per-epoch steps and losses of the recurrent forecaster.
+
+    It trains on the stored window sets and exports a new version; a run that was
+    stopped goes on from its latest checkpoint.
+    """
+    tp = TrainParams()
+    trips, sets = read_trips(spark, folder), stored_sets(spark, folder, rng, tp)
+    return train(trips, rng, run_folder(spark, folder, rng, tp), tp, sets)[1].orderBy("epoch")
 
 
 def holdout_loss(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
@@ -216,15 +277,11 @@ FORECAST_COLUMNS = ["community_area", "target", "prediction_norm", "date", "hour
 
 def forecast_rows(model: ForecasterModel, raw: DataFrame, stats_df: DataFrame, strict: bool) -> DataFrame:
     """Score raw windows and lay out the forecast table; rows keep their own key."""
-    keep = ["community_area_code", "target_date", "target_hour", "target"]
-    scored = model.score_raw(raw, keep)
-    # the transform scales the target; the table wants the raw count, so re-join it
-    raw_target = raw.select("community_area_code", "target_date", "target_hour", F.col("target").alias("_raw"))
-    scored = scored.drop("target").join(raw_target, ["community_area_code", "target_date", "target_hour"])
-    if strict:
-        with_s = stats.lookup_stats_strict(scored, stats_df, key="community_area_code", stats_key=KEY)
-    else:
-        with_s = stats.lookup_stats(scored, stats_df, key="community_area_code", stats_key=KEY)
+    if strict:  # stops before anything is scored
+        stats.lookup_stats_strict(raw.select("community_area_code"), stats_df, key="community_area_code", stats_key=KEY)
+    keep = ["community_area_code", "target_date", "target_hour", "_raw"]
+    scored = model.score_raw(raw.withColumn("_raw", F.col("target")), keep)
+    with_s = stats.lookup_stats(scored, stats_df, key="community_area_code", stats_key=KEY)
     target = F.col("_raw").cast("long")
     return with_s.select(
         F.col("community_area_code").alias("community_area"), target.alias("target"), "prediction_norm",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,12 +108,6 @@ def assemble_sequence(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_
     return assemble(transformed_windows(read_trips(spark, folder), rng))
 
 
-def target_series(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
-    """Per area, the scaled targets of the training windows in time order."""
-    tw = transformed_windows(read_trips(spark, folder), rng).where(F.col("split") == "train")
-    return target_series_of(tw)
-
-
 def target_series_of(windows: DataFrame) -> DataFrame:
     """Per area: window count, first target hour and the targets ordered by time.
 
@@ -152,11 +144,6 @@ def nan_counts_by_split(windows: DataFrame) -> DataFrame:
         "split", "column", "n_windows", "n_with_nan")
 
 
-def sanity_check_windows(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
-    """NaN scan of every column of both transformed window sets."""
-    return nan_counts_by_split(transformed_windows(read_trips(spark, folder), rng))
-
-
 def manifest(n_keys: int, windows: DataFrame, rng: JobRange, batch_size: int = 128) -> DataFrame:
     """Per split: area count + 2, nominal and actual windows, steps per epoch."""
     spark = windows.sparkSession
@@ -178,10 +165,6 @@ def dataset_manifest(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_R
     return manifest(n_keys, raw_windows(trips, rng), rng, batch_size)
 
 
-def steps_per_epoch(n_windows: int, batch_size: int) -> int:
-    return math.ceil(n_windows / batch_size)
-
-
 def last_value(trips: DataFrame, rng: JobRange) -> DataFrame:
     """The last-value yardstick on every hold-out window, raw and scaled."""
     w = eval_windows(trips, rng)

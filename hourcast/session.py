@@ -61,3 +61,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     sc.setCheckpointDir(root)
     return root
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that ``path`` lies on, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def finished_folders(spark: SparkSession, parent: str, prefix: str, last_part: str) -> list[str]:
+    """Folders ``<parent>/<prefix>*`` in order of name whose ``last_part``, the table written last, is complete."""
+    fs, path = hadoop_path(spark, parent)
+    if not fs.exists(path):
+        return []
+    found = [str(status.getPath().toString()) for status in fs.listStatus(path)
+             if status.getPath().getName().startswith(prefix)]
+    return sorted(name for name in found if fs.exists(hadoop_path(spark, f"{name}/{last_part}/_SUCCESS")[1]))
