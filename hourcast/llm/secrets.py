@@ -5,7 +5,8 @@ key id, and a long run of hexadecimal digits. Further candidates are long string
 mix letters and digits. A window slides over such a string, and the Shannon entropy
 inside it is kept up to date from the counts of the character that enters and the one
 that leaves; a string with a window above the bound of its character class is a secret,
-unless an allow-list names it.
+unless an allow-list names its value. Where a pattern covers part of a string, the rest
+is judged by itself.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ CLASSES = (
 )
 ALLOWED = r"(?i)example|sample|placeholder|dummy|x{6}|0{8}|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
+# Names before an assigned value; signs at the end are padding of the value.
+_NAMES = "^.*=(?=[^=])"
+
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -76,27 +80,45 @@ def peak_entropy(value: Column, alphabet: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda state: state["peak"])
 
 
+def _mixed(value: Column) -> Column:
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+
+def _outside(span: Column, others: str) -> Column:
+    """Parts of a span that none of the others, sorted by start, covers; those shorter than ``WINDOW`` are left out."""
+    def part(start: Column, end: Column) -> Column:
+        found = F.array(F.struct(start.alias("start"), span["kind"].alias("kind"), end.alias("end")))
+        return F.when(end - start >= WINDOW, found).otherwise(F.array().cast(_SPANS))
+
+    def cut(state: Column, other: Column) -> Column:
+        parts = F.concat(state["parts"], part(state["at"], F.least(other["start"], span["end"])))
+        return F.struct(F.greatest(state["at"], other["end"]).alias("at"), parts.alias("parts"))
+
+    start = F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
+    return F.aggregate(others, start, cut, lambda state: F.concat(state["parts"], part(state["at"], span["end"])))
+
+
 def _random_looking(value: Column) -> Column:
     (narrow, digits, low), (_, letters, high) = CLASSES
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED)
-    return mixed & F.when(value.rlike(narrow), peak_entropy(value, digits) >= low).otherwise(peak_entropy(value, letters) >= high)
+    allowed = F.regexp_replace(value, _NAMES, "").rlike(ALLOWED)
+    return _mixed(value) & ~allowed & F.when(value.rlike(narrow), peak_entropy(value, digits) >= low).otherwise(peak_entropy(value, letters) >= high)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
     """Add ``base`` and ``found`` to the rows: spans (start, kind, end) in code points, end exclusive.
 
     ``base`` holds the matches of the three patterns, ``found`` these and the strings
-    of high entropy outside them, both by start and kind. ``kind`` is a place in
+    of high entropy beside them, both by start and kind. ``kind`` is a place in
     ``KINDS``. Null and empty texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(
         _spans(text, ASSIGN, "assign", lambda value: F.length(value) >= 6, 2),
         _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-    rows = documents.withColumns({"base": base, "found": _spans(text, CANDIDATE, "entropy", _random_looking)})
-    outside = F.filter("found", lambda new: ~F.exists(
-        "base", lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])))
-    return rows.withColumn("found", F.when(F.size("found") > 0, F.array_sort(F.concat("base", outside))).otherwise(F.col("base")))
+    rows = documents.withColumns({"base": base, "found": _spans(text, CANDIDATE, "entropy", _mixed)})
+    parts = F.flatten(F.transform("found", lambda span: _outside(span, "base")))
+    random = F.filter(parts, lambda span: _random_looking(F.substring(text, span["start"] + 1, span["end"] - span["start"])))
+    return rows.withColumn("found", F.when(F.size("found") > 0, F.array_sort(F.concat("base", random))).otherwise(F.col("base")))
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:

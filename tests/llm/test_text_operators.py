@@ -250,6 +250,15 @@ def test_secret_spans_and_masks(spark):
     assert found[1] is None and found[3] == "é [SECRET]' and token:abc" and found[7] == "key [SECRET] end"
 
 
+def test_secrets_joined_to_a_pattern_or_an_allowed_name(spark):
+    # All credentials here are made up for the test.
+    key, access = "Zx81mQp0Lr5Tn2Vb7Ys4Kd93", "AKIA" + "Q7" * 8
+    texts = [f"é {access}/{key} end", f"{key}/{access}/{key}", f"SAMPLE_DB_PASS={key}", f"SAMPLE_DB_PASS={key}==", f"DB_PASS_2=example-{key}",
+             f"{access}/Zx81mQp0", f"{key}/password={key}"]
+    found = [row["text"] for row in secrets.mask_secrets(rows_of(spark, texts)).orderBy("doc_id").collect()]
+    assert found == ["é [SECRET][SECRET] end", "[SECRET]" * 3, "[SECRET]", "[SECRET]", texts[4], "[SECRET]/Zx81mQp0", "[SECRET]" * 2]
+
+
 def test_window_entropy_equals_direct_counts(spark):
     draw = random.Random(9)
     values = ["".join(draw.choice("abcd01") for _ in range(draw.randrange(20, 60))) for _ in range(30)]
