@@ -4,16 +4,16 @@ A context is kept when it is frequent enough and what follows it diverges from w
 longest kept suffix predicts. Its distribution is smoothed towards that suffix, and each
 symbol is scored by the longest kept context before it. There are two trees:
 
-* Over words, with the word before as context. Without a kept context the word's own
-  frequency counts, smoothed towards its spelling, so that new words have a chance too.
+* Over words, with contexts of up to ``WORD_DEPTH`` words. Without a kept context the word's
+  own frequency counts, smoothed towards its spelling, so that new words have a chance too.
 * Over the bytes of a word, with contexts of up to ``DEPTH`` bytes. A blank ends a word.
 
 With an end token after every text, the score is a proper probability of its tokens.
 
-Both are learnt from all training texts. What is broadcast has a proven size, as it holds
-at least a fixed share of all symbols, words or pairs each: contexts of the spelling, the
-most frequent words, and their most frequent pairs. Counts of other words are joined by
-shuffle.
+Both are learnt from all training texts, and no bound on a context depends on how many
+there are. The tree over words is a written table, joined by the hashes of runs of words.
+Broadcast are the tree of spellings, the counts of the most frequent words, and a table of
+bits of fixed size that spares the join most runs that the tree doesn't hold.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,12 @@ from hourcast.session import scratch_path
 from hourcast.sources.tables import table_path
 
 DEPTH = 5
-LEAST_SHARE = 2e-6
+LEAST_COUNT = 20
 LEAST_DIVERGENCE = 10.0
 SMOOTHING = 4.0
-FREQUENT_SHARE = 2.5e-7
-PAIR_SHARE = 5e-7
-DISCOUNT = 1.0  # taken off the count of every pair, for words that it was not seen with
+WORD_DEPTH = 3
+FREQUENT_SHARE = 2.5e-7  # of all words; the counts of those above are broadcast, those of others joined
+MARK_BITS = 27
 _BLANK = 32
 _LEVEL = 56
 
@@ -160,72 +161,123 @@ def fit_tree(spark: SparkSession, words: DataFrame) -> SuffixTree:
     words.where("word != ''").select("word").mapInArrow(run, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n")).write.parquet(path)
     grams = spark.read.parquet(path)
-    least = LEAST_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
     levels = []
     for depth in range(DEPTH + 1):
         level = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
         level = level.withColumn("context", F.shiftright("gram", 8))
-        frequent = level.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+        frequent = level.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_COUNT)
         found = level.join(frequent, "context").select("gram", "n").toArrow()
         levels.append((found["gram"].to_numpy(), found["n"].to_numpy()))
     return grow_tree(levels)
 
 
-def _pairs(word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each word's number with that of the word before it in the upper half; 0 stands for none and for rarer words."""
-    before = np.zeros(len(word), np.int64)
-    before[1:] = word[:-1]
-    before[bounds[:-1][np.diff(bounds) > 0]] = 0
-    return before << 32 | word
+def _grams_of_words(words: np.ndarray, bounds: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of 2 to ``most`` words: the place of each run's last word, and hashes of the run, its context and its suffix.
 
+    The context is the run without its last word, the suffix that without its first.
+    """
+    inside = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    codes = words.view(np.uint64)
+    for size in range(2, most + 1):
+        last = np.flatnonzero(inside >= size - 1)
+        context, suffix = codes[last - 1], codes[last]
+        codes = np.zeros(len(words), np.uint64)
+        codes[last] = _join(context, suffix)
+        yield last, codes[last].view(np.int64), context.view(np.int64), suffix.view(np.int64)
+
+
+def _join(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    return textarrays.mix(context * np.uint64(0xD6E8FEB86659FD93) + suffix)
+
+
+def mark_codes(table: DataFrame) -> np.ndarray:
+    """A bit for each value of the upper ``MARK_BITS`` bits of the codes; its size is fixed, and no code of the table is missed."""
+    slot = F.shiftrightunsigned("code", 64 - MARK_BITS)
+    found = table.groupBy(F.shiftright(slot, 6).alias("place")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - MARK_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
+    marks[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return marks
 
-def count_pairs(documents: DataFrame, codes: np.ndarray) -> DataFrame:
-    """Counts of neighbouring words that are both among ``codes``, which are sorted hashes."""
-    shared = documents.sparkSession.sparkContext.broadcast(codes)
+
+def _marked(marks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    slot = codes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    return marks.view(np.uint64)[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
+
+
+def count_runs(documents: DataFrame, size: int, shorter: DataFrame) -> DataFrame:
+    """Runs of ``size`` words that occur more than once: code, context, suffix and n; ``shorter`` has the codes of such runs of one word less."""
+    shared = documents.sparkSession.sparkContext.broadcast(mark_codes(shorter))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textarrays.pieces(batches, "text", 4_000_000):
+        for batch in textarrays.pieces(batches, "text", 8_000_000):
             *_, hashes, bounds = _words(batch)
-            distinct, word = np.unique(hashes, return_inverse=True)
-            at, common = _look_up(shared.value, distinct)
-            pairs = _pairs(np.where(common, at + 1, 0)[word], bounds)
-            pairs, counts = np.unique(pairs[(pairs >> 32 > 0) & (pairs & 0xFFFFFFFF > 0)], return_counts=True)
-            yield pa.record_batch({"pair": pa.array(pairs), "n": pa.array(counts)})
+            *_, (_, codes, context, suffix) = _grams_of_words(hashes, bounds, size)
+            wanted = np.flatnonzero(_marked(shared.value, context) & _marked(shared.value, suffix))
+            _, first, counts = np.unique(codes[wanted], return_index=True, return_counts=True)
+            first = wanted[first]
+            yield pa.record_batch({"context": pa.array(context[first]), "suffix": pa.array(suffix[first]), "n": pa.array(counts)})
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix = (batch.column(part).to_numpy().view(np.uint64) for part in ("context", "suffix"))
+            yield batch.append_column("code", pa.array(_join(context, suffix).view(np.int64)))
 
-    return documents.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = documents.select("text").mapInArrow(run, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counted.where("n > 1").mapInArrow(name, "context long, suffix long, n long, code long")
 
 
-@dataclass
-class WordTree:
-    """Chances of words after a kept word, and the share that each word leaves to the words it isn't kept with."""
+def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame) -> DataFrame:
+    """The tree over words as a written table: code, n, gain and leave.
 
-    pairs: np.ndarray
-    chance: np.ndarray
-    escape: np.ndarray
+    ``words`` has the code, n and chance of every word. ``leave`` is the log10 share that a
+    kept context leaves to shorter ones, and ``gain`` the log10 factor by which a run's last
+    word is likelier than that. A word's chance after the longest kept context is its own
+    times the factors of all runs that end in it and of all contexts before it. A run that
+    occurs once gains nothing, as its whole count is taken off. ``n`` is null for runs.
+    """
+    parts = [words.select("code", "n", F.lit(0.0).alias("gain"), F.lit(0.0).alias("leave"))]
+    lower = words.select("code", "n", "chance")
+    none = F.lit(None).cast("long").alias("n")
+    for size in range(2, WORD_DEPTH + 2):
+        path = scratch_path(spark, f"runs-of-{size}")
+        count_runs(documents, size, lower.where("n > 1")).write.parquet(f"{path}/counts")
+        runs = spark.read.parquet(f"{path}/counts").join(
+            lower.select(F.col("code").alias("suffix"), F.col("chance").alias("prior")), "suffix")
+        held = runs.groupBy("context").agg(
+            F.sum("n").alias("held"), F.count("*").alias("kinds"), F.sum("prior").alias("expected"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("prior"))).alias("gained"))
+        seen, rest = F.col("seen"), F.col("seen") - F.col("held")
+        rest_gained = F.when(rest > 0, rest * F.log(rest / seen / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
+        held.join(lower.select(F.col("code").alias("context"), F.col("n").alias("seen")), "context").where(
+            F.col("gained") - F.col("held") * F.log(seen) + rest_gained >= LEAST_DIVERGENCE).select(
+                "context", "seen", ((rest + F.col("kinds")) / seen).alias("escape")).write.parquet(f"{path}/contexts")
+        kept = spark.read.parquet(f"{path}/contexts")
+        shorter = F.coalesce("escape", F.lit(1.0)) * F.col("prior")
+        chance = shorter + F.coalesce((F.col("n") - 1) / seen, F.lit(0.0))
+        runs.join(kept, "context", "left").select("code", "n", chance.alias("chance"), F.log10(chance / shorter).alias("gain")).write.parquet(
+            f"{path}/chances")
+        lower = spark.read.parquet(f"{path}/chances")
+        parts += [lower.where("gain > 0").select("code", none, "gain", F.lit(0.0).alias("leave")),
+                  kept.select(F.col("context").alias("code"), none, F.lit(0.0).alias("gain"), F.log10("escape").alias("leave"))]
+    path = scratch_path(spark, "word-contexts")
+    reduce(DataFrame.unionByName, parts).groupBy("code").agg(
+        F.max("n").alias("n"), F.sum("gain").alias("gain"), F.sum("leave").alias("leave")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def word_chances(words: DataFrame, tree: SuffixTree, spelt: float, all_counts: float) -> DataFrame:
+    """Code, n and chance without context of every word: its count, and its share of ``spelt`` further counts by spelling."""
+    shared = words.sparkSession.sparkContext.broadcast(tree)
 
-    def score(self, word: np.ndarray, bounds: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """Log10 chance of every word after the one before it; ``alone`` is its chance without context."""
-        pairs = _pairs(word, bounds)
-        at, found = _look_up(self.pairs, pairs)
-        chance = self.escape[pairs >> 32] * alone
-        chance[found] += self.chance[at[found]]
-        return np.log10(chance)
-
-
-def grow_word_tree(pairs: np.ndarray, together: np.ndarray, counts: np.ndarray, total: int) -> WordTree:
-    """Build the tree from counts of frequent pairs, the counts of frequent words, and that of all words."""
-    order = np.argsort(pairs)
-    pairs, together = pairs[order], together[order].astype(float)
-    size = len(counts) + 1
-    before, expected = pairs >> 32, counts[(pairs & 0xFFFFFFFF) - 1] / max(total, 1)
-    seen = np.concatenate([[1], counts]).astype(float)
-    held, kinds = np.bincount(before, together, size), np.bincount(before, minlength=size)
-    rest, rest_expected = seen - held, np.maximum(1 - np.bincount(before, expected, size), 1e-12)
-    gained = np.bincount(before, together * np.log(together / seen[before] / expected), size)
-    kept = gained + rest * np.log(np.maximum(rest, 1e-12) / seen / rest_expected) >= LEAST_DIVERGENCE
-    escape = np.where(kept, (rest + DISCOUNT * kinds) / seen, 1.0)
-    of_kept = kept[before]
-    return WordTree(pairs[of_kept], ((together - DISCOUNT) / seen[before])[of_kept], escape)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = textarrays.utf8(batch.column("word"))
+            spelled = shared.value.score(data, offsets[:-1], np.diff(offsets))
+            chance = (batch.column("n").to_numpy() + spelt * 10.0 ** spelled) / all_counts
+            yield pa.record_batch({"code": batch.column("code"), "n": batch.column("n"), "chance": pa.array(chance)})
+
+    return words.where("word != ''").select("code", "word", "n").mapInArrow(run, "code long, n long, chance double")
 
 
 def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> DataFrame:
@@ -243,18 +295,20 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = words.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     least = max(2, FREQUENT_SHARE * total)
-    frequent = words.where((F.col("n") >= least) & (F.col("word") != "")).select("code", "n").toArrow().sort_by("code")
-    codes, counts = frequent["code"].to_numpy(), frequent["n"].to_numpy()
-    pairs = count_pairs(training, codes).where(F.col("n") >= max(2, PAIR_SHARE * total)).toArrow()
-    word_tree = grow_word_tree(pairs["pair"].to_numpy(), pairs["n"].to_numpy(), counts, total - ends)
-    shared = spark.sparkContext.broadcast((fit_tree(spark, words), word_tree, codes, counts))
     # A word's own chance: its count, and as many further counts as there are distinct words, dealt by spelling.
     spelt = float(max(distinct, 1))
     all_counts = total - ends + spelt
     ending, going = np.log10((ends + 0.5) / (total + 1)), np.log10((total - ends + 0.5) / (total + 1))
+    tree = fit_tree(spark, words)
+    path = scratch_path(spark, "word-chances")
+    word_chances(words, tree, spelt, all_counts).write.parquet(path)
+    contexts = grow_contexts(spark, training, spark.read.parquet(path))
+    frequent = contexts.where(F.col("n") >= least).select("code", "n", "leave").toArrow().sort_by("code")
+    runs = mark_codes(contexts.where("n is null"))
+    shared = spark.sparkContext.broadcast((tree, runs, *(frequent[part].to_numpy() for part in ("code", "n", "leave"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, word_tree, codes, counts = shared.value
+        tree, runs, codes, counts, leaves = shared.value
         place = TaskContext.get().partitionId() << 33
         for batch in textarrays.pieces(batches, "text"):
             data, starts, stops, hashes, bounds = _words(batch)
@@ -262,43 +316,51 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
             at, common = _look_up(codes, distinct_words)
             seen = np.where(common, counts[at], 0) if len(counts) else np.zeros(len(at), np.int64)
             spelled = tree.score(data, starts[first], (stops - starts)[first])
-            alone = np.where(common, (seen + spelt * 10.0 ** spelled) / all_counts, 1.0)
-            chance = word_tree.score(np.where(common, at + 1, 0)[word], bounds, alone[word])
+            alone = np.where(common, np.log10((seen + spelt * 10.0 ** spelled) / all_counts), 0.0)
+            leave = np.where(common, leaves[at], 0.0) if len(leaves) else np.zeros(len(at))
+            before = np.ones(len(word), bool)  # words with another one after them
+            before[bounds[1:][np.diff(bounds) > 0] - 1] = False
+            chance = alone[word] + leave[word] * before
             rows = batch.num_rows
             row = np.repeat(np.arange(rows), np.diff(bounds))
             keys = place + np.arange(rows)
             place += rows
             yield pa.record_batch({
                 "key": pa.array(keys), "code": pa.array(textarrays.mix(keys.astype(np.uint64)).view(np.int64)),
-                "times": pa.array(np.zeros(rows, np.int64)), "doc_id": batch.column("doc_id"),
+                "times": pa.array(np.zeros(rows, np.int64)), "before": pa.array(np.zeros(rows, np.int64)), "doc_id": batch.column("doc_id"),
                 "n_tokens": pa.array(np.diff(bounds) + 1),
                 "n_known": pa.array(np.bincount(row, common[word], rows).astype(np.int64) + int(ends > 0)),
                 "base": pa.array(np.bincount(row, np.log10(seen + 1.0)[word], rows) + np.log10(ends + 1.0)),
                 "score": pa.array(np.bincount(row, chance + going, rows) + ending),
                 "spelled": pa.nulls(rows, pa.float64()),
             })
-            rare = ~common[word]
-            pairs, times = np.unique(row[rare] * len(distinct_words) + word[rare], return_counts=True)
-            size = len(pairs)
-            yield pa.record_batch({
-                "key": pa.array(keys[pairs // max(len(distinct_words), 1)]),
-                "code": pa.array(distinct_words[pairs % max(len(distinct_words), 1)]), "times": pa.array(times),
-                "doc_id": pa.nulls(size, batch.column("doc_id").type), "n_tokens": pa.nulls(size, pa.int64()),
-                "n_known": pa.nulls(size, pa.int64()), "base": pa.nulls(size, pa.float64()), "score": pa.nulls(size, pa.float64()),
-                "spelled": pa.array(spelled[pairs % max(len(distinct_words), 1)])})
+            rare = np.flatnonzero(~common[word])
+            asked = [(rare, hashes[rare], spelled[word[rare]])]
+            for last, run_codes, _, _ in _grams_of_words(hashes, bounds, WORD_DEPTH + 1):
+                there = _marked(runs, run_codes)
+                asked.append((last[there], run_codes[there], None))
+            for places, asked_codes, spellings in asked:
+                size = len(places)
+                yield pa.record_batch({
+                    "key": pa.array(keys[row[places]]), "code": pa.array(asked_codes), "times": pa.array(np.ones(size, np.int64)),
+                    "before": pa.array(before[places].astype(np.int64)),
+                    "doc_id": pa.nulls(size, batch.column("doc_id").type), "n_tokens": pa.nulls(size, pa.int64()),
+                    "n_known": pa.nulls(size, pa.int64()), "base": pa.nulls(size, pa.float64()), "score": pa.nulls(size, pa.float64()),
+                    "spelled": pa.nulls(size, pa.float64()) if spellings is None else pa.array(spellings)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     parts = documents.select("doc_id", "text").mapInArrow(
-        run, f"key long, code long, times long, doc_id {kind}, n_tokens long, n_known long, base double, score double, spelled double")
-    rare = words.where((F.col("n") < least) & (F.col("word") != "")).select("code", "n")
+        run, f"key long, code long, times long, before long, doc_id {kind}, n_tokens long, n_known long, base double, score double, spelled double")
+    joined_codes = contexts.where(F.col("n").isNull() | (F.col("n") < least))
     # The chance of a rare word without context; in logarithms where only its spelling counts, as that can be tiny.
     alone = F.when(F.col("n") > 0, F.log10(F.col("n") + spelt * F.pow(F.lit(10.0), "spelled"))).otherwise(
         F.col("spelled") + math.log10(spelt)) - math.log10(all_counts)
-    joined = parts.join(rare, "code", "left").groupBy("key").agg(
+    joined = parts.join(joined_codes, "code", "left").groupBy("key").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
         (F.max("base") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0))).alias("base"),
-        (F.max("score") + F.coalesce(F.sum(F.col("times") * alone), F.lit(0.0))).alias("score"))
+        (F.max("score") + F.coalesce(F.sum(F.col("times") * alone), F.lit(0.0)) + F.coalesce(
+            F.sum(F.col("times") * F.col("gain") + F.col("before") * F.col("leave")), F.lit(0.0))).alias("score"))
     return joined.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (
         F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 

@@ -328,6 +328,21 @@ def test_language_model_scores(spark):
     assert strange["score"] < found[2]["score"]
 
 
+def test_language_model_uses_phrases_however_words_are_shared_out(spark, monkeypatch):
+    phrases = ["old red fox runs", "old grey fox sleeps", "one wet red fox runs", "one wet grey fox sleeps"]
+    texts = [prose(seed, 20, ENGLISH) + " " + phrases[seed % 4] for seed in range(80)] + ["old red fox runs", "old red fox sleeps"]
+    documents = rows_of(spark, texts, 0)
+
+    def scores():
+        rows = language_model.score_texts(spark, documents, documents["doc_id"] < 80).collect()
+        return {row["doc_id"]: row["score"] for row in rows}
+
+    found = scores()
+    assert found[80] > found[81] + 1
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.02)
+    assert scores() == pytest.approx(found)
+
+
 def test_empty_tables(spark):
     none = rows_of(spark, ODD_TEXTS).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
