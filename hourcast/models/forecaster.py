@@ -2,11 +2,12 @@
 
 Training is model averaging (McMahan et al., 2017): each round the current
 weights travel with the task closure to every shard, each shard is trained on
-by minibatch Adam, and the driver averages the returned weights by example
-count. A round is an epoch, or the part of one between two checkpoints. Shard membership and the order inside a shard come
-from hashes of each window's key and target time with the seed and epoch, so
-a run does not depend on input order or partitioning. Only weights (a few
-thousand numbers per shard) ever reach the driver.
+by minibatch Adam, and the weights are averaged by example count. Executors add
+them up in a tree of fixed order, so the driver gets one vector of weights a
+round and the result doesn't depend on the number of cores. A round is an
+epoch, or the part of one between two checkpoints. Shard membership and the
+order inside a shard come from hashes of each window's key and target time with
+the seed and epoch, so a run does not depend on input order or partitioning.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import datetime as dt
 import json
 import math
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +59,61 @@ def with_shards(windows: DataFrame, n_shards: int, seed: int) -> DataFrame:
         "_order", F.xxhash64("community_area_code", "target_date", "target_hour", F.lit(seed + 1)))
 
 
+PACKED_SCHEMA = "shard long, inputs binary, codes binary, target binary"
+
+
+def pack_shards(windows: DataFrame, n_shards: int, seed: int, n_areas: int) -> DataFrame:
+    """One row per shard with all its windows as plain arrays, in a seeded order; kept for repeated passes."""
+    def pack(part: pa.Table) -> pa.Table:
+        part = part.take(np.argsort(part["_order"].to_numpy().view(np.uint64), kind="stable"))
+        column = {name: part[name].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+                  for name in (*SEQUENCE_CHANNELS, "community_area")}
+        inputs = np.stack([column[name] for name in SEQUENCE_CHANNELS], axis=-1).astype(np.float32)
+        codes = gru.area_index(column["community_area"], n_areas)
+        return pa.table({"shard": part["_shard"].slice(0, 1), "inputs": [inputs.tobytes()], "codes": [codes.tobytes()],
+                         "target": [part["target"].to_numpy().astype(np.float64).tobytes()]})
+
+    columns = [*SEQUENCE_CHANNELS, "community_area", "target"]
+    packed = with_shards(windows, n_shards, seed).select(*columns, "_shard", "_order").groupBy("_shard").applyInArrow(
+        pack, PACKED_SCHEMA)
+    return packed.repartitionById(n_shards, F.col("shard").cast("int")).persist()
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    target = np.frombuffer(row["target"])
+    codes = np.frombuffer(row["codes"], np.int64).reshape(len(target), -1)
+    inputs = np.frombuffer(row["inputs"], np.float32).reshape(*codes.shape, len(SEQUENCE_CHANNELS))
+    return inputs.astype(np.float64), codes, target
+
+
+TOTALS_SCHEMA = "shard long, n long, loss_sum double, weights array<double>"
+FAN_IN = 64
+
+
+def add_up(parts: DataFrame, n_shards: int) -> tuple[int, float, np.ndarray] | None:
+    """Sums over shards of n, loss and weights, added on the executors in shard order; None without rows.
+
+    No task adds more than ``FAN_IN`` vectors. A fixed order matters, as that of a
+    sum changes its last digits.
+    """
+    def add(part: pa.Table) -> pa.Table:
+        part = part.sort_by("shard")
+        weights = part["weights"].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+        total, loss_sum = np.zeros(weights.shape[1]), 0.0
+        for row, loss in zip(weights, part["loss_sum"].to_numpy()):
+            total, loss_sum = total + row, loss_sum + float(loss)
+        return pa.table({"shard": [part["shard"][0].as_py() // FAN_IN], "n": [int(part["n"].to_numpy().sum())],
+                         "loss_sum": [loss_sum], "weights": [total]})
+
+    while True:
+        parts = parts.groupBy(F.floor(F.col("shard") / FAN_IN).alias("_group")).applyInArrow(add, TOTALS_SCHEMA)
+        n_shards = math.ceil(n_shards / FAN_IN)
+        if n_shards <= 1:
+            break
+    row = parts.first()
+    return None if row is None else (row["n"], row["loss_sum"], np.array(row["weights"]))
+
+
 class ForecasterModel:
     """Trained weights plus the fitted transform: scores raw windows by itself."""
 
@@ -89,6 +147,38 @@ class ForecasterModel:
         transformed = self.scaler.transform(raw)
         return self.predict_transformed(transformed, keep, batch_size)
 
+    def roll_out(self, raw: DataFrame, keep: list[str], steps: int, batch_size: int = 512) -> DataFrame:
+        """Scaled forecasts of the next ``steps`` hours: ``keep``, step (from 0) and prediction_norm.
+
+        ``raw`` holds the latest counts of each series in ``n_trips``, and calendar
+        arrays that go on for ``steps - 1`` more hours. Each window moves on by one
+        hour and takes the forecast before it, unrounded, as its newest count.
+        """
+        params, n_areas = self.params, self.n_areas
+        transformed = self.scaler.transform(raw)
+        dtypes = dict(transformed.dtypes)
+        schema = ", ".join([f"{c} {dtypes[c]}" for c in keep] + ["step int", "prediction_norm double"])
+
+        def roll(batches):
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                column = {c: np.stack(pdf[c].to_list()).astype(np.float64) for c in SEQUENCE_CHANNELS}
+                codes = gru.area_index(np.stack(pdf["community_area"].to_list()), n_areas)
+                calendar = np.stack([column[c] for c in SEQUENCE_CHANNELS if c != "n_trips"], axis=-1)
+                counts = column["n_trips"]
+                window = counts.shape[1]
+                for step in range(steps):
+                    x = np.concatenate([calendar[:, step:step + window], counts[:, step:, None]], axis=-1)
+                    found = gru.predict(params, x, codes, batch_size)
+                    out = pdf[keep].copy()
+                    out["step"], out["prediction_norm"] = np.int32(step), found
+                    yield out
+                    # As exact as the scaled counts that the transform gives.
+                    counts = np.concatenate([counts, found[:, None].astype(np.float32)], axis=1)
+
+        return transformed.select(*dict.fromkeys([*keep, *SEQUENCE_CHANNELS, "community_area"])).mapInPandas(roll, schema)
+
     # -- persistence -------------------------------------------------------
     def save(self, path: str) -> None:
         spark = self.scaler.stats.sparkSession
@@ -149,19 +239,17 @@ class RecurrentForecaster:
         """Train for ``epochs`` full passes; returns the model and one history row per epoch.
 
         A checkpoint is written under ``model_dir/checkpoints`` every
-        ``checkpoint_every`` steps and after the last one; a later call resumes
-        from the newest it finds there. Older ones of the same call are removed,
-        those of a call that was stopped stay.
+        ``checkpoint_every`` steps and after the last one, and the one before it
+        is removed. A later call resumes a stopped run from the newest it finds there.
         """
         spark = train.sparkSession
         tp = self.tp
         n_train = train.count()
         steps = math.ceil(n_train / tp.batch_size)
         n_shards = self._shards(n_train)
-        sharded = with_shards(train.select(*SEQUENCE_CHANNELS, "community_area", "target",
-                                           "community_area_code", "target_date", "target_hour"),
-                              n_shards, tp.seed).drop("community_area_code", "target_date", "target_hour")
-        sharded = sharded.repartition(n_shards, "_shard").persist()
+        sharded = pack_shards(train, n_shards, tp.seed, self.n_areas)
+        n_holdout = holdout.count() if holdout is not None else 0
+        checked = pack_shards(holdout, self._shards(n_holdout), tp.seed, self.n_areas) if n_holdout else None
 
         params = gru.init_params(self.n_areas, tp.units, tp.dense_units, tp.seed)
         history, step, loss_sum, seen = [], 0, 0.0, 0
@@ -170,24 +258,26 @@ class RecurrentForecaster:
             params = _read_weights(spark, found[-1])
             history = [tuple(r) for r in spark.read.schema(HISTORY_SCHEMA).parquet(f"{found[-1]}/history").collect()]
             step, loss_sum, seen = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{found[-1]}/progress").first()
-        own_checkpoint = None
+        latest = found[-1] if found else None
         while step < tp.epochs * steps:
             epoch, done = step // steps + 1, step % steps
             upto = min(steps, done + tp.checkpoint_every - step % tp.checkpoint_every)
             params, round_loss, round_seen = self._round(sharded, params, epoch, done, upto, steps)
             step, loss_sum, seen = step + upto - done, loss_sum + round_loss, seen + round_seen
             if upto == steps:
-                eval_loss = self.loss(holdout, params) if holdout is not None else float("nan")
+                eval_loss = self.loss(checked, params, self._shards(n_holdout)) if n_holdout else float("nan")
                 history.append((epoch, steps, loss_sum / seen, eval_loss))
                 loss_sum, seen = 0.0, 0
             if step % tp.checkpoint_every == 0 or step == tp.epochs * steps:
                 path = f"{model_dir.rstrip('/')}/checkpoints/step-{step:012d}-{uuid.uuid4().hex[:8]}"
                 self._write_checkpoint(spark, path, params, history, (step, loss_sum, seen))
-                if own_checkpoint:
-                    fs, old = hadoop_path(spark, own_checkpoint)
+                if latest:
+                    fs, old = hadoop_path(spark, latest)
                     fs.delete(old, True)
-                own_checkpoint = path
-        sharded.unpersist()
+                latest = path
+        for packed in (sharded, checked):
+            if packed is not None:
+                packed.unpersist()
         meta = {"model_name": tp.model_name, "units": tp.units, "dense_units": tp.dense_units,
                 "window": scaler.window, "epochs": tp.epochs, "batch_size": tp.batch_size}
         model = ForecasterModel(params, self.n_areas, scaler, meta)
@@ -203,37 +293,38 @@ class RecurrentForecaster:
     def _round(self, sharded: DataFrame, params: dict, epoch: int, done: int, upto: int,
                steps: int) -> tuple[dict, float, int]:
         """Train on the part of an epoch between two of its steps: weights, summed loss and windows seen."""
-        tp, n_areas = self.tp, self.n_areas
-
-        def local(part: pd.DataFrame) -> pd.DataFrame:
-            shard = int(part["_shard"].iloc[0])
-            order = np.argsort(_mix(part["_order"].to_numpy().view(np.uint64) ^ np.uint64(epoch)), kind="stable")
-            part = part.iloc[order[len(part) * done // steps: len(part) * upto // steps]]
-            if not len(part):
-                return pd.DataFrame({"shard": [], "n": [], "loss_sum": [], "weights": []})
-            x, codes = _arrays(part, n_areas)
-            y = part["target"].to_numpy(dtype=np.float64)
-            new, loss_sum, _ = gru.train_pass(params, x, codes, y, tp.batch_size, tp.learning_rate, tp.dropout,
-                                              seed=tp.seed * 1000003 + epoch * 7919 + done * 104729 + shard)
-            return pd.DataFrame({"shard": [shard], "n": [len(part)], "loss_sum": [loss_sum],
-                                 "weights": [gru.flatten(new)[0].tolist()]})
-
-        rows = sharded.groupBy("_shard").applyInPandas(
-            local, "shard long, n long, loss_sum double, weights array<double>").collect()
-        rows.sort(key=lambda r: r["shard"])  # the order of a sum changes its last digits
-        total = sum(r["n"] for r in rows)
-        if not total:
+        tp = self.tp
+
+        def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                x, codes, y = _unpack(row)
+                order = np.argsort(_mix(np.arange(len(y)).astype(np.uint64) ^ _mix(np.array([epoch]))), kind="stable")
+                order = order[len(y) * done // steps: len(y) * upto // steps]
+                if not len(order):
+                    continue
+                new, loss_sum, _ = gru.train_pass(
+                    params, x[order], codes[order], y[order], tp.batch_size, tp.learning_rate, tp.dropout,
+                    seed=tp.seed * 1000003 + epoch * 7919 + done * 104729 + row["shard"])
+                yield pa.record_batch({"shard": pa.array([row["shard"]]), "n": pa.array([len(order)]), "loss_sum": pa.array([loss_sum]),
+                                       "weights": pa.array([gru.flatten(new)[0] * len(order)], pa.list_(pa.float64()))})
+
+        found = add_up(sharded.mapInArrow(local, TOTALS_SCHEMA), self._shards(steps * tp.batch_size))
+        if found is None:
             return params, 0.0, 0
-        avg = sum(np.asarray(r["weights"]) * r["n"] for r in rows) / total
-        return gru.unflatten(avg, gru.flatten(params)[1]), sum(r["loss_sum"] for r in rows), total
-
-    def loss(self, windows: DataFrame, params: dict) -> float:
-        """Scaled MSE of ``params`` over transformed windows."""
-        model = ForecasterModel(params, self.n_areas, None)
-        scored = model.predict_transformed(windows.select(*SEQUENCE_CHANNELS, "community_area", "target"), ["target"],
-                                           exact=False)
-        row = scored.agg(F.avg(F.pow(F.col("target") - F.col("prediction_norm"), 2)).alias("mse")).first()
-        return float(row["mse"]) if row["mse"] is not None else float("nan")
+        total, loss_sum, weights = found
+        return gru.unflatten(weights / total, gru.flatten(params)[1]), loss_sum, total
+
+    def loss(self, packed: DataFrame, params: dict, n_shards: int) -> float:
+        """Scaled MSE of ``params`` over packed windows."""
+        def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                x, codes, y = _unpack(row)
+                off = y - gru.predict(params, x, codes, exact=False)
+                yield pa.record_batch({"shard": pa.array([row["shard"]]), "n": pa.array([len(y)]), "loss_sum": pa.array([float((off * off).sum())]),
+                                       "weights": pa.array([[0.0]], pa.list_(pa.float64()))})
+
+        found = add_up(packed.mapInArrow(local, TOTALS_SCHEMA), n_shards)
+        return found[1] / found[0] if found else float("nan")
 
 
 MODEL_ZOO = {"rnn_v1": RecurrentForecaster}

@@ -87,8 +87,9 @@ def forward(params: dict, x: np.ndarray, codes: np.ndarray, train: bool = False,
     k, u, bias = params["kernel"], params["recurrent"], params["bias"]
     h = np.zeros((b, units))
     cache = {"inp": inp, "codes": codes, "steps": []}
+    projected = None if exact else (inp.reshape(b * steps, -1) @ k).reshape(b, steps, -1)
     for t in range(steps):
-        xt = dot(inp[:, t, :], k) + bias
+        xt = (dot(inp[:, t, :], k) if exact else projected[:, t]) + bias
         hu = dot(h, u[:, :2 * units])
         az = xt[:, :units] + hu[:, :units]
         ar = xt[:, units:2 * units] + hu[:, units:]
@@ -128,7 +129,7 @@ def backward(params: dict, cache: dict, dpred: np.ndarray) -> dict:
     if cache["mask"] is not None:
         dh = dh * cache["mask"]
     inp = cache["inp"]
-    dinp = np.zeros_like(inp)
+    dgate = np.empty((*inp.shape[:2], 3 * units))
     for t in range(len(cache["steps"]) - 1, -1, -1):
         h_prev, az, ar, z, r, rh, hh = cache["steps"][t]
         dz = dh * (h_prev - hh)
@@ -144,12 +145,12 @@ def backward(params: dict, cache: dict, dpred: np.ndarray) -> dict:
         dgates = np.concatenate([daz, dar], axis=1)
         g["recurrent"][:, :2 * units] += h_prev.T @ dgates
         dh_prev += dgates @ u[:, :2 * units].T
-        dall = np.concatenate([daz, dar, dah], axis=1)
-        g["kernel"] += inp[:, t, :].T @ dall
-        g["bias"] += dall.sum(axis=0)
-        dinp[:, t, :] = dall @ k.T
+        dgate[:, t, :2 * units], dgate[:, t, 2 * units:] = dgates, dah
         dh = dh_prev
-    np.add.at(g["embedding"], cache["codes"], dinp[:, :, N_CHANNELS:])
+    dgate = dgate.reshape(-1, 3 * units)
+    g["kernel"] = inp.reshape(len(dgate), -1).T @ dgate
+    g["bias"] = dgate.sum(axis=0)
+    np.add.at(g["embedding"], cache["codes"].ravel(), dgate @ k[N_CHANNELS:].T)
     return g
 
 

@@ -218,3 +218,64 @@ def infer_schema(df: DataFrame, features=PROFILED) -> DataFrame:
     out = one.select(stacked.alias("feature", "type", "_missing", "min_values", "max_values"))
     return out.select("feature", "type", (F.col("_missing") == 0).alias("required"), "min_values", "max_values",
                       F.coalesce(F.col("min_values") == F.col("max_values"), F.lit(False)).alias("fixed_shape"))
+
+
+def value_skew(train: DataFrame, serving: DataFrame, features=PROFILED) -> DataFrame:
+    """Per feature, how far its values in two data sets differ in distribution.
+
+    A value's share is its part of all values of the feature in one set. ``distance`` is the
+    greatest difference between a value's two shares, ``distance_value`` a value with it (the
+    largest of them), and ``unseen_share`` the share of serving values that training lacks.
+    These are null if a side has no values. Each value is counted before the sets are joined,
+    so the join is as large as the number of different values.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return feature_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias(name))
+
+    both = counted(train, "_train").join(counted(serving, "_serving"), ["feature", "value"], "full_outer").na.fill(0)
+    totals = both.groupBy("feature").agg(F.sum("_train").alias("n_train"), F.sum("_serving").alias("n_serving"))
+    distance = F.abs(F.col("_train") / F.col("n_train") - F.col("_serving") / F.col("n_serving"))
+    known = (F.col("n_train") > 0) & (F.col("n_serving") > 0)
+    skew = both.join(totals.where(known), "feature").groupBy("feature").agg(
+        F.max(F.struct(distance.alias("distance"), F.col("value").alias("distance_value"))).alias("_most"),
+        (F.sum(F.when(F.col("_train") == 0, F.col("_serving")).otherwise(0)) / F.max("n_serving")).alias("unseen_share"))
+    return feature_list(train.sparkSession, features).join(totals, "feature", "left").join(skew, "feature", "left").select(
+        "feature", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_train", "n_serving")],
+        "_most.distance", "_most.distance_value", "unseen_share")
+
+
+def _value_type(dtype: T.DataType) -> str | None:
+    base = dtype.elementType if isinstance(dtype, T.ArrayType) else dtype
+    return "FLOAT" if _is_floating(base) else "INT" if isinstance(base, T.IntegralType) else None
+
+
+def anomalies(df: DataFrame, schema: DataFrame, labels: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``df`` that deviate from a schema of ``infer_schema``: feature, anomaly and n_rows.
+
+    "missing": a required feature is null, or the data has no such column. "length": it holds
+    fewer or more values than the schema allows. "type": its values are floating where the
+    schema says INT, integers where it says FLOAT, or neither. One row may show several.
+    Features in ``labels`` aren't expected. Null elements and NaN count as values.
+    """
+    expected = [row for row in schema.collect() if row["feature"] not in labels]  # one row for each feature
+    checks = {}
+    for row in expected:
+        name = row["feature"]
+        if name not in df.columns:
+            checks[name, "missing"] = F.lit(row["required"])
+            continue
+        present = F.col(name).isNotNull()
+        dtype = df.schema[name].dataType
+        size = F.size(name) if isinstance(dtype, T.ArrayType) else F.lit(1)
+        checks[name, "missing"] = ~present & F.lit(row["required"])
+        checks[name, "length"] = present & ~size.between(row["min_values"], row["max_values"])
+        checks[name, "type"] = present & F.lit(_value_type(dtype) != row["type"])
+    if not checks:
+        return df.sparkSession.createDataFrame([], ANOMALIES_SCHEMA)
+    one = df.agg(*[F.count_if(F.coalesce(check, F.lit(False))).alias(f"_{at}") for at, check in enumerate(checks.values())])
+    stacked = F.stack(F.lit(len(checks)), *[part for at, (name, anomaly) in enumerate(checks) for part in (
+        F.lit(name), F.lit(anomaly), F.col(f"_{at}"))])
+    return one.select(stacked.alias("feature", "anomaly", "n_rows")).where("n_rows > 0")
+
+
+ANOMALIES_SCHEMA = "feature string, anomaly string, n_rows bigint"

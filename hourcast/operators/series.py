@@ -177,3 +177,36 @@ def unlisted_areas(events: DataFrame, areas: DataFrame, key: str = KEY, area_id:
 def with_slot(df: DataFrame, date_col: str = "date", hour_col: str = "hour") -> DataFrame:
     """Add the slot of a (date, hour) pair."""
     return df.withColumn("slot", slot_of(F.col(date_col), F.col(hour_col)))
+
+
+DELAYS = {"same day": 24, "1-10 days": 11 * 24, "weeks": None}  # hours that a delivery takes at most
+
+
+def late_arrivals(events: DataFrame, start: dt.date, end: dt.date, key: str = KEY, ts: str = TS,
+                  loaded: str = LOADED_AT) -> DataFrame:
+    """Per delivery delay, the events of ``[start, end)`` and those that arrive once the range has closed.
+
+    ``n_changed_counts`` are the hourly counts that such late events change. Each hour's
+    events are counted by delay first, so one row for each key and hour is added up.
+    """
+    kept = filter_range(events, start, end, key, ts)
+    delay = F.lit(None)
+    for name, hours in reversed(DELAYS.items()):
+        delay = F.lit(name) if hours is None else F.when(
+            F.col(loaded) < F.col(ts) + F.expr(f"INTERVAL {hours} HOURS"), F.lit(name)).otherwise(delay)
+    late = F.col(loaded) >= ts_literal(end)
+    rows = kept.select(F.col(key).alias("_key"), slot(F.col(ts)).alias("slot"), delay.alias("delay"), late.alias("late"))
+    per_hour = rows.groupBy("_key", "slot").agg(*[part for at, name in enumerate(DELAYS) for part in (
+        F.count_if(F.col("delay") == name).alias(f"n{at}"), F.count_if((F.col("delay") == name) & F.col("late")).alias(f"late{at}"))])
+    one = per_hour.agg(F.count(F.lit(1)).alias("_counts"), *[part for at in range(len(DELAYS)) for part in (
+        F.coalesce(F.sum(f"n{at}"), F.lit(0)).alias(f"n{at}"), F.coalesce(F.sum(f"late{at}"), F.lit(0)).alias(f"late{at}"),
+        F.count_if(F.col(f"late{at}") > 0).alias(f"changed{at}"))])
+    total = sum((F.col(f"n{at}") for at in range(1, len(DELAYS))), F.col("n0"))
+    stacked = F.stack(F.lit(len(DELAYS)), *[part for at, name in enumerate(DELAYS) for part in (
+        F.lit(name), F.col(f"n{at}"), F.col(f"late{at}"), F.col(f"changed{at}"))])
+    counted = one.select(F.when(total > 0, total).alias("_total"), F.when(F.col("_counts") > 0, F.col("_counts")).alias("_counts"),
+                         stacked.alias("delay", "n_trips", "n_late_trips", "n_changed_counts"))
+    return counted.select(
+        "delay", "n_trips", "n_late_trips", "n_changed_counts", (F.col("n_trips") / F.col("_total")).alias("trip_share"),
+        (F.col("n_late_trips") / F.col("_total")).alias("late_trip_share"),
+        (F.col("n_changed_counts") / F.col("_counts")).alias("changed_count_share"))

@@ -59,32 +59,28 @@ class MissingStatisticsError(ValueError):
     """Raised when a key to be scaled back has no training statistics."""
 
 
-def missing_keys(df: DataFrame, stats: DataFrame, key: str = KEY, stats_key: str | None = None) -> DataFrame:
-    """Distinct keys of ``df`` that have no statistics."""
-    stats_key = stats_key or key
-    right = stats.select(F.col(stats_key).alias(key))
-    return df.where(F.col(key).isNotNull()).select(key).distinct().join(right, key, "left_anti")
-
-
-def lookup_stats_strict(df: DataFrame, stats: DataFrame, key: str = KEY, stats_key: str | None = None) -> DataFrame:
-    """The same lookup, but a key without statistics stops the job.
+def lookup_stats_strict(df: DataFrame, stats: DataFrame, key: str = KEY, stats_key: str | None = None,
+                        least_rows: int = 1) -> DataFrame:
+    """The same lookup, but a key with ``least_rows`` rows or more and without statistics stops the job.
 
-    The check runs before anything is returned and names every offending key, in key order.
-    The returned plan also raises if such a key appears, so it cannot yield a
+    Rows of a key with fewer rows, or without a key, stay with null statistics. The
+    check runs before anything is returned and names every offending key, in key
+    order. The returned plan also raises if such a key appears, so it cannot yield a
     partial result even when the input changes underneath.
     """
     stats_key = stats_key or key
-    bad = missing_keys(df, stats, key, stats_key)
-    named = [str(r[0]) for r in bad.orderBy(key).collect()]
+    known = stats.select(F.col(stats_key).alias("_key"), F.col("mean").alias("_mean"), F.col("std").alias("_std"))
+    counted = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    right = counted.join(known, "_key", "left")
+    offends = F.col("_std").isNull() & (F.col("_rows") >= least_rows)
+    named = [str(r[0]) for r in right.where(offends).select("_key").orderBy("_key").collect()]
     if named:
         raise MissingStatisticsError(f"no training statistics for {key} {', '.join(named)}")
-    right = stats.select(F.col(stats_key).alias("_stats_key"), F.col("mean").alias("_mean"), F.col("std").alias("_std"))
-    joined = df.join(right, df[key] == right["_stats_key"], "left")
-    guard = F.when(F.col("_stats_key").isNull(), F.raise_error(
-        F.concat(F.lit(f"no training statistics for {key} "), F.col(key).cast("string"))))
+    guard = F.when(offends, F.raise_error(F.concat(F.lit(f"no training statistics for {key} "), F.col("_key").cast("string"))))
+    joined = df.join(right, df[key] == right["_key"], "left")
     return (joined.withColumn("mean", F.coalesce(F.col("_mean"), guard.cast("double")))
             .withColumn("std", F.col("_std"))
-            .drop("_stats_key", "_mean", "_std"))
+            .drop("_key", "_rows", "_mean", "_std"))
 
 
 def unknown_keys(events_counts: DataFrame, split_slot: int, end_slot: int, start_slot: int, key: str = KEY) -> DataFrame:

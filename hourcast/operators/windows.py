@@ -1,10 +1,11 @@
 """Sliding windows over hourly series: W past hours and the next hour as target.
 
-Windows are cut with one window function per (key, split) partition, ordered
-by slot, over a ``ROWS BETWEEN W PRECEDING AND 1 PRECEDING`` frame: the row
-itself is the target and the frame its history. Series are hourly aggregates,
-so a partition holds one row per hour of the range however many events the key
-has; a hot key costs no more than any other.
+Windows are cut with a window function over the rows of a series, ordered by
+slot, with a ``ROWS BETWEEN W PRECEDING AND 1 PRECEDING`` frame: the row itself
+is the target and the frame its history. Series are hourly aggregates, so a hot
+key costs no more than any other. A series is cut into blocks of bounded length,
+each with the W rows before it copied in, so one of many years is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -29,14 +30,40 @@ def _calendar_arrays(slots: F.Column) -> dict[str, F.Column]:
     return {name: F.transform(slots, field(name)) for name in CALENDAR_FIELDS}
 
 
+BLOCK_ROWS = 4096
+
+
+def _in_blocks(series: DataFrame, parts: list[str], window: int, contiguous: bool, block: int) -> DataFrame:
+    """Copy every row into each block that needs it: its own, that of the row before, and those it is history in.
+
+    Adds ``_block``, and ``_own`` for the one copy that lies in its own block. Rows of a
+    dense series are numbered by slot. Those of a sparse one are counted: rows of earlier
+    spans of time, then rows within the span, so that no task numbers a whole series.
+    """
+    if contiguous:
+        at = F.col("slot")
+    else:
+        series = series.withColumn("_span", F.floor(F.col("slot") / block))
+        earlier = Window.partitionBy(*parts).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+        before = series.groupBy(*parts, "_span").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+            "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+        within = F.row_number().over(Window.partitionBy(*parts, "_span").orderBy("slot"))
+        series = series.join(before, [*parts, "_span"]).withColumn("_at", F.col("_before") + within)
+        at = F.col("_at")
+    blocks = F.sequence(F.floor((at - 1) / block), F.floor((at + window) / block))
+    return series.select("*", F.floor(at / block).alias("_home"), F.explode(blocks).alias("_block")).withColumn(
+        "_own", F.col("_home") == F.col("_block"))
+
+
 def sliding_windows(series: DataFrame, window: int, key: str = KEY, split: str | None = None,
-                    contiguous: bool = True, drop_last: bool = False) -> DataFrame:
+                    contiguous: bool = True, drop_last: bool = False, block: int = BLOCK_ROWS) -> DataFrame:
     """Cut ``(key[, split], slot, n_trips)`` series into raw windows.
 
     contiguous: the series is dense; a window exists only when its W history
         hours are exactly the W hours before the target (default mode).
     drop_last: drop each series' last window (the compatibility mode, which
         also lets windows span gaps by passing ``contiguous=False``).
+    block: rows of a series that one task handles at once; it doesn't change the result.
 
     Returns one row per window: key, [split,] target_date, target_hour,
     target_slot, the five calendar arrays of the history hours, the key
@@ -44,16 +71,17 @@ def sliding_windows(series: DataFrame, window: int, key: str = KEY, split: str |
     the target count as a float.
     """
     parts = [key] + ([split] if split else [])
-    ordered = Window.partitionBy(*parts).orderBy("slot")
+    series = _in_blocks(series, parts, window, contiguous, block)
+    ordered = Window.partitionBy(*parts, "_block").orderBy("slot")
     frame = ordered.rowsBetween(-window, -1)
     hist = series.select(
-        *parts, "slot", "n_trips",
+        *parts, "slot", "n_trips", "_own",
         F.collect_list(F.col("n_trips").cast("float")).over(frame).alias("_counts"),
         (F.collect_list(F.col("slot")).over(frame) if not contiguous
          else F.min(F.col("slot")).over(frame)).alias("_hist_slots"),
         *([F.lead("slot").over(ordered).alias("_next")] if drop_last else []),
     )
-    keep = F.size("_counts") == window
+    keep = F.col("_own") & (F.size("_counts") == window)
     if contiguous:
         keep = keep & (F.col("_hist_slots") == F.col("slot") - window)
     if drop_last:

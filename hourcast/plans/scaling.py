@@ -68,10 +68,14 @@ FROM ({DENSE_COUNTS_SQL}) d LEFT JOIN ({SCALER_STATS_SQL}) s USING (pickup_commu
 
 
 def lookup_stats_strict(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
-    """Hold-out hourly counts with training statistics; fails on an area without them."""
+    """Hold-out hourly counts with training statistics; fails if an area to be forecast has none.
+
+    An area is forecast when its counts fill a window, its target and the last window, which is
+    dropped. Counts of smaller areas stay, with null statistics if there are none.
+    """
     trips = read_trips(spark, folder)
     holdout = series.slot_counts(trips, rng.split, rng.end)
-    joined = stats.lookup_stats_strict(holdout, train_stats(trips, rng))
+    joined = stats.lookup_stats_strict(holdout, train_stats(trips, rng), least_rows=rng.window + 2)
     return series.with_date_hour(joined).select(KEY, "date", "hour", "n_trips", "mean", "std")
 
 
@@ -84,7 +88,7 @@ GROUP BY 1, 2, 3
 
 LOOKUP_STATS_STRICT_SQL = f"""
 SELECT h.pickup_community_area, h.date, h.hour, h.n_trips, s.mean, s.std
-FROM ({HOLDOUT_COUNTS_SQL}) h JOIN ({SCALER_STATS_SQL}) s USING (pickup_community_area)
+FROM ({HOLDOUT_COUNTS_SQL}) h LEFT JOIN ({SCALER_STATS_SQL}) s USING (pickup_community_area)
 """
 
 

@@ -220,15 +220,18 @@ def target_series(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANG
     return target_series_of(spark.read.parquet(stored_sets(spark, folder, rng)["train"]))
 
 
-def train_forecaster(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
-    """The training job: per-epoch steps and losses of the recurrent forecaster.
+def train_anew(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE, tp: TrainParams = TrainParams()):
+    """Train on the stored window sets and export a new version; see ``train``.
 
-    It trains on the stored window sets and exports a new version; a run that was
-    stopped goes on from its latest checkpoint.
+    A run that was stopped goes on from its latest checkpoint.
     """
-    tp = TrainParams()
     trips, sets = read_trips(spark, folder), stored_sets(spark, folder, rng, tp)
-    return train(trips, rng, run_folder(spark, folder, rng, tp), tp, sets)[1].orderBy("epoch")
+    return train(trips, rng, run_folder(spark, folder, rng, tp), tp, sets)
+
+
+def train_forecaster(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
+    """The training job: per-epoch steps and losses of the recurrent forecaster."""
+    return train_anew(spark, folder, rng)[1].orderBy("epoch")
 
 
 def holdout_loss(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
@@ -312,15 +315,16 @@ def forecast_table_compat(spark: SparkSession, folder: str, rng: JobRange = DEFA
     return _forecast(spark, folder, rng, compat=True)
 
 
+SCHEMA_COLUMNS = "feature string, type string, required boolean, min_values bigint, max_values bigint, fixed_shape boolean"
+
+
 def validate(raw_eval: DataFrame, out: str) -> DataFrame:
     """Profile the raw hold-out windows and infer a schema; both are written, nothing stops the run."""
     feats = (*quality.PROFILED, "target")
     quality.profile(raw_eval, feats).write.mode("errorifexists").json(f"{out}/profile")
     schema = quality.infer_schema(raw_eval, feats)
     schema.coalesce(1).write.mode("errorifexists").json(f"{out}/schema")
-    return raw_eval.sparkSession.read.schema(
-        "feature string, type string, required boolean, min_values bigint, max_values bigint, fixed_shape boolean"
-    ).json(f"{out}/schema")
+    return raw_eval.sparkSession.read.schema(SCHEMA_COLUMNS).json(f"{out}/schema")
 
 
 def validate_dataset(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:

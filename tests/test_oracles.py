@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourcast.plans import demand, forecasts, metadata, requests, scaling, windows
+from hourcast.plans import demand, drift, forecasts, metadata, requests, scaling, windows
 from tests.compare import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -11,7 +11,7 @@ CASES = [
                           "inactive_keys", "time_split", "unlisted_areas", "date_hour", "calendar_features",
                           "cyclical_features")
 ] + [
-    (scaling, n) for n in ("scaler_stats", "pack_stats", "lookup_stats", "unknown_keys", "zscore", "inverse_zscore")
+    (scaling, n) for n in ("scaler_stats", "pack_stats", "lookup_stats", "lookup_stats_strict", "unknown_keys", "zscore", "inverse_zscore")
 ] + [
     (metadata, n) for n in ("prepare_metadata", "key_domain_io", "scaler_stats_io", "transform_io")
 ] + [
@@ -23,6 +23,8 @@ CASES = [
                             "infer_schema", "request_batches")
 ] + [
     (forecasts, n) for n in ("served_forecast_table", "forecast_mse", "forecast_csv_io", "forecast_vs_yardstick")
+] + [
+    (drift, n) for n in ("serving_skew", "schema_anomalies", "request_drift", "late_arrival_profile")
 ]
 
 
