@@ -100,16 +100,148 @@ def _column_lists(column: pa.Array, kind: int) -> list[bytes]:
     return [_field(1, data[a:b]) for a, b in zip(places[:-1], places[1:])]
 
 
-def encode_batch(batch: pa.RecordBatch, kinds: dict[str, int]) -> list[bytes]:
-    """One serialized example per row, with the named columns as features; dates count days since 1970-01-01."""
+def encode_batch(batch: pa.RecordBatch, kinds: dict[str, int], skip_nulls: bool = False) -> list[bytes]:
+    """One serialized example per row, with the named columns as features; dates count days since 1970-01-01.
+
+    A null feature is left out of its row if ``skip_nulls`` is set, and an error otherwise.
+    """
     columns = []
     for name, kind in kinds.items():
-        label = _field(1, name.encode())
-        columns.append([_field(1, label + _field(2, _field(kind, values)))
-                        for values in _column_lists(batch.column(name), kind)])
+        label, column = _field(1, name.encode()), batch.column(name)
+        there = column.is_valid().to_pylist() if skip_nulls and column.null_count else None
+        entries = [_field(1, label + _field(2, _field(kind, values)))
+                   for values in _column_lists(column.drop_null() if there else column, kind)]
+        if there:
+            held = iter(entries)
+            entries = [next(held) if valid else b"" for valid in there]
+        columns.append(entries)
     return [_field(1, b"".join(row)) for row in zip(*columns)]
 
 
+class _Unusual(ValueError):
+    """A valid record that isn't laid out as most writers do."""
+
+
+def _read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths stored at many places, and the places after them."""
+    value, more = np.zeros(len(at), np.int64), np.ones(len(at), bool)
+    at = at.copy()
+    for step in range(5):
+        byte = data[np.minimum(at, len(data) - 1)].astype(np.int64)
+        value += np.where(more, (byte & 0x7F) << (7 * step), 0)
+        at += more
+        more &= byte >= 0x80
+        if not more.any():
+            return value, at
+    raise _Unusual("a length is out of range")
+
+
+def _enter(data: np.ndarray, at: np.ndarray, end: np.ndarray, tag: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Field tags at many places, each of which must open a message, and where its content starts and ends."""
+    found = data[np.minimum(at, len(data) - 1)]
+    size, start = _read_varints(data, at + 1)
+    if (at >= end).any() or (found & 7 != 2).any() or (tag is not None and (found != tag).any()) or (start + size > end).any():
+        raise _Unusual("not the usual order of fields")
+    return found, start, start + size
+
+
+def _bytes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    sizes = end - start
+    return data[np.arange(sizes.sum()) + np.repeat(start - (np.cumsum(sizes) - sizes), sizes)]
+
+
+def _features_of(data: np.ndarray, bounds: np.ndarray) -> dict[bytes, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per feature name, the kind and the place of its value list in every record; kind 0 where a record lacks it.
+
+    All records are walked in step, one feature at a time.
+    """
+    found, rows = {}, np.arange(len(bounds) - 1)
+    _, at, end = _enter(data, bounds[:-1], bounds[1:], 0x0A)
+    if (end != bounds[1:]).any():
+        raise _Unusual("more than one set of features")
+    while len(rows := rows[at[rows] < end[rows]]):
+        _, entry, entry_end = _enter(data, at[rows], end[rows], 0x0A)
+        _, name, name_end = _enter(data, entry, entry_end, 0x0A)
+        _, feature, feature_end = _enter(data, name_end, entry_end, 0x12)
+        tag, values, values_end = _enter(data, feature, feature_end, None)
+        if (values_end != entry_end).any():
+            raise _Unusual("a feature has several lists")
+        left = np.arange(len(rows))
+        while len(left):
+            label = data[name[left[0]]:name_end[left[0]]]
+            same = left[name_end[left] - name[left] == len(label)]
+            same = same[(data[name[same][:, None] + np.arange(len(label))] == label).all(1)]
+            kind, start, stop = found.setdefault(label.tobytes(), tuple(np.zeros(len(bounds) - 1, np.int64) for _ in range(3)))
+            kind[rows[same]], start[rows[same]], stop[rows[same]] = tag[same] >> 3, values[same], values_end[same]
+            left = np.setdiff1d(left, same, assume_unique=True)
+        at[rows] = entry_end
+    return found
+
+
+def _list_values(data: np.ndarray, kind: int, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray | list, np.ndarray]:
+    """The values of many lists of one kind, one list after another, and the number in each."""
+    if kind == BYTES:
+        lists = [[value for _, _, value in _fields(data[a:b].tobytes())] for a, b in zip(start, end)]
+        return [value for values in lists for value in values], np.array([len(values) for values in lists], np.int64)
+    full = np.flatnonzero(end > start)
+    packed, packed_end = start.copy(), start.copy()
+    if len(full):
+        _, packed[full], packed_end[full] = _enter(data, start[full], end[full], 0x0A)
+        if (packed_end[full] != end[full]).any():
+            raise _Unusual("values aren't packed")
+    held = _bytes_of(data, packed, packed_end)
+    if kind == FLOAT:
+        if ((packed_end - packed) % 4).any():
+            raise ValueError("a float list is cut")
+        return held.view("<f4"), (packed_end - packed) // 4
+    last = held < 0x80
+    edges = np.concatenate([[0], np.cumsum(packed_end - packed)])
+    counts = np.diff(np.concatenate([[0], np.cumsum(last)])[edges])
+    firsts = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]) if last.any() else np.zeros(0, np.int64)
+    if (~last[edges[1:][np.diff(edges) > 0] - 1]).any():
+        raise ValueError("an integer list is cut")
+    place = np.arange(len(held)) - np.repeat(firsts, np.diff(np.concatenate([firsts, [len(held)]])))
+    if (place > 9).any():
+        raise ValueError("an integer is too long")
+    parts = (held & np.uint8(0x7F)).astype(np.uint64) << (place * 7).astype(np.uint64)
+    return (np.add.reduceat(parts, firsts) if len(firsts) else parts).view(np.int64), counts
+
+
+def decode_batch(payloads: list[bytes], kinds: dict[str, int]) -> dict[str, tuple[np.ndarray | list, np.ndarray]]:
+    """The named features of many serialized examples: all values of a feature in a row, and how many each example has.
+
+    Raises ValueError if an example lacks one or holds it as another kind. Examples laid out
+    in an unusual way are read one by one.
+    """
+    try:
+        bounds = np.concatenate([[0], np.cumsum([len(payload) for payload in payloads])]).astype(np.int64)
+        data = np.frombuffer(b"".join(payloads), np.uint8)
+        if not len(data):
+            raise _Unusual("no bytes")
+        features = _features_of(data, bounds)
+        out = {}
+        for name, kind in kinds.items():
+            have, start, end = features.get(name.encode(), (np.zeros(1), None, None))
+            if (have == 0).any():
+                raise ValueError(f"feature {name} missing")
+            if (have != kind).any():
+                raise ValueError(f"feature {name} has the wrong type")
+            out[name] = _list_values(data, kind, start, end)
+        return out
+    except _Unusual:
+        rows = [decode_example(payload) for payload in payloads]
+    out = {}
+    for name, kind in kinds.items():
+        if any(name not in row for row in rows):
+            raise ValueError(f"feature {name} missing")
+        if any(row[name][0] != kind for row in rows):
+            raise ValueError(f"feature {name} has the wrong type")
+        values = [value for row in rows for value in row[name][1]]
+        out[name] = (values if kind == BYTES else np.array(values, "<f4" if kind == FLOAT else np.int64),
+                     np.array([len(row[name][1]) for row in rows], np.int64))
+    return out
+
+
 def _fields(buf: bytes):
     pos = 0
     while pos < len(buf):
@@ -290,7 +422,7 @@ def unframe_all(data: bytes) -> list[bytes]:
 
 
 def read_records(source, chunk: int = 4096):
-    """Yield the payloads of an open record file, holding at most ``chunk`` records at a time."""
+    """Yield the payloads of an open record file in lists of at most ``chunk``."""
     while True:
         parts = []
         for _ in range(chunk):
@@ -306,4 +438,4 @@ def read_records(source, chunk: int = 4096):
             parts.append(source.read(length + 4))
         if not parts:
             return
-        yield from unframe_all(b"".join(parts))
+        yield unframe_all(b"".join(parts))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import DEFAULT_RANGE, WINDOW_ARRAYS, JobRange
 from hourcast.functions import example_record as er
 from hourcast.operators import quality
+from hourcast.plans.training import stored_sets
 from hourcast.plans.windows import RAW_COLUMNS, TRANSFORMED_COLUMNS
 from hourcast.session import scratch_path
 from hourcast.sources import tfrecord
-from hourcast.sources.tables import read_scoring_requests, read_trips
+from hourcast.sources.tables import read_scoring_requests
 
 REQUEST_FEATURES = [(name, er.FLOAT if name == "n_trips" else er.INT64) for name in WINDOW_ARRAYS] + [
     ("community_area_code", er.INT64)]
@@ -20,23 +23,16 @@ REQUEST_FEATURES = [(name, er.FLOAT if name == "n_trips" else er.INT64) for name
 
 def encode_payloads(requests: DataFrame) -> DataFrame:
     """URL-safe base64 of one serialized example per request, without its null features; no target is included."""
-    cols = ["request_id", "sent_at"] + [n for n, _ in REQUEST_FEATURES]
+    kinds = dict(REQUEST_FEATURES)
 
-    def encode(batches):
-        for pdf in batches:
-            payloads = []
-            for row in pdf.itertuples(index=False):
-                d = row._asdict()
-                feats = {}
-                for name, kind in REQUEST_FEATURES:
-                    v = d[name]
-                    if v is None:
-                        continue
-                    feats[name] = (kind, [v] if name == "community_area_code" else list(v))
-                payloads.append(er.to_urlsafe_base64(er.encode_example(feats)))
-            yield pd.DataFrame({"request_id": pdf["request_id"], "sent_at": pdf["sent_at"], "payload": payloads})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = [er.to_urlsafe_base64(example) for example in er.encode_batch(batch, kinds, skip_nulls=True)]
+            yield pa.record_batch({"request_id": batch.column("request_id"), "sent_at": batch.column("sent_at"),
+                                   "payload": pa.array(payloads, pa.string())})
 
-    return requests.select(*cols).mapInPandas(encode, "request_id bigint, sent_at timestamp_ntz, payload string")
+    return requests.select("request_id", "sent_at", *kinds).mapInArrow(
+        encode, "request_id bigint, sent_at timestamp_ntz, payload string")
 
 
 def encode_requests(spark: SparkSession, folder: str, window: int = 24) -> DataFrame:
@@ -44,21 +40,14 @@ def encode_requests(spark: SparkSession, folder: str, window: int = 24) -> DataF
     return encode_payloads(quality.accepted_only(read_scoring_requests(spark, folder), window))
 
 
-def _windows(spark, folder, rng):
-    from hourcast.plans.training import prepare
-
-    out = scratch_path(spark, "examples")
-    return prepare(read_trips(spark, folder), rng, f"{out}/prepared"), out
-
-
 TRANSFORMED_RECORD = ["community_area_code", "target_date", "target_hour", *TRANSFORMED_COLUMNS[4:]]
 
 
-def write_sets(spark: SparkSession, prepared: dict, out: str) -> DataFrame:
-    """Write train, eval and eval_raw as record shards; count what was written."""
+def write_sets(spark: SparkSession, prepared: dict, out: str, names: tuple[str, ...] = ("train", "eval", "eval_raw")) -> DataFrame:
+    """Write stored window sets as record shards under ``out``; count what was written."""
     tfrecord.register(spark)
     counts = []
-    for name in ("train", "eval", "eval_raw"):
+    for name in names:
         df = spark.read.parquet(prepared[name])
         cols = [c for c in RAW_COLUMNS if c != "pickup_community_area"] if name == "eval_raw" else TRANSFORMED_RECORD
         df.select(*cols).write.format(tfrecord.FORMAT).mode("overwrite").save(f"{out}/{name}")
@@ -69,15 +58,14 @@ def write_sets(spark: SparkSession, prepared: dict, out: str) -> DataFrame:
 
 def write_examples(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
     """Write the three window sets as record shards; one row per set with its record count."""
-    prepared, out = _windows(spark, folder, rng)
-    return write_sets(spark, prepared, f"{out}/records")
+    return write_sets(spark, stored_sets(spark, folder, rng), scratch_path(spark, "records"))
 
 
 def read_examples(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
     """Read the training record shards back against the feature spec."""
-    prepared, out = _windows(spark, folder, rng)
-    write_sets(spark, prepared, f"{out}/records")
+    prepared, out = stored_sets(spark, folder, rng), scratch_path(spark, "records")
+    write_sets(spark, prepared, out, ("train",))
     schema = spark.read.parquet(prepared["train"]).select(*TRANSFORMED_RECORD).schema
     df = (spark.read.format(tfrecord.FORMAT).schema(schema).option("array_length", rng.window)
-          .load(f"{out}/records/train/*.tfrecord"))
+          .load(f"{out}/train/*.tfrecord"))
     return df.select(F.lit("train").alias("split"), *TRANSFORMED_RECORD).select(*TRANSFORMED_COLUMNS)

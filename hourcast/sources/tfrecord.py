@@ -10,22 +10,22 @@ job commits. ``append`` adds shards. ``overwrite`` needs a target without record
 files, as this source never deletes data of earlier jobs.
 
 Reading: the path pattern is expanded to shard files, each file becomes one
-input partition (record files cannot be split) and is read in chunks, every
-record's checksums are verified and every feature is checked against the schema;
-any mismatch fails the read. Feature types follow the Spark schema: float arrays
+input partition (record files cannot be split) and is read in chunks, column by
+column. Every record's checksums are verified and every feature is checked
+against the schema; any mismatch fails the read. Feature types follow the Spark schema: float arrays
 and scalars as float lists, integer and date values as 64-bit integer lists
 (dates as days since 1970-01-01), strings as bytes lists.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import fnmatch
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql.datasource import (
@@ -39,7 +39,6 @@ from hourcast.functions import example_record as er
 
 FORMAT = "hourcast_tfrecord"
 SUFFIX = ".tfrecord"
-_EPOCH = dt.date(1970, 1, 1)
 
 
 def _kind(dtype: DataType) -> int:
@@ -53,17 +52,22 @@ def _kind(dtype: DataType) -> int:
     raise TypeError(f"unsupported type {dtype}")
 
 
-def _from_values(dtype: DataType, values: list):
+_ARROW = {FloatType: pa.float32(), DoubleType: pa.float64(), LongType: pa.int64(), IntegerType: pa.int32(),
+          DateType: pa.date32(), StringType: pa.string()}
+
+
+def _to_column(dtype: DataType, values, counts: np.ndarray) -> pa.Array:
+    """A feature's values, one record after another, as a column of its type; dates are stored as days."""
+    base = dtype.elementType if isinstance(dtype, ArrayType) else dtype
+    if isinstance(base, StringType):
+        flat = pa.array([value.decode() for value in values], pa.string())
+    elif isinstance(base, DateType):
+        flat = pa.array(values).cast(pa.int32()).cast(pa.date32())
+    else:
+        flat = pa.array(values).cast(_ARROW[type(base)])
     if isinstance(dtype, ArrayType):
-        return values
-    if len(values) != 1:
-        raise ValueError(f"expected one value, got {len(values)}")
-    v = values[0]
-    if isinstance(dtype, DateType):
-        return _EPOCH + dt.timedelta(days=int(v))
-    if isinstance(dtype, StringType):
-        return v.decode()
-    return v
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), flat)
+    return flat
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -148,24 +152,22 @@ class TFRecordReader(DataSourceReader):
         return [InputPartition(path) for path in files]
 
     def read(self, partition):
-        fields = [(f.name, f.dataType, _kind(f.dataType)) for f in self.schema.fields]
+        kinds = {f.name: _kind(f.dataType) for f in self.schema.fields}
         store, _ = _store(self.pattern)
         with store.open_input_stream(partition.value, buffer_size=1 << 20) as source:
-            for payload in er.read_records(source):
-                feats = er.decode_example(payload)
-                row = []
-                for name, dtype, kind in fields:
-                    if name not in feats:
-                        raise ValueError(f"{partition.value}: feature {name} missing")
-                    got_kind, values = feats[name]
-                    if got_kind != kind:
-                        raise ValueError(f"{partition.value}: feature {name} has the wrong type")
-                    want = self.lengths.get(name, None if isinstance(dtype, ArrayType) else 1)
-                    if want is not None and len(values) != want:
-                        raise ValueError(
-                            f"{partition.value}: feature {name} has {len(values)} values, expected {want}")
-                    row.append(_from_values(dtype, values))
-                yield tuple(row)
+            for payloads in er.read_records(source):
+                try:
+                    found = er.decode_batch(payloads, kinds)
+                except ValueError as error:
+                    raise ValueError(f"{partition.value}: {error}") from error
+                columns = {}
+                for field in self.schema.fields:
+                    values, counts = found[field.name]
+                    want = self.lengths.get(field.name, None if isinstance(field.dataType, ArrayType) else 1)
+                    if want is not None and (counts != want).any():
+                        raise ValueError(f"{partition.value}: feature {field.name} has {counts[counts != want][0]} values, expected {want}")
+                    columns[field.name] = _to_column(field.dataType, values, counts)
+                yield pa.record_batch(columns)
 
 
 class TFRecordSource(DataSource):

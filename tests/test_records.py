@@ -1,12 +1,18 @@
 """Example records and record files: round trips, checksums, payloads of posted windows."""
 
+import glob
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hourcast.functions import example_record as er
+from hourcast.plans import examples
 from hourcast.plans.examples import encode_payloads
+from hourcast.plans.training import stored_sets
+from hourcast.plans.windows import TRANSFORMED_COLUMNS
 from hourcast.sources import tfrecord
+from tests.compare import data_dir
 
 
 def test_crc32c_published_vectors():
@@ -73,6 +79,57 @@ def test_batches_encode_like_single_rows():
         er.encode_batch(pa.record_batch({"codes": pa.array([[1, None]])}), {"codes": er.INT64})
 
 
+def test_batches_decode_like_single_records():
+    records = [{"a": (er.INT64, [1, -2, 2 ** 40]), "b": (er.FLOAT, [1.5, 2.0]), "c": (er.BYTES, [b"x", b""])},
+               {"b": (er.FLOAT, []), "c": (er.BYTES, []), "a": (er.INT64, [])},  # another order, and empty lists
+               {"other": (er.INT64, [5]), "a": (er.INT64, [-(2 ** 63), 127, 128]), "b": (er.FLOAT, [0.25]), "c": (er.BYTES, ["é".encode()])}]
+    kinds = {"a": er.INT64, "b": er.FLOAT, "c": er.BYTES}
+    usual = [er.encode_example(record) for record in records]
+    # The same value without packing, which readers of this format have to take as well.
+    unpacked = er._field(1, er._field(1, er._field(1, b"a") + er._field(2, er._field(3, b"\x08\x07"))) + er._field(
+        1, er._field(1, b"b") + er._field(2, er._field(2, b""))) + er._field(1, er._field(1, b"c") + er._field(2, er._field(1, b""))))
+    for payloads in (usual, usual[::-1], usual[:1], [*usual, unpacked]):
+        found = er.decode_batch(payloads, kinds)
+        rows = [er.decode_example(payload) for payload in payloads]
+        for name in kinds:
+            values, counts = found[name]
+            assert list(counts) == [len(row[name][1]) for row in rows]
+            assert list(values) == [value for row in rows for value in row[name][1]]
+    with pytest.raises(ValueError, match="feature other missing"):
+        er.decode_batch(usual, {"other": er.INT64})
+    with pytest.raises(ValueError, match="wrong type"):
+        er.decode_batch(usual, {"a": er.FLOAT})
+    assert er.decode_batch([], kinds)["a"][1].tolist() == []
+
+
+def test_null_features_are_left_out():
+    batch = pa.record_batch({"a": pa.array([[1], None, [2, 3]]), "b": pa.array([None, 5, 6])})
+    found = [er.decode_example(payload) for payload in er.encode_batch(batch, {"a": er.INT64, "b": er.INT64}, skip_nulls=True)]
+    assert found == [{"a": (er.INT64, [1])}, {"b": (er.INT64, [5])}, {"a": (er.INT64, [2, 3]), "b": (er.INT64, [6])}]
+
+
+def test_damaged_records_fail(spark, scratch_dir):
+    tfrecord.register(spark)
+    path = f"{scratch_dir}/damaged"
+    spark.range(40).coalesce(1).write.format(tfrecord.FORMAT).mode("append").save(path)
+    (name,) = glob.glob(f"{path}/*.tfrecord")
+    with open(name, "r+b") as out:  # deliberately corrupted for the test
+        out.seek(30)
+        out.write(b"?")
+    with pytest.raises(Exception, match="checksum"):
+        spark.read.format(tfrecord.FORMAT).schema("id long").load(path).collect()
+
+
+def test_stored_windows_survive_record_files(spark):
+    folder = data_dir("sf0.001")
+    counts = {row["set"]: row.n_records for row in examples.write_examples(spark, folder).collect()}
+    sets = stored_sets(spark, folder)
+    assert counts == {name: spark.read.parquet(sets[name]).count() for name in ("train", "eval", "eval_raw")}
+    back, stored = examples.read_examples(spark, folder), spark.read.parquet(sets["train"]).select(*TRANSFORMED_COLUMNS)
+    assert back.schema.simpleString() == stored.schema.simpleString()
+    assert back.exceptAll(stored).count() == stored.exceptAll(back).count() == 0
+
+
 def test_overwriting_never_mixes_or_deletes_records(spark, scratch_dir):
     tfrecord.register(spark)
     df = spark.range(10)
