@@ -63,11 +63,12 @@ class JobRange:
 
 @dataclass(frozen=True)
 class TrainParams:
-    """Training settings of the recurrent forecaster."""
+    """Training settings of the recurrent forecaster; ``max_steps`` ends a run before its last epoch is over."""
 
     model_name: str = "rnn_v1"
     batch_size: int = 128
     epochs: int = 10
+    max_steps: int | None = None
     learning_rate: float = 5e-4
     seed: int = 42
     checkpoint_every: int = 1000

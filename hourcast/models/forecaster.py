@@ -236,7 +236,7 @@ class RecurrentForecaster:
 
     def fit(self, train: DataFrame, holdout: DataFrame | None, scaler: WindowScalerModel,
             model_dir: str) -> tuple[ForecasterModel, DataFrame]:
-        """Train for ``epochs`` full passes; returns the model and one history row per epoch.
+        """Train for ``epochs`` full passes, or up to ``max_steps``; returns the model and one history row per epoch.
 
         A checkpoint is written under ``model_dir/checkpoints`` every
         ``checkpoint_every`` steps and after the last one, and the one before it
@@ -257,18 +257,21 @@ class RecurrentForecaster:
         if found:
             params = _read_weights(spark, found[-1])
             history = [tuple(r) for r in spark.read.schema(HISTORY_SCHEMA).parquet(f"{found[-1]}/history").collect()]
+            history = [row for row in history if row[1] == steps]  # an epoch that a limit cut short goes on
             step, loss_sum, seen = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{found[-1]}/progress").first()
         latest = found[-1] if found else None
-        while step < tp.epochs * steps:
+        last = min(tp.epochs * steps, tp.epochs * steps if tp.max_steps is None else tp.max_steps)
+        while step < last:
             epoch, done = step // steps + 1, step % steps
-            upto = min(steps, done + tp.checkpoint_every - step % tp.checkpoint_every)
+            upto = min(steps, done + tp.checkpoint_every - step % tp.checkpoint_every, done + last - step)
             params, round_loss, round_seen = self._round(sharded, params, epoch, done, upto, steps)
             step, loss_sum, seen = step + upto - done, loss_sum + round_loss, seen + round_seen
-            if upto == steps:
+            if upto == steps or step == last:
                 eval_loss = self.loss(checked, params, self._shards(n_holdout)) if n_holdout else float("nan")
-                history.append((epoch, steps, loss_sum / seen, eval_loss))
+                history.append((epoch, upto, loss_sum / seen if seen else float("nan"), eval_loss))
+            if upto == steps:
                 loss_sum, seen = 0.0, 0
-            if step % tp.checkpoint_every == 0 or step == tp.epochs * steps:
+            if step % tp.checkpoint_every == 0 or step == last:
                 path = f"{model_dir.rstrip('/')}/checkpoints/step-{step:012d}-{uuid.uuid4().hex[:8]}"
                 self._write_checkpoint(spark, path, params, history, (step, loss_sum, seen))
                 if latest:

@@ -95,11 +95,26 @@ def evaluate_forecasts(spark: SparkSession, folder: str, rng: JobRange = DEFAULT
                              "format:string>>").json(f"{out}/metrics")
 
 
+EVALUATE_FORECASTS_SQL = f"""
+SELECT model_version, [{{'name': 'mse-norm', 'numberValue': mse_norm, 'format': 'RAW'}},
+                       {{'name': 'mse', 'numberValue': mse, 'format': 'RAW'}}] AS metrics
+FROM ({FORECAST_MSE_SQL})
+"""
+
+
 def forecast_series(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
     """Actual and forecast counts per model version and area, in time order."""
     return forecasts.series_by(_table(spark, folder, rng), ["model_version", "community_area"])
 
 
+FORECAST_SERIES_SQL = f"""
+SELECT model_version, community_area, list(CAST(date AS TIMESTAMP) + to_hours(hour) ORDER BY date, hour, served_at, forecast_id) AS hours,
+       list(target ORDER BY date, hour, served_at, forecast_id) AS targets,
+       list(prediction ORDER BY date, hour, served_at, forecast_id) AS predictions
+FROM (SELECT t.*, f.served_at FROM ({SERVED_FORECAST_TABLE_SQL}) t JOIN served_forecasts f USING (forecast_id)) GROUP BY 1, 2
+"""
+
+
 def forecast_csv_io(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
     """Write the forecast table as CSV with a header and read it back typed."""
     out = scratch_path(spark, "forecast_csv")

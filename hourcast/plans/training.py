@@ -21,7 +21,7 @@ from hourcast.operators.forecasts import mse_by, metrics_layout, series_by
 from hourcast.operators.ranking import rank_within
 from hourcast.plans.metadata import run_metadata
 from hourcast.plans.windows import (
-    RAW_COLUMNS, TRANSFORMED_COLUMNS, eval_windows, fit_scaler, manifest, nan_counts_by_split, raw_windows,
+    RAW_COLUMNS, SCORING_WINDOWS_SQL, TRANSFORMED_COLUMNS, eval_windows, fit_scaler, manifest, nan_counts_by_split, raw_windows,
     sparse_eval_windows, target_series_of,
 )
 from hourcast.session import checkpoint_root, finished_folders, hadoop_path, scratch_path
@@ -333,6 +333,14 @@ def validate_dataset(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_R
     return validate(raw, scratch_path(spark, "validation"))
 
 
+VALIDATE_DATASET_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, '{'FLOAT' if name in ('n_trips', 'target') else 'INT'}' AS type, "
+    f"count(*) FILTER (WHERE {name} IS NULL) = 0 AS required, min({size}) AS min_values, max({size}) AS max_values, "
+    f"min({size}) = max({size}) AS fixed_shape FROM ({SCORING_WINDOWS_SQL})"
+    for name in (*quality.PROFILED, "target")
+    for size in [f"len({name})" if name in quality.WINDOW_ARRAYS else "1"])
+
+
 def end_to_end(trips: DataFrame, rng: JobRange, out: str, tp: TrainParams = TrainParams()) -> DataFrame:
     """Metadata, preparation, validation, training, forecasts and evaluation in one run."""
     spark = trips.sparkSession

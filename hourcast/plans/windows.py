@@ -108,6 +108,17 @@ def assemble_sequence(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_
     return assemble(transformed_windows(read_trips(spark, folder), rng))
 
 
+def split_inputs(windows: DataFrame) -> DataFrame:
+    """Each transformed window with what the model reads, in ``features``, apart from the ``label`` it learns."""
+    return windows.select("split", "community_area_code", "target_date", "target_hour",
+                          F.struct(*SEQUENCE_CHANNELS, "community_area").alias("features"), F.col("target").alias("label"))
+
+
+def split_features_label(spark: SparkSession, folder: str, rng: JobRange = DEFAULT_RANGE) -> DataFrame:
+    """Inputs and label of every transformed window, as a trainer takes them."""
+    return split_inputs(transformed_windows(read_trips(spark, folder), rng))
+
+
 def target_series_of(windows: DataFrame) -> DataFrame:
     """Per area: window count, first target hour and the targets ordered by time.
 
@@ -294,3 +305,10 @@ SELECT split, k.n + 2 AS n_areas, nominal AS n_windows_nominal, CAST(ceil(nomina
        k.n AS n_keys, k.n * nominal AS n_windows
 FROM (VALUES ('train', 19 * 24 - 24), ('eval', 10 * 24 - 24)) v(split, nominal), k
 """
+
+ASSEMBLE_SEQUENCE_SQL = f"""
+SELECT split, community_area_code, target_date, target_hour,
+       list_transform(range(1, 25), lambda i: [{", ".join(f"CAST({c}[i] AS DOUBLE)" for c in SEQUENCE_CHANNELS)}]) AS sequence,
+       community_area, CAST(target AS DOUBLE) AS target
+FROM ({FEATURE_TRANSFORM_SQL})
+"""

@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.config import KEY, JobRange
+from hourcast.config import KEY, JobRange, TrainParams
 from hourcast.models import gru
 from hourcast.models.forecaster import ForecasterModel
+from hourcast.operators import series, stats
 from hourcast.operators.windows import sliding_windows
-from hourcast.plans import backtests, day_ahead
-from hourcast.plans.windows import eval_windows, fit_scaler
+from hourcast.plans import backtests, day_ahead, training, windows
+from hourcast.plans.windows import eval_windows, fit_scaler, sparse_eval_windows
 from hourcast.sources.tables import TRIPS_SCHEMA, read_trips
 
 DAY = dt.datetime(2019, 4, 1)
@@ -52,14 +53,14 @@ def test_day_ahead_starts_with_the_one_step_forecast_and_feeds_itself(spark, tri
     day = dt.date(2019, 4, 5)
     found = by_hour(day_ahead.forecast_hours(model, trips, day, steps=3))
     assert set(found) == set(itertools.product((1, 2, 3), range(3)))
-    windows = eval_windows(trips, RANGE).where((F.col("target_date") == str(day)) & (F.col("target_hour") < 3))
+    held = eval_windows(trips, RANGE).where((F.col("target_date") == str(day)) & (F.col("target_hour") < 3))
     keep = ["community_area_code", "target_hour"]
-    one_step = {tuple(row[:2]): row[2] for row in model.score_raw(windows, keep).collect()}
+    one_step = {tuple(row[:2]): row[2] for row in model.score_raw(held, keep).collect()}
     for area in (1, 2, 3):
         assert found[area, 0] == one_step[area, 0]
     # Put the unrounded first forecast in place of the newest count of the second window.
     first = spark.createDataFrame([(area, found[area, 0]) for area in (1, 2, 3)], "community_area_code long, first double")
-    second = model.scaler.with_stats(windows.where("target_hour = 1").join(first, "community_area_code"))
+    second = model.scaler.with_stats(held.where("target_hour = 1").join(first, "community_area_code"))
     second = second.withColumn("n_trips", F.concat(F.slice("n_trips", 1, 5), F.array(F.col("std") * F.col("first") + F.col("mean")))).drop("mean", "std")
     for row in model.score_raw(second, keep).collect():
         assert found[row.community_area_code, 1] == pytest.approx(row.prediction_norm, abs=1e-6)
@@ -98,6 +99,62 @@ def test_delivered_counts_equal_a_plain_count(trips):
                                 for area, start, loaded in rows)
 
 
+def test_strict_forecasts_drop_the_last_window_and_need_statistics(spark, trips, model):
+    known = model.scaler.stats.withColumnRenamed("community_area_code", KEY)
+    rows = training.forecast_rows(model, sparse_eval_windows(trips, RANGE), known, strict=True).collect()
+    counts = series.slot_counts(trips, RANGE.split, RANGE.end).collect()
+    expected = {}
+    for area in {row[KEY] for row in counts}:
+        held = sorted((row.slot, row.n_trips) for row in counts if row[KEY] == area)
+        expected |= {(area, slot): count for slot, count in held[RANGE.window:-1]}
+    days = dt.date(1970, 1, 1)
+    assert {(row.community_area, (row.date - days).days * 24 + row.hour): row.target for row in rows} == expected
+    with pytest.raises(stats.MissingStatisticsError, match=" 2$"):
+        training.forecast_rows(model, sparse_eval_windows(trips, RANGE), known.where(f"{KEY} != 2"), strict=True)
+
+
+def test_sequences_hold_the_channels_of_each_step(trips, model):
+    transformed = model.scaler.transform(eval_windows(trips, RANGE)).withColumn("split", F.lit("eval")).limit(20).persist()
+    key = ["community_area_code", "target_date", "target_hour"]
+    rows = {tuple(row[name] for name in key): row for row in transformed.collect()}
+    for row in windows.assemble(transformed).collect():
+        held = rows[tuple(row[name] for name in key)]
+        assert row.sequence == [list(step) for step in zip(*[held[name] for name in windows.SEQUENCE_CHANNELS])]
+
+
+def test_small_areas_do_not_stop_the_strict_lookup(spark):
+    counts = spark.createDataFrame([(1, hour, 1) for hour in range(25)] + [(2, hour, 1) for hour in range(26)], f"{KEY} long, slot long, n_trips long")
+    known = spark.createDataFrame([(2, 1.5, 2.0)], f"{KEY} long, mean double, std double")
+    rows = stats.lookup_stats_strict(counts, known, least_rows=26).collect()
+    assert {(row[KEY], row["mean"], row["std"]) for row in rows} == {(1, None, None), (2, 1.5, 2.0)} and len(rows) == 51
+    with pytest.raises(stats.MissingStatisticsError, match=" 2$"):
+        stats.lookup_stats_strict(counts, known.limit(0), least_rows=26)
+
+
+def test_whole_run_publishes_the_errors_of_its_forecast_table(spark, trips, tmp_path):
+    out = str(tmp_path)
+    found = {row.name: row.numberValue for row in training.end_to_end(trips, RANGE, out, TrainParams(epochs=1)).collect()}
+    table = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/forecasts").collect()
+    assert len(table) == 3 * 42
+    assert found["mse"] == pytest.approx(np.mean([(row.target - row.prediction) ** 2 for row in table]))
+    assert found["mse-norm"] == pytest.approx(np.mean([(row.target_norm - row.prediction_norm) ** 2 for row in table]))
+    assert {"metadata", "prepared", "validation", "training", "forecasts", "metrics", "series"} <= set(os.listdir(out))
+    eval_set = spark.read.parquet(f"{out}/prepared/eval")
+    (version,) = training.trained_versions(spark, f"{out}/training/model")
+    model = ForecasterModel.load(spark, version)
+    rows = windows.split_inputs(eval_set).select("features.*", "label").withColumn("split", F.lit("eval"))
+    errors = [(row.label - row.prediction_norm) ** 2 for row in model.predict_transformed(rows, ["label"]).collect()]
+    assert found["mse-norm"] == pytest.approx(np.mean(errors), rel=1e-5)
+
+
+def test_holdout_loss_is_the_mean_over_all_windows(spark, trips, model, tmp_path, monkeypatch):
+    model.scaler.transform(eval_windows(trips, RANGE)).write.parquet(f"{tmp_path}/eval")
+    monkeypatch.setattr(training, "trained", lambda *_: (model, None, None, {"eval": f"{tmp_path}/eval"}))
+    row = training.holdout_loss(spark, "").first()
+    mean = backtests.scored_errors(model, eval_windows(trips, RANGE), []).agg(F.avg(F.pow("error_norm", F.lit(2)))).first()[0]
+    assert row.n_windows == 3 * 42 and row.mse_norm == pytest.approx(mean, rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def folders(spark, trips, tmp_path_factory):
     """The trips as they are, and with 40 more in area 1 after the split."""

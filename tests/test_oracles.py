@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourcast.plans import demand, drift, forecasts, metadata, requests, scaling, windows
+from hourcast.plans import demand, drift, forecasts, metadata, requests, scaling, training, windows
 from tests.compare import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -22,7 +22,10 @@ CASES = [
     (requests, n) for n in ("conform_windows", "nan_scan", "profile_features", "feature_histograms",
                             "infer_schema", "request_batches")
 ] + [
-    (forecasts, n) for n in ("served_forecast_table", "forecast_mse", "forecast_csv_io", "forecast_vs_yardstick")
+    (forecasts, n) for n in ("served_forecast_table", "forecast_mse", "forecast_csv_io", "forecast_vs_yardstick", "evaluate_forecasts",
+                             "forecast_series")
+] + [
+    (training, "validate_dataset")
 ] + [
     (drift, n) for n in ("serving_skew", "schema_anomalies", "request_drift", "late_arrival_profile")
 ]

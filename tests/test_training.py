@@ -1,5 +1,7 @@
 """Distributed training on tiny windows: falling loss, resume from checkpoint, exact reload."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from hourcast.config import TrainParams
 from hourcast.models.forecaster import ForecasterModel, RecurrentForecaster, save_version
 from hourcast.models.transform import WindowScaler
 from hourcast.plans.windows import SEQUENCE_CHANNELS
+from hourcast.session import finished_folders
 
 
 def _windows(spark, n=600, w=6, seed=0):
@@ -41,6 +44,15 @@ def test_train_resume_and_reload(spark, scratch_dir):
     assert [r.epoch for r in got] == [1, 2, 3, 4, 5]
     assert [r.train_loss for r in got[:3]] == [r.train_loss for r in hist]
 
+    assert len(finished_folders(spark, f"{model_dir}/checkpoints", "step-", "progress")) == 1
+
+    # a limit cuts an epoch short, and a later run without it finishes that epoch
+    cut_dir = f"{scratch_dir}/cut"
+    _, cut = RecurrentForecaster(5, replace(tp, max_steps=25), n_shards=3).fit(windows, windows, scaler, cut_dir)
+    assert [(r.epoch, r.steps) for r in cut.orderBy("epoch").collect()] == [(1, 19), (2, 6)]
+    _, whole = RecurrentForecaster(5, tp, n_shards=3).fit(windows, windows, scaler, cut_dir)
+    assert [(r.epoch, r.steps) for r in whole.orderBy("epoch").collect()] == [(1, 19), (2, 19), (3, 19)]
+
     keep = ["community_area_code", "target_hour", "day"]
     before = model.predict_transformed(windows, keep).orderBy(*keep).collect()
     first = save_version(model, model_dir)
