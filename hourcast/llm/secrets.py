@@ -11,6 +11,8 @@ is judged by itself.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,27 +59,34 @@ def _spans(text: Column, pattern: str, kind: str, accept=None, group: int = 0) -
 
 
 def peak_entropy(value: Column, alphabet: str) -> Column:
-    """Highest Shannon entropy, in bits, of any ``WINDOW`` characters in a row.
+    """Highest Shannon entropy, in bits, of any ``WINDOW`` characters of the alphabet in a row; 0 for shorter strings.
 
-    The state holds the count of each character in the window and the sum of
-    count * log2(count), which changes by two terms for each step.
+    The string is cut into characters once. The state holds the window, the count of each
+    character in it, and the sum of count * log2(count), which changes by two terms for each
+    step, so the work grows with the length of the string.
     """
     def term(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
-
-    def slide(state: Column, at: Column) -> Column:
-        enters = F.instr(F.lit(alphabet), F.substring(value, at, F.lit(1)))
-        leaves = F.when(at > WINDOW, F.instr(F.lit(alphabet), F.substring(value, at - WINDOW, F.lit(1)))).otherwise(0)
-        gone = F.when(leaves > 0, F.get(state["counts"], leaves - 1)).otherwise(0)
-        there = F.get(state["counts"], enters - 1) - F.when(enters == leaves, 1).otherwise(0)
-        total = state["total"] - term(gone) + term(gone - 1) - term(there) + term(there + 1)
-        counts = F.transform(state["counts"], lambda count, place: count + F.when(place == enters - 1, 1).otherwise(0)
-                             - F.when(place == leaves - 1, 1).otherwise(0))
-        entropy = F.when(at >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["peak"], entropy).alias("peak"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda state: state["peak"])
+        return F.get(F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)]), count)
+
+    def slide(state: Column, enters: Column) -> Column:
+        full = F.size(state["window"]) == WINDOW
+        leaves = F.when(full, F.get(state["window"], F.lit(0))).otherwise(-1)
+        gone = F.when(full, F.get(state["counts"], leaves)).otherwise(0)
+        there = F.get(state["counts"], enters)
+        # Where the same character leaves and enters, nothing changes.
+        total = state["total"] + F.when(leaves == enters, 0.0).otherwise(
+            F.when(full, term(gone - 1) - term(gone)).otherwise(0.0) + term(there + 1) - term(there))
+        counts = F.when(leaves == enters, state["counts"]).otherwise(F.transform(
+            state["counts"], lambda count, place: count + (place == enters).cast("int") - (place == leaves).cast("int")))
+        window = F.concat(F.when(full, F.slice(state["window"], 2, WINDOW - 1)).otherwise(state["window"]), F.array(enters))
+        entropy = F.when(F.size(window) == WINDOW, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
+        return F.struct(window.alias("window"), counts.alias("counts"), total.alias("total"), F.greatest(state["peak"], entropy).alias("peak"))
+
+    start = F.struct(F.array().cast("array<int>").alias("window"), F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
+    characters = F.filter(F.split(value, ""), lambda character: character != "")
+    places = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1)
+    return F.aggregate(places, start, slide, lambda state: state["peak"])
 
 
 def _mixed(value: Column) -> Column:
@@ -109,7 +118,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     ``base`` holds the matches of the three patterns, ``found`` these and the strings
     of high entropy beside them, both by start and kind. ``kind`` is a place in
-    ``KINDS``. Null and empty texts have no spans.
+    ``KINDS``. Null and empty texts have no spans. Columns that are named like the
+    added ones are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(

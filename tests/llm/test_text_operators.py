@@ -235,6 +235,20 @@ def base_spans(text):
     return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
 
 
+def test_reading_stops_early_where_few_dimensions_weigh():
+    draw = np.random.default_rng(8)
+    vectors = draw.integers(-3, 4, (2000, 8))
+    vectors[:, 0] = np.sort(draw.exponential(400, 2000)).astype(int)
+    queries, ids, depths = vectors[::40], np.arange(2000), {}
+    found = collections.defaultdict(list)
+    for query, vector, score in top_k._block_best(queries, ids[::40], vectors, ids, 5, depths):
+        found[query].append((-score, vector))
+    for at, query in enumerate(queries):
+        scores = vectors @ query
+        assert sorted(found[40 * at]) == sorted((-int(score), key) for key, score in enumerate(scores) if key != 40 * at)[:5]
+    assert sum(depth < 1 for depth in depths.values()) > 0.9 * len(queries)
+
+
 def test_secret_spans_and_masks(spark):
     # All credentials here are made up for the test.
     texts = [None, "", "é password = 'hunter22' and token:abc", "secret=token:abcdef12 API_KEY: zzzzzz", "AKIA" + "Q7" * 9 + " AKIAQQ",
