@@ -10,7 +10,7 @@ by their exact edit distance.
 
 Only windows that can match are embedded. An edit destroys at most three of an item's
 word trigrams, so a window must hold a known number of benchmark trigrams; this drops
-no match.
+no match. Items too short for that are found by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -47,6 +47,14 @@ def _trigrams(words: np.ndarray) -> np.ndarray:
     return textarrays.mix(words[:-2] + words[1:-1] * np.uint64(3) + words[2:] * np.uint64(0x9E3779B97F4A7C15))
 
 
+def _sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on."""
+    code = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for step in range(size):
+        code = textarrays.mix(code * np.uint64(0xD6E8FEB86659FD93) + words[step:len(code) + step])
+    return code
+
+
 def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
@@ -73,8 +81,11 @@ class PassageIndex:
         self.walks = math.ceil(math.log(1 - recall) / math.log(1 - _SAME_STEP**_SAMPLED))
         self.known = np.zeros(1 << _SLOT_BITS, bool)
         self.classes: dict[int, SizeClass] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}  # items by their number of words and hash
         for at, words in enumerate(self.words):
-            if len(words) >= MIN_WORDS:
+            if 0 < len(words) < MIN_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(int(_sequences(words, len(words))[0]), []).append(at)
+            elif len(words):
                 self.known[_slot(_trigrams(words))] = True
                 self.classes.setdefault(len(words).bit_length(), SizeClass([])).items.append(at)
         draw = np.random.default_rng(seed)
@@ -110,6 +121,12 @@ class PassageIndex:
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Yield (document, item, first word, end word, edits) for every passage found."""
+        for size, items in self.short.items():
+            codes = _sequences(words, size)
+            for at in np.flatnonzero(np.isin(codes, np.array(list(items), np.uint64))):
+                document = int(np.searchsorted(bounds, at, side="right")) - 1
+                if at + size <= bounds[document + 1]:
+                    yield from ((document, item, int(at), int(at) + size, 0) for item in items[int(codes[at])])
         if len(words) < 3 or not self.classes:
             return
         hit = np.zeros(len(words) + 1, np.int64)
@@ -148,11 +165,23 @@ class PassageIndex:
             slack = int(self.edits * len(self.words[item]))
             begin = max(bounds[document], pairs[first, 1] - slack)
             end = min(bounds[document + 1], pairs[last, 1] + len(self.words[item]) + slack)
-            edits, left, right = closest_stretch(self.words[item], words[begin:end])
-            if edits <= slack:
+            for edits, left, right in stretches(self.words[item], words[begin:end], slack):
                 yield document, item, int(begin + left), int(begin + right), edits
 
 
+def stretches(item: np.ndarray, words: np.ndarray, slack: int) -> Iterator[tuple[int, int, int]]:
+    """Edits, start and end of stretches of ``words`` within ``slack`` edits of ``item`` that don't overlap, the closest first."""
+    left = [(0, len(words))]
+    while left:
+        begin, end = left.pop()
+        if end - begin < len(item) - slack:
+            continue
+        edits, start, stop = closest_stretch(item, words[begin:end])
+        if edits <= slack:
+            yield edits, begin + start, begin + stop
+            left += [(begin, begin + start), (begin + stop, end)]
+
+
 def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits that turn a stretch of ``words`` into ``item``, and that stretch."""
     place = np.arange(len(words) + 1)
@@ -181,7 +210,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, edits: float = 0.2
 
     ``edits`` is the share of an item's words that may be inserted, dropped or changed.
     Letter case and punctuation don't count. Items with fewer than ``MIN_WORDS`` words
-    are left out, as they occur by chance; null and empty texts hold nothing. An item
+    have to occur unedited. An item that comes several times in a document is reported
+    each time. Items without words, and null and empty texts, match nothing. An item
     listed twice with the same text counts once; repeated documents are each reported.
     """
     kinds = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType
