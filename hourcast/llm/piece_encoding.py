@@ -99,8 +99,10 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """All columns of ``documents`` with ``pieces``, the ids of the whole text, in place of ``text``.
 
     Null and empty texts have no pieces. A character that no piece covers becomes its
-    bytes, or the unknown piece where the model has none for bytes.
+    bytes, or the unknown piece where the model has none for bytes. A column that is
+    already named ``pieces`` is replaced.
     """
+    documents = documents.drop("pieces")
     shared = documents.sparkSession.sparkContext.broadcast(Encoder(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +120,12 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``decoded``, the text that ``pieces`` stand for; bytes that form no character become U+FFFD."""
+    """Add ``decoded``, the text that ``pieces`` stand for, in place of any column of that name.
+
+    Bytes that form no character become U+FFFD.
+    """
+    encoded = encoded.drop("decoded")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
