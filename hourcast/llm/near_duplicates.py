@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import textarrays
@@ -94,8 +94,13 @@ def shingle_sketch(documents: DataFrame, size: int) -> np.ndarray:
     return sketch.ravel()
 
 
+def _text_key() -> Column:
+    """Tells apart the texts of a doc_id that has several, and those of rows without one."""
+    return F.xxhash64("text").alias("text_key")
+
+
 def represent(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, set size, set id, and its rarest shingles.
+    """Per document: doc_id, a hash of its text, set size, set id, and its rarest shingles.
 
     A set of n shingles has n - ceil(percent * n / 100) + OVERLAP representatives
     (n at most), so that two similar sets share OVERLAP of them.
@@ -111,7 +116,7 @@ def represent(documents: DataFrame, size: int, percent: int) -> DataFrame:
             order = np.lexsort((codes, sketch.value[_slot(codes)], rows))
             rare = order[np.arange(len(codes)) - np.repeat(bounds[:-1], counts) < np.repeat(keep, counts)]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
+                "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "n_shingles": pa.array(counts.astype(np.int64)),
                 "set_id": pa.array(set_ids(codes, bounds), mask=counts == 0),
                 "rare": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(keep)]).astype(np.int32),
@@ -119,8 +124,8 @@ def represent(documents: DataFrame, size: int, percent: int) -> DataFrame:
             })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, set_id long, rare array<long>")
+    return documents.select("doc_id", _text_key(), "text").mapInArrow(
+        run, f"doc_id {kind}, text_key long, n_shingles long, set_id long, rare array<long>")
 
 
 def _chosen_sets(documents: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
@@ -136,7 +141,11 @@ def _chosen_sets(documents: DataFrame, chosen: DataFrame, size: int) -> DataFram
             batch = batch.set_column(0, "shingles", pa.array(sets, pa.binary()))
             yield batch.filter(pa.array(same))
 
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "group", "set_id", "inner", "outer")
+    nameless = documents.where("doc_id is null").select("text").distinct()
+    texts = documents.where("doc_id is not null").select("text", "doc_id", _text_key()).join(
+        chosen.where("doc_id is not null"), ["doc_id", "text_key"]).unionByName(
+            nameless.select("text", F.lit(None).alias("doc_id"), _text_key()).join(chosen.where("doc_id is null").drop("doc_id"), "text_key"))
+    texts = texts.select("text", "group", "set_id", "inner", "outer")
     sets = texts.mapInArrow(run, "shingles binary, group long, set_id long, inner boolean, outer boolean")
     return sets.groupBy("group", "inner", "outer").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
 
@@ -181,8 +190,8 @@ def _forest(left: list, right: list | None, percent: int) -> list[tuple[int, int
 def similar_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all similar sets.
 
-    ``classes`` has one row per distinct set: set_id, doc_id of one document that
-    has it, n_shingles and its rarest shingles.
+    ``classes`` has one row per distinct set: set_id, doc_id and text_key of one
+    document that has it, n_shingles and its rarest shingles.
     """
     def store(rows: DataFrame, name: str) -> DataFrame:
         path = scratch_path(spark, name)
@@ -219,7 +228,7 @@ def similar_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame,
     inner = F.col("a") == F.col("b")
     needed = opened.select(F.explode(F.array("a", "b")).alias("group"), inner.alias("inner"), (~inner).alias("outer"))
     needed = needed.groupBy("group").agg(F.max("inner").alias("inner"), F.max("outer").alias("outer"))
-    chosen = classes.select("set_id", "doc_id").join(members.drop("n_shingles").join(needed, "group"), "set_id")
+    chosen = classes.select("set_id", "doc_id", "text_key").join(members.drop("n_shingles").join(needed, "group"), "set_id")
     packed = store(_chosen_sets(documents, chosen, size), "shingle-sets")
     within = packed.where("inner").select(F.col("members").alias("left"), F.lit(None).cast(packed.schema["members"].dataType).alias("right"))
     others = packed.where("outer")
@@ -237,42 +246,52 @@ def similar_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame,
     return within.unionByName(between).mapInArrow(compare, "a long, b long")
 
 
-def near_duplicate_components(spark: SparkSession, documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id.
-
-    Words are split at ASCII white space after lower-casing A to Z. A document with
-    fewer than ``size`` words has them all as its one shingle; without words, or with
-    a null text, it has none and links with nothing. ``component_id`` is the smallest
-    doc_id that links lead to, the document's own included. Repeated rows are each
-    returned; a row with a null doc_id takes part, and names no component.
-    """
+def _components(spark: SparkSession, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per document: doc_id, text_key, n_shingles and component_id."""
     path = scratch_path(spark, "shingle-profile")
     represent(documents, size, percent).write.parquet(path)
     profile = spark.read.parquet(path)
+    # Rows without a doc_id stand for a set only where no other row has it.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
     classes = profile.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare"))
+        first, F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare"))
+    classes = classes.select("set_id", "first.doc_id", "first.text_key", "n_shingles", "rare")
     roots = connected_components(spark, similar_sets(spark, documents, classes, size, percent))
     named = profile.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     rooted = named.join(roots, named["set_id"] == roots["node"], "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
     component = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     lookup = rooted.join(component, "root").select("set_id", "component_id")
-    rows = profile.select("doc_id", "n_shingles", "set_id")
-    return rows.where("set_id is not null").join(lookup, "set_id").select("doc_id", "n_shingles", "component_id").unionByName(
-        rows.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    rows = profile.select("doc_id", "text_key", "n_shingles", "set_id")
+    return rows.where("set_id is not null").join(lookup, "set_id").drop("set_id").unionByName(
+        rows.where("set_id is null").drop("set_id").withColumn("component_id", F.col("doc_id")))
+
+
+def near_duplicate_components(spark: SparkSession, documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id.
+
+    Words are split at ASCII white space after lower-casing A to Z. A document with
+    fewer than ``size`` words has them all as its one shingle; without words, or with
+    a null text, it has none and links with nothing. ``component_id`` is the smallest
+    doc_id that links lead to, the document's own included. Repeated rows are each
+    returned. A row with a null doc_id can link others, and names no component.
+    """
+    return _components(spark, documents, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, that with the smallest doc_id, with all its columns.
 
-    Rows that repeat a doc_id and its text count once. Documents without words, or
-    without a doc_id, stay.
+    Rows that repeat a doc_id and its text count once, and each text of a doc_id that has
+    several is judged by itself. Documents without words, or without a doc_id, stay.
     """
     path = scratch_path(spark, "duplicate-components")
-    near_duplicate_components(spark, documents, size, percent).write.parquet(path)
+    _components(spark, documents, size, percent).write.parquet(path)
     found = spark.read.parquet(path)
-    copies = found.where("component_id != doc_id").select("doc_id").distinct()
-    kept = documents.join(F.broadcast(copies) if copies.count() <= BROADCAST_KEYS else copies, "doc_id", "left_anti")
+    copies = found.where("component_id != doc_id").select(F.struct("doc_id", "text_key").alias("copy")).distinct()
+    here = F.struct("doc_id", _text_key())
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_KEYS else copies
+    kept = documents.join(copies, here == F.col("copy"), "left_anti")
     repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     if repeated.isEmpty():
         return kept.select(documents.columns)
