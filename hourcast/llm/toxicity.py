@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on ordinary text. Another is trained on the words
 that tell toxic documents from ordinary ones, and put in front of the first, so both know
-ordinary text equally well. A text is cut into windows of whole words, and each window is
+ordinary text equally well. Where most toxic documents hold none of these words, as insults
+are many and rare, the dictionary is trained on the whole toxic texts instead. A text is cut into windows of whole words, and each window is
 compressed with both. Only toxic wording makes the two lengths differ. The document's
 score follows from its most toxic windows, with weights calibrated on labelled documents.
 """
@@ -26,6 +27,7 @@ from hourcast.sources.tables import table_path
 WINDOW_BYTES = 80
 ORDINARY_BYTES = 16_384
 TOXIC_BYTES = 2_048
+ORDINARY_SAMPLES = 20_000  # pieces of labelled text that the ordinary dictionary is trained on, about
 LEVEL = 12
 _PEAKS = 3
 
@@ -106,6 +108,10 @@ def _train(size: int, samples: list[bytes]) -> bytes:
         return b" ".join(samples)[-size:]
 
 
+def _cut(texts: list[list[bytes]]) -> list[bytes]:
+    return [line[at:at + 400] for line in map(b" ".join, texts) for at in range(0, len(line), 400)]
+
+
 def fit_texts(texts: list[str], target: np.ndarray, prior: float) -> ToxicityModel:
     """Train both dictionaries and calibrate the score; ``prior`` is the share of toxic documents to assume."""
     words = [text.lower().encode().split() for text in texts]
@@ -113,8 +119,10 @@ def fit_texts(texts: list[str], target: np.ndarray, prior: float) -> ToxicityMod
     ordinary = [w for w, label in zip(words, target) if not label]
     telling = telling_words(toxic, ordinary)
     chosen = [b" ".join(word for word in text if word in telling) for text in toxic]
-    plain = [line[at:at + 400] for line in map(b" ".join, ordinary) for at in range(0, len(line), 400)]
-    common = _train(ORDINARY_BYTES, plain[::max(1, len(plain) // 20_000)]) or b" "
+    if 2 * sum(len(line) >= 8 for line in chosen) < len(toxic):  # too many different words for any to tell
+        chosen = _cut(toxic)
+    plain = _cut(ordinary)
+    common = _train(ORDINARY_BYTES, plain[::max(1, len(plain) // ORDINARY_SAMPLES)]) or b" "
     model = ToxicityModel(_train(TOXIC_BYTES, [line for line in chosen if len(line) >= 8]) + common, common, np.zeros(_PEAKS + 2))
     if len(target):
         model.weights = fit_logistic(peaks(pa.array(texts, pa.string()), _compressor(model.toxic), _compressor(common)), target)
