@@ -6,6 +6,9 @@ vector, with the worst and the best values that the rest of its lists can still
 bounds its score from below and above. Reading stops when no vector outside the current
 best can reach them; then the remaining candidates' scores are resolved. A group of
 queries reads together, so each step is a few matrix products.
+
+How soon reading stops depends on the vectors: early where a few dimensions carry most of a
+score, and only near the end of the lists where all dimensions weigh alike.
 """
 
 from __future__ import annotations
@@ -21,12 +24,16 @@ from pyspark.sql import functions as F
 from hourcast.sources.tables import table_path
 
 BLOCK = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 16_384  # queries that meet a block of vectors in one task; vectors are copied for each such group
+READ_TOGETHER = 1024
 
 
 def _block_best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                k: int) -> Iterator[tuple[int, int, int]]:
-    """Yield (query id, vector id, score) of each query's best k vectors of one block, itself left out."""
+                k: int, depths: dict[int, float] | None = None) -> Iterator[tuple[int, int, int]]:
+    """Yield (query id, vector id, score) of each query's best k vectors of one block, itself left out.
+
+    ``depths`` takes the share of the lists that each query has read.
+    """
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order].astype(float), ids[order]
     count, size = vectors.shape
@@ -34,31 +41,34 @@ def _block_best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     place = np.empty((count, size), np.int64)
     np.put_along_axis(place, np.argsort(vectors, axis=0, kind="stable"), np.arange(count)[:, None], axis=0)
     up, down = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    waiting = np.arange(len(queries))
-    depth = max(k + 1, count // 4)
-    while len(waiting):
-        depth = min(depth, count)
-        high, low = place >= count - depth, place < depth
-        a, b = up[waiting].T, down[waiting].T
-        read = (vectors * high) @ a + (vectors * low) @ b
-        if depth == count:
-            least = most = read
-        else:
-            least = read + ~high @ (lists[0][:, None] * a) + ~low @ (lists[-1][:, None] * b)
-            most = read + ~high @ (lists[count - depth][:, None] * a) + ~low @ (lists[depth - 1][:, None] * b)
-        still = []
-        for column, query in enumerate(waiting):
-            others = ids != query_ids[query]
-            floor = np.sort(least[others, column])[-k:]
-            rivals = np.flatnonzero(others & (most[:, column] >= (floor[0] if len(floor) == k else -np.inf)))
-            if len(rivals) > 8 * k and depth < count:
-                still.append(query)
-                continue
-            scores = (vectors[rivals] @ queries[query]).astype(np.int64)
-            for best in np.lexsort((ids[rivals], -scores))[:k]:
-                yield int(query_ids[query]), int(ids[rivals[best]]), int(scores[best])
-        waiting = np.array(still, int)
-        depth *= 2
+    for begin in range(0, len(queries), READ_TOGETHER):
+        waiting = np.arange(begin, min(begin + READ_TOGETHER, len(queries)))
+        depth = max(k + 1, count // 4)
+        while len(waiting):
+            depth = min(depth, count)
+            high, low = place >= count - depth, place < depth
+            a, b = up[waiting].T, down[waiting].T
+            read = (vectors * high) @ a + (vectors * low) @ b
+            if depth == count:
+                least = most = read
+            else:
+                least = read + ~high @ (lists[0][:, None] * a) + ~low @ (lists[-1][:, None] * b)
+                most = read + ~high @ (lists[count - depth][:, None] * a) + ~low @ (lists[depth - 1][:, None] * b)
+            still = []
+            for column, query in enumerate(waiting):
+                others = ids != query_ids[query]
+                floor = np.sort(least[others, column])[-k:]
+                rivals = np.flatnonzero(others & (most[:, column] >= (floor[0] if len(floor) == k else -np.inf)))
+                if len(rivals) > 8 * k and depth < count:
+                    still.append(query)
+                    continue
+                if depths is not None:
+                    depths[int(query_ids[query])] = depth / count
+                scores = (vectors[rivals] @ queries[query]).astype(np.int64)
+                for best in np.lexsort((ids[rivals], -scores))[:k]:
+                    yield int(query_ids[query]), int(ids[rivals[best]]), int(scores[best])
+            waiting = np.array(still, int)
+            depth *= 2
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
