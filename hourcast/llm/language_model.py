@@ -11,14 +11,14 @@ symbol is scored by the longest kept context before it. There are two trees:
 With an end token after every text, the score is a proper probability of its tokens.
 
 Both are learnt from all training texts, and no bound on a context depends on how many
-there are. The tree over words is a written table, joined by the hashes of runs of words.
+there are. The tree over words is a written table, dealt into buckets by the hashes of runs
+of words. Each batch of texts asks every bucket once for the distinct runs that it holds.
 Broadcast are the tree of spellings, the counts of the most frequent words, and a table of
-bits of fixed size that spares the join most runs that the tree doesn't hold.
+bits of fixed size that spares asking for most runs that the tree doesn't hold.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -29,9 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import textarrays
+from hourcast.llm import packets, textarrays
 from hourcast.llm.labelled import in_fold
-from hourcast.session import scratch_path
+from hourcast.session import remove_scratch, scratch_path, shuffles_removed
 from hourcast.sources.tables import table_path
 
 DEPTH = 5
@@ -40,7 +40,7 @@ LEAST_DIVERGENCE = 10.0
 SMOOTHING = 4.0
 WORD_DEPTH = 3
 FREQUENT_SHARE = 2.5e-7  # of all words; the counts of those above are broadcast, those of others joined
-MARK_BITS = 27
+BUCKET_TOKENS = 2_000_000  # training tokens for each bucket of runs
 _BLANK = 32
 _LEVEL = 56
 
@@ -105,22 +105,15 @@ class SuffixTree:
         left = np.arange(len(codes))
         for depth in range(DEPTH, -1, -1):
             gram = codes[left] & ((1 << 8 * (depth + 1)) - 1)
-            at, found = _look_up(self.symbols, gram | depth << _LEVEL)
+            at, found = packets.look_up(self.symbols, gram | depth << _LEVEL)
             total[left[found]] += self.chance[at[found]]
             left, gram = left[~found], gram[~found]
-            at, found = _look_up(self.contexts, gram >> 8 | depth << _LEVEL)
+            at, found = packets.look_up(self.contexts, gram >> 8 | depth << _LEVEL)
             total[left[found]] += self.escape[at[found]]
         total[left] -= np.log10(256)
         return np.add.reduceat(total, np.cumsum(sizes + 1) - sizes - 1)
 
 
-def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
 def grow_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
     """Build the tree from the counts of (context, symbol) at every depth, the shortest contexts first."""
     symbols, chances, contexts, escapes = [], [], [], []
@@ -131,7 +124,7 @@ def grow_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
         if not len(grams):
             break
         if depth:
-            prior = expected[_look_up(below, grams & ((1 << 8 * depth) - 1))[0]]
+            prior = expected[packets.look_up(below, grams & ((1 << 8 * depth) - 1))[0]]
         else:
             prior = np.full(len(grams), 1 / 256)
         context, owner = np.unique(grams >> 8, return_inverse=True)
@@ -190,60 +183,56 @@ def _join(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return textarrays.mix(context * np.uint64(0xD6E8FEB86659FD93) + suffix)
 
 
-def mark_codes(table: DataFrame) -> np.ndarray:
-    """A bit for each value of the upper ``MARK_BITS`` bits of the codes; its size is fixed, and no code of the table is missed."""
-    slot = F.shiftrightunsigned("code", 64 - MARK_BITS)
-    found = table.groupBy(F.shiftright(slot, 6).alias("place")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - MARK_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    marks[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return marks
-
-
-def _marked(marks: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    slot = codes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
-    return marks.view(np.uint64)[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
-
-
-def count_runs(documents: DataFrame, size: int, shorter: DataFrame) -> DataFrame:
+def count_runs(documents: DataFrame, size: int, shorter: DataFrame, buckets: int) -> DataFrame:
     """Runs of ``size`` words that occur more than once: code, context, suffix and n; ``shorter`` has the codes of such runs of one word less."""
-    shared = documents.sparkSession.sparkContext.broadcast(mark_codes(shorter))
+    shared = documents.sparkSession.sparkContext.broadcast(packets.mark_codes(shorter))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textarrays.pieces(batches, "text", 8_000_000):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in textarrays.pieces(batches, "text", 12_000_000):
             *_, hashes, bounds = _words(batch)
-            *_, (_, codes, context, suffix) = _grams_of_words(hashes, bounds, size)
-            wanted = np.flatnonzero(_marked(shared.value, context) & _marked(shared.value, suffix))
-            _, first, counts = np.unique(codes[wanted], return_index=True, return_counts=True)
+            for _, codes, context, suffix in _grams_of_words(hashes, bounds, size):
+                pass
+            codes, context, suffix = (part.view(np.uint64) for part in (codes, context, suffix))
+            wanted = np.flatnonzero(packets.marked(shared.value, context) & packets.marked(shared.value, suffix))
+            codes, first, counts = np.unique(codes[wanted], return_index=True, return_counts=True)
             first = wanted[first]
-            yield pa.record_batch({"context": pa.array(context[first]), "suffix": pa.array(suffix[first]), "n": pa.array(counts)})
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, suffix = (batch.column(part).to_numpy().view(np.uint64) for part in ("context", "suffix"))
-            yield batch.append_column("code", pa.array(_join(context, suffix).view(np.int64)))
-
-    counted = documents.select("text").mapInArrow(run, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return counted.where("n > 1").mapInArrow(name, "context long, suffix long, n long, code long")
-
-
-def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame) -> DataFrame:
-    """The tree over words as a written table: code, n, gain and leave.
+            sent = {}
+            for bucket, where in packets.by_bucket(codes, buckets):
+                order = where.start + np.argsort(suffix[first[where]])
+                sent[bucket] = packets.pack(packets.steps(suffix[first[order]]), context[first[order]], counts[order])
+            yield pa.record_batch([pa.array(list(sent), pa.int64()), pa.array(list(sent.values()), pa.binary())], ["bucket", "data"])
+
+    def merge(found: pa.Table) -> pa.Table:
+        parts = [packets.unpack(data.as_py(), np.uint64, np.uint64, np.int64) for data in found["data"]]
+        suffix = np.concatenate([np.cumsum(part[0]) for part in parts])
+        context, counts = (np.concatenate([part[at] for part in parts]) for at in (1, 2))
+        codes = _join(context, suffix)
+        order = np.argsort(codes)
+        first = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
+        counts = np.add.reduceat(counts[order], first) if len(first) else counts
+        first, counts = order[first[counts > 1]], counts[counts > 1]
+        return pa.table({name: part[first].view(np.int64) for name, part in (("code", codes), ("context", context), ("suffix", suffix))} | {"n": counts})
+
+    return documents.select("text").mapInArrow(deal, "bucket long, data binary").groupBy("bucket").applyInArrow(
+        merge, "code long, context long, suffix long, n long")
+
+
+def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The tree over words as written tables: runs (code, gain) and kept contexts (code, leave).
 
     ``words`` has the code, n and chance of every word. ``leave`` is the log10 share that a
     kept context leaves to shorter ones, and ``gain`` the log10 factor by which a run's last
     word is likelier than that. A word's chance after the longest kept context is its own
     times the factors of all runs that end in it and of all contexts before it. A run that
-    occurs once gains nothing, as its whole count is taken off. ``n`` is null for runs.
+    occurs once gains nothing, as its whole count is taken off.
     """
-    parts = [words.select("code", "n", F.lit(0.0).alias("gain"), F.lit(0.0).alias("leave"))]
-    lower = words.select("code", "n", "chance")
-    none = F.lit(None).cast("long").alias("n")
+    gains, leaves = [], []
+    lower = words
     for size in range(2, WORD_DEPTH + 2):
         path = scratch_path(spark, f"runs-of-{size}")
-        count_runs(documents, size, lower.where("n > 1")).write.parquet(f"{path}/counts")
-        runs = spark.read.parquet(f"{path}/counts").join(
-            lower.select(F.col("code").alias("suffix"), F.col("chance").alias("prior")), "suffix")
+        count_runs(documents, size, lower.where("n > 1"), buckets).join(
+            lower.select(F.col("code").alias("suffix"), F.col("chance").alias("prior")), "suffix").drop("suffix").write.parquet(f"{path}/counts")
+        runs = spark.read.parquet(f"{path}/counts")
         held = runs.groupBy("context").agg(
             F.sum("n").alias("held"), F.count("*").alias("kinds"), F.sum("prior").alias("expected"),
             F.sum(F.col("n") * F.log(F.col("n") / F.col("prior"))).alias("gained"))
@@ -257,13 +246,11 @@ def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame) -
         chance = shorter + F.coalesce((F.col("n") - 1) / seen, F.lit(0.0))
         runs.join(kept, "context", "left").select("code", "n", chance.alias("chance"), F.log10(chance / shorter).alias("gain")).write.parquet(
             f"{path}/chances")
+        remove_scratch(spark, f"{path}/counts")
         lower = spark.read.parquet(f"{path}/chances")
-        parts += [lower.where("gain > 0").select("code", none, "gain", F.lit(0.0).alias("leave")),
-                  kept.select(F.col("context").alias("code"), none, F.lit(0.0).alias("gain"), F.log10("escape").alias("leave"))]
-    path = scratch_path(spark, "word-contexts")
-    reduce(DataFrame.unionByName, parts).groupBy("code").agg(
-        F.max("n").alias("n"), F.sum("gain").alias("gain"), F.sum("leave").alias("leave")).write.parquet(path)
-    return spark.read.parquet(path)
+        gains.append(lower.where("gain > 0").select("code", "gain"))
+        leaves.append(kept.select(F.col("context").alias("code"), F.log10("escape").alias("leave")))
+    return reduce(DataFrame.unionByName, gains), reduce(DataFrame.unionByName, leaves)
 
 
 def word_chances(words: DataFrame, tree: SuffixTree, spelt: float, all_counts: float) -> DataFrame:
@@ -288,83 +275,155 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
     frequencies) and score (log10 probability under the trees). A null text counts as
     empty, which is its end token alone. Repeated rows are each scored.
     """
+    with shuffles_removed(spark):
+        return _score_texts(spark, documents, documents.where(known))
+
+
+def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame) -> DataFrame:
     path = scratch_path(spark, "word-counts")
-    training = documents.where(known)
     count_words(training).write.parquet(path)
     words = spark.read.parquet(path)
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = words.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total, distinct, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == "", F.col("n"))), F.lit(0))).first()
     least = max(2, FREQUENT_SHARE * total)
+    buckets = 1 + total // BUCKET_TOKENS
     # A word's own chance: its count, and as many further counts as there are distinct words, dealt by spelling.
     spelt = float(max(distinct, 1))
     all_counts = total - ends + spelt
     ending, going = np.log10((ends + 0.5) / (total + 1)), np.log10((total - ends + 0.5) / (total + 1))
     tree = fit_tree(spark, words)
-    path = scratch_path(spark, "word-chances")
-    word_chances(words, tree, spelt, all_counts).write.parquet(path)
-    contexts = grow_contexts(spark, training, spark.read.parquet(path))
-    frequent = contexts.where(F.col("n") >= least).select("code", "n", "leave").toArrow().sort_by("code")
-    runs = mark_codes(contexts.where("n is null"))
-    shared = spark.sparkContext.broadcast((tree, runs, *(frequent[part].to_numpy() for part in ("code", "n", "leave"))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, runs, codes, counts, leaves = shared.value
-        place = TaskContext.get().partitionId() << 33
-        for batch in textarrays.pieces(batches, "text"):
+    chances_path = scratch_path(spark, "word-chances")
+    word_chances(words, tree, spelt, all_counts).write.parquet(chances_path)
+    remove_scratch(spark, path)
+    words = spark.read.parquet(chances_path)
+    gains, leaves = grow_contexts(spark, training, words, buckets)
+    frequent = words.where(F.col("n") >= least).select("code", "n").join(leaves, "code", "left").select(
+        "code", "n", F.coalesce("leave", F.lit(0.0)).alias("leave")).toArrow()
+    order = np.argsort(frequent["code"].to_numpy())
+    marks = packets.mark_codes(gains.select("code").union(leaves.select("code")))
+    shared = spark.sparkContext.broadcast((tree, marks, *(frequent[part].to_numpy()[order] for part in ("code", "n", "leave"))))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, marks, codes, counts, leaves = shared.value
+        key = TaskContext.get().partitionId() << 33
+        for batch in textarrays.pieces(batches, "text", 8_000_000):
             data, starts, stops, hashes, bounds = _words(batch)
             distinct_words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-            at, common = _look_up(codes, distinct_words)
+            at, common = packets.look_up(codes, distinct_words)
             seen = np.where(common, counts[at], 0) if len(counts) else np.zeros(len(at), np.int64)
             spelled = tree.score(data, starts[first], (stops - starts)[first])
             alone = np.where(common, np.log10((seen + spelt * 10.0 ** spelled) / all_counts), 0.0)
             leave = np.where(common, leaves[at], 0.0) if len(leaves) else np.zeros(len(at))
-            before = np.ones(len(word), bool)  # words with another one after them
-            before[bounds[1:][np.diff(bounds) > 0] - 1] = False
-            chance = alone[word] + leave[word] * before
+            last = np.zeros(len(word), bool)  # words with no other one after them
+            last[bounds[1:][np.diff(bounds) > 0] - 1] = True
             rows = batch.num_rows
-            row = np.repeat(np.arange(rows), np.diff(bounds))
-            keys = place + np.arange(rows)
-            place += rows
-            yield pa.record_batch({
-                "key": pa.array(keys), "code": pa.array(textarrays.mix(keys.astype(np.uint64)).view(np.int64)),
-                "times": pa.array(np.zeros(rows, np.int64)), "before": pa.array(np.zeros(rows, np.int64)), "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array(np.diff(bounds) + 1),
-                "n_known": pa.array(np.bincount(row, common[word], rows).astype(np.int64) + int(ends > 0)),
-                "base": pa.array(np.bincount(row, np.log10(seen + 1.0)[word], rows) + np.log10(ends + 1.0)),
-                "score": pa.array(np.bincount(row, chance + going, rows) + ending),
-                "spelled": pa.nulls(rows, pa.float64()),
-            })
+            row = np.repeat(np.arange(rows, dtype=np.uint32), np.diff(bounds))
+            sent = [(key % buckets, packets.pack(
+                np.arange(rows, dtype=np.uint32), np.diff(bounds) + 1,
+                np.bincount(row, common[word], rows).astype(np.int64) + int(ends > 0),
+                np.bincount(row, np.log10(seen + 1.0)[word], rows) + np.log10(ends + 1.0),
+                np.bincount(row, alone[word] + leave[word] * ~last + going, rows) + ending))]
             rare = np.flatnonzero(~common[word])
-            asked = [(rare, hashes[rare], spelled[word[rare]])]
-            for last, run_codes, _, _ in _grams_of_words(hashes, bounds, WORD_DEPTH + 1):
-                there = _marked(runs, run_codes)
-                asked.append((last[there], run_codes[there], None))
-            for places, asked_codes, spellings in asked:
-                size = len(places)
-                yield pa.record_batch({
-                    "key": pa.array(keys[row[places]]), "code": pa.array(asked_codes), "times": pa.array(np.ones(size, np.int64)),
-                    "before": pa.array(before[places].astype(np.int64)),
-                    "doc_id": pa.nulls(size, batch.column("doc_id").type), "n_tokens": pa.nulls(size, pa.int64()),
-                    "n_known": pa.nulls(size, pa.int64()), "base": pa.nulls(size, pa.float64()), "score": pa.nulls(size, pa.float64()),
-                    "spelled": pa.nulls(size, pa.float64()) if spellings is None else pa.array(spellings)})
+            places, asked = [rare], [hashes[rare]]
+            for place, run_codes, _, _ in _grams_of_words(hashes, bounds, WORD_DEPTH + 1):
+                there = packets.marked(marks, run_codes)
+                places.append(place[there])
+                asked.append(run_codes[there])
+            spellings = np.full(sum(map(len, asked)), np.nan)
+            spellings[:len(rare)] = spelled[word[rare]]
+            sent += _requests(np.concatenate(asked).view(np.uint64), np.concatenate(places), row, last, spellings, buckets)
+            yield pa.record_batch({
+                "bucket": pa.array([bucket for bucket, _ in sent]), "batch": pa.array(np.full(len(sent), key)),
+                # The ids of the texts go with the first row alone.
+                "doc_ids": pa.ListArray.from_arrays(pa.array([0, *[rows] * len(sent)], pa.int32()), batch.column("doc_id")),
+                "data": pa.array([data for _, data in sent], pa.binary())})
+            key += 1
+
+    def deal_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in packets.gather(batches):
+            codes = found["code"].to_numpy().view(np.uint64)
+            order = np.argsort(codes)
+            codes = codes[order]
+            values = [found[part].to_numpy()[order] for part in ("n", "gain", "leave")]
+            sent = {bucket: packets.pack(packets.steps(codes[where]), *(part[where] for part in values))
+                    for bucket, where in packets.by_bucket(codes, buckets)}
+            yield pa.record_batch([pa.array(list(sent), pa.int64()), pa.array(list(sent.values()), pa.binary())], ["bucket", "data"])
+
+    def answer(requests: pa.Table, model: pa.Table) -> pa.Table:
+        codes, counts, gains, leaves = _merge_model(model)
+        answers = []
+        for doc_ids, data in zip(requests["doc_ids"], requests["data"]):  # a batch's own sums pass through
+            if len(doc_ids):
+                answers.append(data.as_py())
+                continue
+            asked, many, row, times, lasts, spelled = packets.unpack(data.as_py(), np.uint64, np.uint32, np.uint32, np.uint32, np.uint32, float)
+            at, found = packets.look_up(codes, np.cumsum(asked))
+            n, gain, leave = (np.where(found, part[at], 0) if len(part) else np.zeros(len(at)) for part in (counts, gains, leaves))
+            # The chance of a rare word without context; in logarithms where only its spelling counts, as that can be tiny.
+            alone = np.where(n > 0, np.log10(np.maximum(n, 1) + spelt * 10.0 ** spelled), spelled + np.log10(spelt)) - np.log10(all_counts)
+            gain = gain + np.where(np.isnan(spelled), 0.0, alone)
+            n, gain, leave = (np.repeat(part, many) for part in (n, gain, leave))
+            there = np.flatnonzero(np.bincount(row))
+            sums = [np.bincount(row, part)[there] for part in (
+                times * (n > 0), times * np.log10(n + 1.0), times * gain + (times - lasts) * leave)]
+            answers.append(packets.pack(there.astype(np.uint32), np.zeros(len(there), np.int64), sums[0].astype(np.int64), *sums[1:]))
+        return requests.select(["batch", "doc_ids"]).append_column("data", pa.array(answers, pa.binary()))
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        doc_ids = answers["doc_ids"].combine_chunks().flatten()
+        sums = [np.zeros(len(doc_ids), kind) for kind in (np.int64, np.int64, float, float)]
+        for data in answers["data"]:
+            row, *parts = packets.unpack(data.as_py(), np.uint32, np.int64, np.int64, float, float)
+            for whole, part in zip(sums, parts):
+                whole[row] += part
+        return pa.table([doc_ids, *sums], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    parts = documents.select("doc_id", "text").mapInArrow(
-        run, f"key long, code long, times long, before long, doc_id {kind}, n_tokens long, n_known long, base double, score double, spelled double")
-    joined_codes = contexts.where(F.col("n").isNull() | (F.col("n") < least))
-    # The chance of a rare word without context; in logarithms where only its spelling counts, as that can be tiny.
-    alone = F.when(F.col("n") > 0, F.log10(F.col("n") + spelt * F.pow(F.lit(10.0), "spelled"))).otherwise(
-        F.col("spelled") + math.log10(spelt)) - math.log10(all_counts)
-    joined = parts.join(joined_codes, "code", "left").groupBy("key").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
-        (F.max("base") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0))).alias("base"),
-        (F.max("score") + F.coalesce(F.sum(F.col("times") * alone), F.lit(0.0)) + F.coalesce(
-            F.sum(F.col("times") * F.col("gain") + F.col("before") * F.col("leave")), F.lit(0.0))).alias("score"))
-    return joined.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (
+    zero, none = F.lit(0.0), F.lit(0).cast("long")
+    model = words.where(F.col("n") < least).select("code", "n", zero.alias("gain"), zero.alias("leave")).unionByName(
+        gains.select("code", none.alias("n"), "gain", zero.alias("leave"))).unionByName(
+        leaves.select("code", none.alias("n"), zero.alias("gain"), "leave")).mapInArrow(deal_model, "bucket long, data binary")
+    requests = documents.select("doc_id", "text").mapInArrow(ask, f"bucket long, batch long, doc_ids array<{kind}>, data binary")
+    scored = requests.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(
+        answer, f"batch long, doc_ids array<{kind}>, data binary").groupBy("batch").applyInArrow(
+        add_up, f"doc_id {kind}, n_tokens long, n_known long, base double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (
         F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 
 
+def _requests(codes: np.ndarray, places: np.ndarray, row: np.ndarray, last: np.ndarray, spelled: np.ndarray,
+              buckets: int) -> Iterator[tuple[int, bytes]]:
+    """What a batch asks of each bucket: its distinct codes, and how often each of its texts holds them, in all and as its last words."""
+    order = np.argsort(codes, kind="stable")
+    codes, places = codes[order], places[order]
+    rows = row[places]
+    new_code = np.diff(codes, prepend=~codes[:1]) != 0
+    entry = np.flatnonzero(new_code | (np.diff(rows, prepend=rows[:1]) != 0))
+    if not len(entry):
+        return
+    times = np.diff(entry, append=len(codes)).astype(np.uint32)
+    lasts = np.add.reduceat(last[places], entry, dtype=np.uint32)
+    first = np.flatnonzero(new_code[entry])
+    ends = np.append(first, len(entry))
+    codes, rows, spelled = codes[entry[first]], rows[entry], spelled[order[entry[first]]]
+    for bucket, where in packets.by_bucket(codes, buckets):
+        inside = slice(ends[where.start], ends[where.stop])
+        yield bucket, packets.pack(
+            packets.steps(codes[where]), np.diff(ends[where.start:where.stop + 1]).astype(np.uint32),
+            rows[inside], times[inside], lasts[inside], spelled[where])
+
+
+def _merge_model(model: pa.Table) -> list[np.ndarray]:
+    """Sorted codes of a bucket with their n, gain and leave; a run can be a context as well."""
+    parts = [packets.unpack(data.as_py(), np.uint64, np.int64, float, float) for data in model["data"]]
+    if not parts:
+        return [np.zeros(0, kind) for kind in (np.uint64, np.int64, float, float)]
+    codes = np.concatenate([np.cumsum(part[0]) for part in parts])
+    order = np.argsort(codes)
+    first = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
+    return [codes[order[first]], *(np.add.reduceat(np.concatenate([part[at] for part in parts])[order], first) for at in (1, 2, 3))]
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learnt from the six sevenths that aren't held out."""
     documents = spark.read.parquet(table_path(folder, "documents"))
