@@ -57,15 +57,16 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Inside, Spark removes the shuffle files of each query as soon as it has ended."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Set session options for the queries that run inside, and put the former values back afterwards."""
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
