@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm import packets, textarrays
 from hourcast.llm.labelled import in_fold
-from hourcast.session import remove_scratch, scratch_path, shuffles_removed
+from hourcast.session import remove_scratch, scratch_path, settings
 from hourcast.sources.tables import table_path
 
 DEPTH = 5
@@ -41,6 +41,11 @@ SMOOTHING = 4.0
 WORD_DEPTH = 3
 FREQUENT_SHARE = 2.5e-7  # of all words; the counts of those above are broadcast, those of others joined
 BUCKET_TOKENS = 2_000_000  # training tokens for each bucket of runs
+# Shuffle files go as soon as their query has ended; joins skip sorting where every part was measured to be small.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 _BLANK = 32
 _LEVEL = 56
 
@@ -217,8 +222,24 @@ def count_runs(documents: DataFrame, size: int, shorter: DataFrame, buckets: int
         merge, "code long, context long, suffix long, n long")
 
 
-def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """The tree over words as written tables: runs (code, gain) and kept contexts (code, leave).
+def deal_model(table: DataFrame, buckets: int) -> DataFrame:
+    """Packets of codes with their n, gain and leave, for the columns that the table has; the others are 0."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in packets.gather(batches):
+            codes = found["code"].to_numpy().view(np.uint64)
+            order = np.argsort(codes)
+            codes = codes[order]
+            values = [found[part].to_numpy()[order].astype(kind) if part in found.column_names else np.zeros(len(codes), kind)
+                      for part, kind in (("n", np.int64), ("gain", float), ("leave", float))]
+            sent = {bucket: packets.pack(packets.steps(codes[where]), *(part[where] for part in values))
+                    for bucket, where in packets.by_bucket(codes, buckets)}
+            yield pa.record_batch([pa.array(list(sent), pa.int64()), pa.array(list(sent.values()), pa.binary())], ["bucket", "data"])
+
+    return table.mapInArrow(deal, "bucket long, data binary")
+
+
+def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """The tree over words: packets of runs with their gain, kept contexts (code, leave), and the marks of both.
 
     ``words`` has the code, n and chance of every word. ``leave`` is the log10 share that a
     kept context leaves to shorter ones, and ``gain`` the log10 factor by which a run's last
@@ -226,8 +247,8 @@ def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, b
     times the factors of all runs that end in it and of all contexts before it. A run that
     occurs once gains nothing, as its whole count is taken off.
     """
-    gains, leaves = [], []
-    lower = words
+    gains, leaves, marks = [], [], 0
+    lower, read = words, None
     for size in range(2, WORD_DEPTH + 2):
         path = scratch_path(spark, f"runs-of-{size}")
         count_runs(documents, size, lower.where("n > 1"), buckets).join(
@@ -246,11 +267,17 @@ def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, b
         chance = shorter + F.coalesce((F.col("n") - 1) / seen, F.lit(0.0))
         runs.join(kept, "context", "left").select("code", "n", chance.alias("chance"), F.log10(chance / shorter).alias("gain")).write.parquet(
             f"{path}/chances")
-        remove_scratch(spark, f"{path}/counts")
-        lower = spark.read.parquet(f"{path}/chances")
-        gains.append(lower.where("gain > 0").select("code", "gain"))
+        for old in filter(None, (f"{path}/counts", read)):
+            remove_scratch(spark, old)
+        read = f"{path}/chances"
+        lower = spark.read.parquet(read)
+        gaining = lower.where("gain > 0").select("code", "gain")
+        deal_model(gaining, buckets).write.parquet(f"{path}/gains")
+        gains.append(spark.read.parquet(f"{path}/gains"))
         leaves.append(kept.select(F.col("context").alias("code"), F.log10("escape").alias("leave")))
-    return reduce(DataFrame.unionByName, gains), reduce(DataFrame.unionByName, leaves)
+        marks |= packets.mark_codes(gaining.select("code").union(leaves[-1].select("code")))
+    remove_scratch(spark, read)
+    return reduce(DataFrame.unionByName, gains), reduce(DataFrame.unionByName, leaves), marks
 
 
 def word_chances(words: DataFrame, tree: SuffixTree, spelt: float, all_counts: float) -> DataFrame:
@@ -275,7 +302,7 @@ def score_texts(spark: SparkSession, documents: DataFrame, known: Column) -> Dat
     frequencies) and score (log10 probability under the trees). A null text counts as
     empty, which is its end token alone. Repeated rows are each scored.
     """
-    with shuffles_removed(spark):
+    with settings(spark, SETTINGS):
         return _score_texts(spark, documents, documents.where(known))
 
 
@@ -296,24 +323,22 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
     word_chances(words, tree, spelt, all_counts).write.parquet(chances_path)
     remove_scratch(spark, path)
     words = spark.read.parquet(chances_path)
-    gains, leaves = grow_contexts(spark, training, words, buckets)
-    frequent = words.where(F.col("n") >= least).select("code", "n").join(leaves, "code", "left").select(
-        "code", "n", F.coalesce("leave", F.lit(0.0)).alias("leave")).toArrow()
+    gains, leaves, marks = grow_contexts(spark, training, words, buckets)
+    frequent = words.where(F.col("n") >= least).join(leaves, "code", "left").select(
+        "code", "n", F.log10("chance").alias("alone"), F.coalesce("leave", F.lit(0.0)).alias("leave")).toArrow()
     order = np.argsort(frequent["code"].to_numpy())
-    marks = packets.mark_codes(gains.select("code").union(leaves.select("code")))
-    shared = spark.sparkContext.broadcast((tree, marks, *(frequent[part].to_numpy()[order] for part in ("code", "n", "leave"))))
+    shared = spark.sparkContext.broadcast((tree, marks, *(frequent[part].to_numpy()[order] for part in ("code", "n", "alone", "leave"))))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, marks, codes, counts, leaves = shared.value
+        tree, marks, codes, counts, chances, leaves = shared.value
         key = TaskContext.get().partitionId() << 33
         for batch in textarrays.pieces(batches, "text", 8_000_000):
             data, starts, stops, hashes, bounds = _words(batch)
             distinct_words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
             at, common = packets.look_up(codes, distinct_words)
-            seen = np.where(common, counts[at], 0) if len(counts) else np.zeros(len(at), np.int64)
-            spelled = tree.score(data, starts[first], (stops - starts)[first])
-            alone = np.where(common, np.log10((seen + spelt * 10.0 ** spelled) / all_counts), 0.0)
-            leave = np.where(common, leaves[at], 0.0) if len(leaves) else np.zeros(len(at))
+            seen, alone, leave = (np.where(common, part[at], 0) if len(part) else np.zeros(len(at)) for part in (counts, chances, leaves))
+            spelled = np.zeros(len(at))
+            spelled[~common] = tree.score(data, starts[first[~common]], (stops - starts)[first[~common]])
             last = np.zeros(len(word), bool)  # words with no other one after them
             last[bounds[1:][np.diff(bounds) > 0] - 1] = True
             rows = batch.num_rows
@@ -339,16 +364,6 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
                 "data": pa.array([data for _, data in sent], pa.binary())})
             key += 1
 
-    def deal_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in packets.gather(batches):
-            codes = found["code"].to_numpy().view(np.uint64)
-            order = np.argsort(codes)
-            codes = codes[order]
-            values = [found[part].to_numpy()[order] for part in ("n", "gain", "leave")]
-            sent = {bucket: packets.pack(packets.steps(codes[where]), *(part[where] for part in values))
-                    for bucket, where in packets.by_bucket(codes, buckets)}
-            yield pa.record_batch([pa.array(list(sent), pa.int64()), pa.array(list(sent.values()), pa.binary())], ["bucket", "data"])
-
     def answer(requests: pa.Table, model: pa.Table) -> pa.Table:
         codes, counts, gains, leaves = _merge_model(model)
         answers = []
@@ -360,12 +375,14 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
             at, found = packets.look_up(codes, np.cumsum(asked))
             n, gain, leave = (np.where(found, part[at], 0) if len(part) else np.zeros(len(at)) for part in (counts, gains, leaves))
             # The chance of a rare word without context; in logarithms where only its spelling counts, as that can be tiny.
-            alone = np.where(n > 0, np.log10(np.maximum(n, 1) + spelt * 10.0 ** spelled), spelled + np.log10(spelt)) - np.log10(all_counts)
-            gain = gain + np.where(np.isnan(spelled), 0.0, alone)
-            n, gain, leave = (np.repeat(part, many) for part in (n, gain, leave))
+            word = np.flatnonzero(~np.isnan(spelled))
+            seen, spelled = n[word], spelled[word]
+            gain[word] += np.where(seen > 0, np.log10(np.maximum(seen, 1) + spelt * 10.0 ** spelled), spelled + np.log10(spelt)) - np.log10(all_counts)
             there = np.flatnonzero(np.bincount(row))
-            sums = [np.bincount(row, part)[there] for part in (
-                times * (n > 0), times * np.log10(n + 1.0), times * gain + (times - lasts) * leave)]
+            score = np.bincount(row, times * np.repeat(gain, many) + (times - lasts) * np.repeat(leave, many))[there]
+            known = np.flatnonzero(np.repeat(n > 0, many))
+            n, row, times = np.repeat(n, many)[known], row[known], times[known]
+            sums = [np.bincount(row, part, there[-1] + 1)[there] for part in (times, times * np.log10(n + 1.0))] + [score]
             answers.append(packets.pack(there.astype(np.uint32), np.zeros(len(there), np.int64), sums[0].astype(np.int64), *sums[1:]))
         return requests.select(["batch", "doc_ids"]).append_column("data", pa.array(answers, pa.binary()))
 
@@ -379,10 +396,7 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
         return pa.table([doc_ids, *sums], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    zero, none = F.lit(0.0), F.lit(0).cast("long")
-    model = words.where(F.col("n") < least).select("code", "n", zero.alias("gain"), zero.alias("leave")).unionByName(
-        gains.select("code", none.alias("n"), "gain", zero.alias("leave"))).unionByName(
-        leaves.select("code", none.alias("n"), zero.alias("gain"), "leave")).mapInArrow(deal_model, "bucket long, data binary")
+    model = deal_model(words.where(F.col("n") < least).select("code", "n"), buckets).union(deal_model(leaves, buckets)).union(gains)
     requests = documents.select("doc_id", "text").mapInArrow(ask, f"bucket long, batch long, doc_ids array<{kind}>, data binary")
     scored = requests.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(
         answer, f"batch long, doc_ids array<{kind}>, data binary").groupBy("batch").applyInArrow(
