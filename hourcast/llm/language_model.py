@@ -40,7 +40,9 @@ LEAST_DIVERGENCE = 10.0
 SMOOTHING = 4.0
 WORD_DEPTH = 3
 FREQUENT_SHARE = 2.5e-7  # of all words; the counts of those above are broadcast, those of others joined
+HOT_SHARE = 1e-5  # of all words; runs that begin or end with a part above that are spread by their own code
 BUCKET_TOKENS = 2_000_000  # training tokens for each bucket of runs
+MODEL = {"n": np.int64, "gain": np.float32, "leave": np.float32}
 # Shuffle files go as soon as their query has ended; joins skip sorting where every part was measured to be small.
 SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -188,96 +190,200 @@ def _join(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return textarrays.mix(context * np.uint64(0xD6E8FEB86659FD93) + suffix)
 
 
-def count_runs(documents: DataFrame, size: int, shorter: DataFrame, buckets: int) -> DataFrame:
-    """Runs of ``size`` words that occur more than once: code, context, suffix and n; ``shorter`` has the codes of such runs of one word less."""
-    shared = documents.sparkSession.sparkContext.broadcast(packets.mark_codes(shorter))
+def deal_rows(table: DataFrame, buckets: int, kinds: dict[str, type]) -> DataFrame:
+    """Packets of the column ``code`` and of the named ones; those that the table lacks are 0."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in packets.gather(batches):
+            values = (found[name].to_numpy() if name in found.column_names else np.zeros(len(found)) for name in kinds)
+            yield from packets.table(packets.deal(found["code"].to_numpy().view(np.uint64), buckets, *(
+                part.astype(kind) for part, kind in zip(values, kinds.values())))).to_batches()
+
+    return table.mapInArrow(run, "bucket long, data binary")
+
+
+def frequent_runs(dealt: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted codes, n and chance of the runs that occur ``least`` times or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, counts, chances = packets.join(batch["data"], np.int64, np.float32)
+            there = counts >= least
+            yield pa.record_batch([codes[there].view(np.int64), counts[there], chances[there]], ["code", "n", "chance"])
+
+    found = dealt.select("data").mapInArrow(run, "code long, n long, chance float").toArrow()
+    codes = found["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], found["n"].to_numpy()[order], found["chance"].to_numpy()[order]
+
+
+def dealt_codes(dealt: DataFrame, *kinds: type) -> DataFrame:
+    """The codes of packets with values of the given kinds, one a row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([packets.join(batch["data"], *kinds)[0].view(np.int64)], ["code"])
+
+    return dealt.select("data").mapInArrow(run, "code long")
+
+
+def count_runs(documents: DataFrame, size: int, shorter: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray], buckets: int) -> DataFrame:
+    """Packets of the runs of ``size`` words that occur more than once: code, context, n and the chance of the suffix.
+
+    ``shorter`` holds packets of such runs of one word less, and ``frequent`` the most
+    frequent of them. A run goes to the bucket of its suffix, where the chance of that lies.
+    So that no bucket gets all runs with a frequent suffix, these take its chance along and
+    are dealt by their own code.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((packets.mark_codes(dealt_codes(shorter, np.int64, np.float32)), frequent))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textarrays.pieces(batches, "text", 12_000_000):
+        marks, (often, _, chances) = shared.value
+        for batch in textarrays.pieces(batches, "text", 6_000_000):
             *_, hashes, bounds = _words(batch)
             for _, codes, context, suffix in _grams_of_words(hashes, bounds, size):
                 pass
-            codes, context, suffix = (part.view(np.uint64) for part in (codes, context, suffix))
-            wanted = np.flatnonzero(packets.marked(shared.value, context) & packets.marked(shared.value, suffix))
-            codes, first, counts = np.unique(codes[wanted], return_index=True, return_counts=True)
-            first = wanted[first]
-            sent = {}
-            for bucket, where in packets.by_bucket(codes, buckets):
-                order = where.start + np.argsort(suffix[first[where]])
-                sent[bucket] = packets.pack(packets.steps(suffix[first[order]]), context[first[order]], counts[order])
-            yield pa.record_batch([pa.array(list(sent), pa.int64()), pa.array(list(sent.values()), pa.binary())], ["bucket", "data"])
-
-    def merge(found: pa.Table) -> pa.Table:
-        parts = [packets.unpack(data.as_py(), np.uint64, np.uint64, np.int64) for data in found["data"]]
-        suffix = np.concatenate([np.cumsum(part[0]) for part in parts])
-        context, counts = (np.concatenate([part[at] for part in parts]) for at in (1, 2))
-        codes = _join(context, suffix)
-        order = np.argsort(codes)
-        first = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
-        counts = np.add.reduceat(counts[order], first) if len(first) else counts
+            wanted = np.flatnonzero(packets.marked(marks, context) & packets.marked(marks, suffix))
+            codes, context, suffix = (part[wanted].view(np.uint64) for part in (codes, context, suffix))
+            order, first = packets.groups(codes)
+            counts, first = np.diff(first, append=len(order)), order[first]
+            codes, context, suffix = codes[first], context[first], suffix[first]
+            at, found = packets.look_up(often, suffix)
+            yield from packets.table(packets.deal(
+                np.where(found, codes, suffix), buckets, context, counts, packets.fetch(chances, at, found).astype(np.float32))).to_batches()
+
+    def merge(found: pa.Table, known: pa.Table) -> pa.Table:
+        keys, context, counts, prior = packets.join(found["data"], np.uint64, np.int64, np.float32)
+        codes = np.where(prior > 0, keys, _join(context, keys))
+        order, first = packets.groups(codes)
+        if not len(first):
+            return pa.table({"data": pa.array([], pa.binary())})
+        counts = np.add.reduceat(counts[order], first)
         first, counts = order[first[counts > 1]], counts[counts > 1]
-        return pa.table({name: part[first].view(np.int64) for name, part in (("code", codes), ("context", context), ("suffix", suffix))} | {"n": counts})
+        known, _, chances = packets.join(known["data"], np.int64, np.float32)
+        order = np.argsort(known)
+        at, there = packets.look_up(known[order], keys[first])
+        prior = np.where(prior[first] > 0, prior[first], packets.fetch(chances[order], at, there))
+        return pa.table({"data": pa.array([packets.pack(packets.steps(codes[first]), context[first], counts, prior.astype(np.float32))], pa.binary())})
+
+    return documents.select("text").mapInArrow(deal, "bucket long, data binary").groupBy("bucket").cogroup(
+        shorter.groupBy("bucket")).applyInArrow(merge, "data binary")
+
 
-    return documents.select("text").mapInArrow(deal, "bucket long, data binary").groupBy("bucket").applyInArrow(
-        merge, "code long, context long, suffix long, n long")
+def _followers(owner: np.ndarray, contexts: int, counts: np.ndarray, prior: np.ndarray) -> list[np.ndarray]:
+    """Per context, of the runs that begin with it: their count, kinds and expected share, and the sum behind their divergence."""
+    return [np.bincount(owner, part, contexts) for part in (counts, np.ones(len(counts)), prior, counts * np.log(counts / prior))]
 
 
-def deal_model(table: DataFrame, buckets: int) -> DataFrame:
-    """Packets of codes with their n, gain and leave, for the columns that the table has; the others are 0."""
+def _escapes(seen: np.ndarray, held: np.ndarray, kinds: np.ndarray, expected: np.ndarray, gained: np.ndarray) -> np.ndarray:
+    """The share that each context leaves to shorter ones, or NaN where what follows it doesn't diverge enough."""
+    rest = seen - held
+    gained = gained - held * np.log(seen) + rest * np.log(np.maximum(rest, 1) / seen / np.maximum(1 - expected, 1e-12))
+    return np.where(gained >= LEAST_DIVERGENCE, (rest + kinds) / seen, np.nan)
+
+
+def frequent_escapes(runs: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """The escapes of the most frequent contexts, from sums over each packet of runs."""
+    often, seen, _ = frequent
+    shared = runs.sparkSession.sparkContext.broadcast(often)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, context, counts, prior = packets.join(batch["data"], np.uint64, np.int64, np.float32)
+            at, found = packets.look_up(shared.value, context)
+            there, owner = np.unique(at[found], return_inverse=True)
+            yield pa.record_batch([there, *_followers(owner, len(there), counts[found], prior[found].astype(float))],
+                                  ["at", "held", "kinds", "expected", "gained"])
+
+    sums = runs.mapInArrow(run, "at long, held double, kinds double, expected double, gained double").groupBy("at").agg(
+        *(F.sum(part).alias(part) for part in ("held", "kinds", "expected", "gained"))).toArrow()
+    escapes = np.full(len(often), np.nan)
+    at, *parts = (column.to_numpy() for column in sums.columns)
+    escapes[at] = _escapes(seen[at], *parts)
+    return escapes
+
+
+def weigh_runs(runs: DataFrame, shorter: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray], escapes: np.ndarray, buckets: int) -> DataFrame:
+    """Packets of two kinds: ``runs`` with their n and chance, and the ``model`` of gains and leaves.
+
+    Runs meet in the bucket of their context, which holds its count. Those of the most
+    frequent contexts are dealt by their own code, as ``escapes`` are known for these.
+    """
+    shared = runs.sparkSession.sparkContext.broadcast((*frequent[:2], escapes))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in packets.gather(batches):
-            codes = found["code"].to_numpy().view(np.uint64)
-            order = np.argsort(codes)
-            codes = codes[order]
-            values = [found[part].to_numpy()[order].astype(kind) if part in found.column_names else np.zeros(len(codes), kind)
-                      for part, kind in (("n", np.int64), ("gain", float), ("leave", float))]
-            sent = {bucket: packets.pack(packets.steps(codes[where]), *(part[where] for part in values))
-                    for bucket, where in packets.by_bucket(codes, buckets)}
-            yield pa.record_batch([pa.array(list(sent), pa.int64()), pa.array(list(sent.values()), pa.binary())], ["bucket", "data"])
-
-    return table.mapInArrow(deal, "bucket long, data binary")
-
-
-def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
-    """The tree over words: packets of runs with their gain, kept contexts (code, leave), and the marks of both.
-
-    ``words`` has the code, n and chance of every word. ``leave`` is the log10 share that a
-    kept context leaves to shorter ones, and ``gain`` the log10 factor by which a run's last
-    word is likelier than that. A word's chance after the longest kept context is its own
-    times the factors of all runs that end in it and of all contexts before it. A run that
-    occurs once gains nothing, as its whole count is taken off.
+        often, seen, escapes = shared.value
+        for batch in batches:
+            codes, context, counts, prior = packets.join(batch["data"], np.uint64, np.int64, np.float32)
+            at, found = packets.look_up(often, context)
+            yield from packets.table(packets.deal(
+                np.where(found, codes, context), buckets, np.where(found, np.uint64(0), codes), counts, prior,
+                packets.fetch(seen, at, found), packets.fetch(escapes, at, found))).to_batches()
+
+    def weigh(found: pa.Table, known: pa.Table) -> pa.Table:
+        keys, codes, counts, prior, seen, escape = packets.join(found["data"], np.uint64, np.int64, np.float32, np.int64, float)
+        known, known_counts, _ = packets.join(known["data"], np.int64, np.float32)
+        codes = np.where(seen > 0, keys, codes)
+        here = np.flatnonzero(seen == 0)
+        contexts, owner = np.unique(keys[here], return_inverse=True)
+        order = np.argsort(known)
+        in_all = packets.fetch(known_counts[order], *packets.look_up(known[order], contexts))
+        left = _escapes(in_all, *_followers(owner, len(contexts), counts[here], prior[here].astype(float)))
+        seen[here], escape[here] = in_all[owner], left[owner]
+        kept = ~np.isnan(escape)
+        lower = np.where(kept, escape, 1.0) * prior
+        chance = lower + np.where(kept, (counts - 1) / seen, 0.0)
+        sent = {"runs": packets.deal(codes, buckets, counts, chance.astype(np.float32)),
+                "model": deal_model(codes[kept], buckets, gain=np.log10(chance / lower)[kept])
+                + deal_model(contexts[~np.isnan(left)], buckets, leave=np.log10(left[~np.isnan(left)]))}
+        return pa.concat_tables(packets.table(part).append_column("kind", pa.array([kind] * len(part), pa.string())) for kind, part in sent.items())
+
+    return runs.mapInArrow(deal, "bucket long, data binary").groupBy("bucket").cogroup(shorter.groupBy("bucket")).applyInArrow(
+        weigh, "bucket long, data binary, kind string")
+
+
+def deal_model(codes: np.ndarray, buckets: int, **parts: np.ndarray) -> list[tuple[int, bytes]]:
+    """Packets of codes with their n, gain and leave; those not given are 0."""
+    return packets.deal(codes, buckets, *(parts.get(name, np.zeros(len(codes))).astype(kind) for name, kind in MODEL.items()))
+
+
+def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, total: int, buckets: int) -> DataFrame:
+    """The tree over words: packets of runs with their gain, and of kept contexts with their leave.
+
+    ``words`` has the code, n and chance of every word, and ``total`` is the count of all.
+    ``leave`` is the log10 share that a kept context leaves to shorter ones, and ``gain`` the
+    log10 factor by which a run's last word is likelier than that. A word's chance after the
+    longest kept context is its own times the factors of all runs that end in it and of all
+    contexts before it. A run that occurs once gains nothing, as its whole count is taken off.
     """
-    gains, leaves, marks = [], [], 0
-    lower, read = words, None
+    model = []
+    path = scratch_path(spark, "runs-of-1")
+    deal_rows(words.where("n > 1").select("code", "n", "chance"), buckets, {"n": np.int64, "chance": np.float32}).write.parquet(path)
+    shorter = spark.read.parquet(path)
     for size in range(2, WORD_DEPTH + 2):
-        path = scratch_path(spark, f"runs-of-{size}")
-        count_runs(documents, size, lower.where("n > 1"), buckets).join(
-            lower.select(F.col("code").alias("suffix"), F.col("chance").alias("prior")), "suffix").drop("suffix").write.parquet(f"{path}/counts")
-        runs = spark.read.parquet(f"{path}/counts")
-        held = runs.groupBy("context").agg(
-            F.sum("n").alias("held"), F.count("*").alias("kinds"), F.sum("prior").alias("expected"),
-            F.sum(F.col("n") * F.log(F.col("n") / F.col("prior"))).alias("gained"))
-        seen, rest = F.col("seen"), F.col("seen") - F.col("held")
-        rest_gained = F.when(rest > 0, rest * F.log(rest / seen / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
-        held.join(lower.select(F.col("code").alias("context"), F.col("n").alias("seen")), "context").where(
-            F.col("gained") - F.col("held") * F.log(seen) + rest_gained >= LEAST_DIVERGENCE).select(
-                "context", "seen", ((rest + F.col("kinds")) / seen).alias("escape")).write.parquet(f"{path}/contexts")
-        kept = spark.read.parquet(f"{path}/contexts")
-        shorter = F.coalesce("escape", F.lit(1.0)) * F.col("prior")
-        chance = shorter + F.coalesce((F.col("n") - 1) / seen, F.lit(0.0))
-        runs.join(kept, "context", "left").select("code", "n", chance.alias("chance"), F.log10(chance / shorter).alias("gain")).write.parquet(
-            f"{path}/chances")
-        for old in filter(None, (f"{path}/counts", read)):
-            remove_scratch(spark, old)
-        read = f"{path}/chances"
-        lower = spark.read.parquet(read)
-        gaining = lower.where("gain > 0").select("code", "gain")
-        deal_model(gaining, buckets).write.parquet(f"{path}/gains")
-        gains.append(spark.read.parquet(f"{path}/gains"))
-        leaves.append(kept.select(F.col("context").alias("code"), F.log10("escape").alias("leave")))
-        marks |= packets.mark_codes(gaining.select("code").union(leaves[-1].select("code")))
-    remove_scratch(spark, read)
-    return reduce(DataFrame.unionByName, gains), reduce(DataFrame.unionByName, leaves), marks
+        frequent = frequent_runs(shorter, max(2, HOT_SHARE * total))
+        counted, weighed = scratch_path(spark, f"counts-of-{size}"), scratch_path(spark, f"runs-of-{size}")
+        count_runs(documents, size, shorter, frequent, buckets).write.parquet(counted)
+        runs = spark.read.parquet(counted)
+        escapes = frequent_escapes(runs, frequent)
+        weigh_runs(runs, shorter, frequent, escapes, buckets).write.partitionBy("kind").parquet(weighed)
+        remove_scratch(spark, counted)
+        remove_scratch(spark, path)
+        found = spark.read.schema("bucket long, data binary, kind string").parquet(weighed)
+        shorter, path = found.where("kind = 'runs'").drop("kind"), f"{weighed}/kind=runs"
+        kept = ~np.isnan(escapes)
+        model += [found.where("kind = 'model'").drop("kind"), spark.createDataFrame(
+            packets.table(deal_model(frequent[0][kept], buckets, leave=np.log10(escapes[kept]))), "bucket long, data binary")]
+    remove_scratch(spark, path)
+    return reduce(DataFrame.union, model)
+
+
+def context_leaves(model: DataFrame) -> DataFrame:
+    """Code and leave of every kept context."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, _, _, leaves = packets.join(batch["data"], *MODEL.values())
+            kept = leaves < 0
+            yield pa.record_batch([codes[kept].view(np.int64), leaves[kept].astype(float)], ["code", "leave"])
+
+    return model.select("data").mapInArrow(run, "code long, leave double")
 
 
 def word_chances(words: DataFrame, tree: SuffixTree, spelt: float, all_counts: float) -> DataFrame:
@@ -323,8 +429,9 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
     word_chances(words, tree, spelt, all_counts).write.parquet(chances_path)
     remove_scratch(spark, path)
     words = spark.read.parquet(chances_path)
-    gains, leaves, marks = grow_contexts(spark, training, words, buckets)
-    frequent = words.where(F.col("n") >= least).join(leaves, "code", "left").select(
+    contexts = grow_contexts(spark, training, words, total, buckets)
+    marks = packets.mark_codes(dealt_codes(contexts, *MODEL.values()))
+    frequent = words.where(F.col("n") >= least).join(context_leaves(contexts), "code", "left").select(
         "code", "n", F.log10("chance").alias("alone"), F.coalesce("leave", F.lit(0.0)).alias("leave")).toArrow()
     order = np.argsort(frequent["code"].to_numpy())
     shared = spark.sparkContext.broadcast((tree, marks, *(frequent[part].to_numpy()[order] for part in ("code", "n", "alone", "leave"))))
@@ -336,7 +443,7 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
             data, starts, stops, hashes, bounds = _words(batch)
             distinct_words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
             at, common = packets.look_up(codes, distinct_words)
-            seen, alone, leave = (np.where(common, part[at], 0) if len(part) else np.zeros(len(at)) for part in (counts, chances, leaves))
+            seen, alone, leave = (packets.fetch(part, at, common) for part in (counts, chances, leaves))
             spelled = np.zeros(len(at))
             spelled[~common] = tree.score(data, starts[first[~common]], (stops - starts)[first[~common]])
             last = np.zeros(len(word), bool)  # words with no other one after them
@@ -373,7 +480,7 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
                 continue
             asked, many, row, times, lasts, spelled = packets.unpack(data.as_py(), np.uint64, np.uint32, np.uint32, np.uint32, np.uint32, float)
             at, found = packets.look_up(codes, np.cumsum(asked))
-            n, gain, leave = (np.where(found, part[at], 0) if len(part) else np.zeros(len(at)) for part in (counts, gains, leaves))
+            n, gain, leave = (packets.fetch(part, at, found) for part in (counts, gains, leaves))
             # The chance of a rare word without context; in logarithms where only its spelling counts, as that can be tiny.
             word = np.flatnonzero(~np.isnan(spelled))
             seen, spelled = n[word], spelled[word]
@@ -396,7 +503,7 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
         return pa.table([doc_ids, *sums], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    model = deal_model(words.where(F.col("n") < least).select("code", "n"), buckets).union(deal_model(leaves, buckets)).union(gains)
+    model = deal_rows(words.where(F.col("n") < least).select("code", "n"), buckets, MODEL).union(contexts)
     requests = documents.select("doc_id", "text").mapInArrow(ask, f"bucket long, batch long, doc_ids array<{kind}>, data binary")
     scored = requests.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(
         answer, f"batch long, doc_ids array<{kind}>, data binary").groupBy("batch").applyInArrow(
@@ -429,13 +536,11 @@ def _requests(codes: np.ndarray, places: np.ndarray, row: np.ndarray, last: np.n
 
 def _merge_model(model: pa.Table) -> list[np.ndarray]:
     """Sorted codes of a bucket with their n, gain and leave; a run can be a context as well."""
-    parts = [packets.unpack(data.as_py(), np.uint64, np.int64, float, float) for data in model["data"]]
-    if not parts:
-        return [np.zeros(0, kind) for kind in (np.uint64, np.int64, float, float)]
-    codes = np.concatenate([np.cumsum(part[0]) for part in parts])
-    order = np.argsort(codes)
-    first = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
-    return [codes[order[first]], *(np.add.reduceat(np.concatenate([part[at] for part in parts])[order], first) for at in (1, 2, 3))]
+    codes, *parts = packets.join(model["data"], *MODEL.values())
+    order, first = packets.groups(codes)
+    if not len(first):
+        return [codes, np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+    return [codes[order[first]], *(np.add.reduceat(part[order], first, dtype=kind) for part, kind in zip(parts, (np.int64, float, float)))]
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,36 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
+def groups(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the codes, and where in it each distinct one begins."""
+    order = np.argsort(codes)
+    return order, np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
+
+
+def fetch(values: np.ndarray, at: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The values at places that ``look_up`` gave, and 0 where it found nothing."""
+    return np.where(found, values[at], 0) if len(values) else np.zeros(len(at), values.dtype)
+
+
+def deal(codes: np.ndarray, buckets: int, *values: np.ndarray) -> list[tuple[int, bytes]]:
+    """For each bucket a packet of its codes, as steps, and their values."""
+    order = np.argsort(codes)
+    codes, values = codes[order], [part[order] for part in values]
+    return [(bucket, pack(steps(codes[where]), *(part[where] for part in values))) for bucket, where in by_bucket(codes, buckets)]
+
+
+def table(sent: list[tuple[int, bytes]]) -> pa.Table:
+    return pa.table([pa.array([bucket for bucket, _ in sent], pa.int64()), pa.array([data for _, data in sent], pa.binary())], ["bucket", "data"])
+
+
+def join(dealt: pa.ChunkedArray, *kinds: type) -> list[np.ndarray]:
+    """Codes and values of all packets, end to end."""
+    parts = [unpack(data.as_py(), np.uint64, *kinds) for data in dealt]
+    if not parts:
+        return [np.zeros(0, kind) for kind in (np.uint64, *kinds)]
+    return [np.concatenate([np.cumsum(part[0]) for part in parts]), *(np.concatenate(values) for values in list(zip(*parts))[1:])]
+
+
 def gather(batches: Iterator[pa.RecordBatch], rows: int = 1_000_000) -> Iterator[pa.Table]:
     """Join small batches into tables of about ``rows`` rows."""
     held, size = [], 0
