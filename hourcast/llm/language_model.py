@@ -48,6 +48,8 @@ SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+RUN = {"n": np.int64, "chance": np.float32, "gain": np.float32}
+_HASHED_WORDS = 100_000
 _BLANK = 32
 _LEVEL = 56
 
@@ -57,7 +59,12 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     data, offsets = textarrays.utf8(batch.column("text"))
     data = textarrays.LOWER[data]
     starts, ends, bounds = textarrays.word_spans(data, offsets)
-    return data, starts, ends, textarrays.span_hashes(data, starts, ends).view(np.int64), bounds
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(starts), _HASHED_WORDS):  # hashing takes 32 bytes a byte of text
+        block = slice(at, at + _HASHED_WORDS)
+        begin, end = starts[at], ends[block][-1]
+        hashes[block] = textarrays.span_hashes(data[begin:end], starts[block] - begin, ends[block] - begin)
+    return data, starts, ends, hashes.view(np.int64), bounds
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -70,7 +77,9 @@ def count_words(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textarrays.pieces(batches, "text", 4_000_000):
             data, starts, ends, codes, _ = _words(batch)
-            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            order, first = packets.groups(codes)
+            counts, first = np.diff(first, append=len(order)), order[first]
+            codes = codes[first]
             sizes = (ends - starts)[first]
             words = pa.StringArray.from_buffers(
                 len(codes), pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
@@ -201,18 +210,28 @@ def deal_rows(table: DataFrame, buckets: int, kinds: dict[str, type]) -> DataFra
     return table.mapInArrow(run, "bucket long, data binary")
 
 
-def frequent_runs(dealt: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted codes, n and chance of the runs that occur ``least`` times or more."""
+@dataclass
+class FrequentRuns:
+    """The most frequent runs of one length by sorted code."""
+
+    codes: np.ndarray
+    n: np.ndarray
+    chance: np.ndarray
+    gain: np.ndarray
+
+
+def frequent_runs(dealt: DataFrame, least: float) -> FrequentRuns:
+    """The runs that occur ``least`` times or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, counts, chances = packets.join(batch["data"], np.int64, np.float32)
-            there = counts >= least
-            yield pa.record_batch([codes[there].view(np.int64), counts[there], chances[there]], ["code", "n", "chance"])
+            codes, *values = packets.join(batch["data"], *RUN.values())
+            there = values[0] >= least
+            yield pa.record_batch([codes[there].view(np.int64), *(part[there] for part in values)], ["code", *RUN])
 
-    found = dealt.select("data").mapInArrow(run, "code long, n long, chance float").toArrow()
+    found = dealt.select("data").mapInArrow(run, "code long, n long, chance float, gain float").toArrow()
     codes = found["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
-    return codes[order], found["n"].to_numpy()[order], found["chance"].to_numpy()[order]
+    return FrequentRuns(codes[order], *(found[part].to_numpy()[order] for part in RUN))
 
 
 def dealt_codes(dealt: DataFrame, *kinds: type) -> DataFrame:
@@ -224,18 +243,18 @@ def dealt_codes(dealt: DataFrame, *kinds: type) -> DataFrame:
     return dealt.select("data").mapInArrow(run, "code long")
 
 
-def count_runs(documents: DataFrame, size: int, shorter: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray], buckets: int) -> DataFrame:
-    """Packets of the runs of ``size`` words that occur more than once: code, context, n and the chance of the suffix.
+def count_runs(documents: DataFrame, size: int, shorter: DataFrame, frequent: FrequentRuns, buckets: int) -> DataFrame:
+    """Packets of the runs of ``size`` words that occur more than once: code, shortened context, n and the chance of the suffix.
 
     ``shorter`` holds packets of such runs of one word less, and ``frequent`` the most
     frequent of them. A run goes to the bucket of its suffix, where the chance of that lies.
-    So that no bucket gets all runs with a frequent suffix, these take its chance along and
-    are dealt by their own code.
+    So that no bucket gets all runs with a frequent suffix, these are dealt by their own code,
+    and its chance is broadcast.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((packets.mark_codes(dealt_codes(shorter, np.int64, np.float32)), frequent))
+    shared = documents.sparkSession.sparkContext.broadcast((packets.mark_codes(dealt_codes(shorter, *RUN.values())), frequent))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, (often, _, chances) = shared.value
+        marks, often = shared.value[0], shared.value[1].codes
         for batch in textarrays.pieces(batches, "text", 6_000_000):
             *_, hashes, bounds = _words(batch)
             for _, codes, context, suffix in _grams_of_words(hashes, bounds, size):
@@ -245,23 +264,31 @@ def count_runs(documents: DataFrame, size: int, shorter: DataFrame, frequent: tu
             order, first = packets.groups(codes)
             counts, first = np.diff(first, append=len(order)), order[first]
             codes, context, suffix = codes[first], context[first], suffix[first]
-            at, found = packets.look_up(often, suffix)
-            yield from packets.table(packets.deal(
-                np.where(found, codes, suffix), buckets, context, counts, packets.fetch(chances, at, found).astype(np.float32))).to_batches()
+            context, suffix = packets.shorten(context, often), packets.shorten(suffix, often)
+            keys = np.where(suffix < len(often), codes, suffix)
+            order = np.argsort(keys)
+            sent = []
+            for bucket, where in packets.by_bucket(keys[order], buckets):
+                here = order[where]
+                here = here[np.argsort(suffix[here])]
+                sent.append((bucket, packets.pack(packets.steps(suffix[here]), context[here], counts[here])))
+            yield from packets.table(sent).to_batches()
 
     def merge(found: pa.Table, known: pa.Table) -> pa.Table:
-        keys, context, counts, prior = packets.join(found["data"], np.uint64, np.int64, np.float32)
-        codes = np.where(prior > 0, keys, _join(context, keys))
+        often = shared.value[1]
+        suffix, context, counts = packets.join(found["data"], np.uint64, np.int64)
+        codes = _join(packets.restore(context, often.codes), packets.restore(suffix, often.codes))
         order, first = packets.groups(codes)
         if not len(first):
             return pa.table({"data": pa.array([], pa.binary())})
         counts = np.add.reduceat(counts[order], first)
         first, counts = order[first[counts > 1]], counts[counts > 1]
-        known, _, chances = packets.join(known["data"], np.int64, np.float32)
-        order = np.argsort(known)
-        at, there = packets.look_up(known[order], keys[first])
-        prior = np.where(prior[first] > 0, prior[first], packets.fetch(chances[order], at, there))
-        return pa.table({"data": pa.array([packets.pack(packets.steps(codes[first]), context[first], counts, prior.astype(np.float32))], pa.binary())})
+        known, _, chances, _ = packets.join(known["data"], *RUN.values())
+        order, suffix = np.argsort(known), suffix[first]
+        prior = packets.fetch(chances[order], *packets.look_up(known[order], suffix))
+        spread = suffix < len(often.codes)
+        prior[spread] = often.chance[suffix[spread]]
+        return pa.table({"data": pa.array([packets.pack(packets.steps(codes[first]), context[first], counts, prior)], pa.binary())})
 
     return documents.select("text").mapInArrow(deal, "bucket long, data binary").groupBy("bucket").cogroup(
         shorter.groupBy("bucket")).applyInArrow(merge, "data binary")
@@ -279,49 +306,49 @@ def _escapes(seen: np.ndarray, held: np.ndarray, kinds: np.ndarray, expected: np
     return np.where(gained >= LEAST_DIVERGENCE, (rest + kinds) / seen, np.nan)
 
 
-def frequent_escapes(runs: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+def frequent_escapes(runs: DataFrame, frequent: FrequentRuns) -> np.ndarray:
     """The escapes of the most frequent contexts, from sums over each packet of runs."""
-    often, seen, _ = frequent
-    shared = runs.sparkSession.sparkContext.broadcast(often)
+    often = len(frequent.codes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, context, counts, prior = packets.join(batch["data"], np.uint64, np.int64, np.float32)
-            at, found = packets.look_up(shared.value, context)
-            there, owner = np.unique(at[found], return_inverse=True)
-            yield pa.record_batch([there, *_followers(owner, len(there), counts[found], prior[found].astype(float))],
+            found = context < often
+            there, owner = np.unique(context[found], return_inverse=True)
+            yield pa.record_batch([there.astype(np.int64), *_followers(owner, len(there), counts[found], prior[found].astype(float))],
                                   ["at", "held", "kinds", "expected", "gained"])
 
     sums = runs.mapInArrow(run, "at long, held double, kinds double, expected double, gained double").groupBy("at").agg(
         *(F.sum(part).alias(part) for part in ("held", "kinds", "expected", "gained"))).toArrow()
-    escapes = np.full(len(often), np.nan)
+    escapes = np.full(often, np.nan)
     at, *parts = (column.to_numpy() for column in sums.columns)
-    escapes[at] = _escapes(seen[at], *parts)
+    escapes[at] = _escapes(frequent.n[at], *parts)
     return escapes
 
 
-def weigh_runs(runs: DataFrame, shorter: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray], escapes: np.ndarray, buckets: int) -> DataFrame:
-    """Packets of two kinds: ``runs`` with their n and chance, and the ``model`` of gains and leaves.
+def weigh_runs(runs: DataFrame, shorter: DataFrame, frequent: FrequentRuns, escapes: np.ndarray, buckets: int) -> DataFrame:
+    """Packets of two kinds: ``runs`` with their n, chance and gain, and the ``model`` of gains and leaves.
 
     Runs meet in the bucket of their context, which holds its count. Those of the most
     frequent contexts are dealt by their own code, as ``escapes`` are known for these.
     """
-    shared = runs.sparkSession.sparkContext.broadcast((*frequent[:2], escapes))
+    shared = runs.sparkSession.sparkContext.broadcast((frequent.n, escapes))
+    often = len(frequent.codes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, seen, escapes = shared.value
         for batch in batches:
             codes, context, counts, prior = packets.join(batch["data"], np.uint64, np.int64, np.float32)
-            at, found = packets.look_up(often, context)
+            spread = context < often
             yield from packets.table(packets.deal(
-                np.where(found, codes, context), buckets, np.where(found, np.uint64(0), codes), counts, prior,
-                packets.fetch(seen, at, found), packets.fetch(escapes, at, found))).to_batches()
+                np.where(spread, codes, context), buckets, np.where(spread, context, codes), counts, prior)).to_batches()
 
     def weigh(found: pa.Table, known: pa.Table) -> pa.Table:
-        keys, codes, counts, prior, seen, escape = packets.join(found["data"], np.uint64, np.int64, np.float32, np.int64, float)
-        known, known_counts, _ = packets.join(known["data"], np.int64, np.float32)
-        codes = np.where(seen > 0, keys, codes)
-        here = np.flatnonzero(seen == 0)
+        keys, others, counts, prior = packets.join(found["data"], np.uint64, np.int64, np.float32)
+        known, known_counts, *_ = packets.join(known["data"], *RUN.values())
+        spread = others < often
+        codes = np.where(spread, keys, others)
+        seen, escape = (packets.fetch(part, np.where(spread, others, 0).astype(np.int64), spread) for part in shared.value)
+        here = np.flatnonzero(~spread)
         contexts, owner = np.unique(keys[here], return_inverse=True)
         order = np.argsort(known)
         in_all = packets.fetch(known_counts[order], *packets.look_up(known[order], contexts))
@@ -330,8 +357,9 @@ def weigh_runs(runs: DataFrame, shorter: DataFrame, frequent: tuple[np.ndarray,
         kept = ~np.isnan(escape)
         lower = np.where(kept, escape, 1.0) * prior
         chance = lower + np.where(kept, (counts - 1) / seen, 0.0)
-        sent = {"runs": packets.deal(codes, buckets, counts, chance.astype(np.float32)),
-                "model": deal_model(codes[kept], buckets, gain=np.log10(chance / lower)[kept])
+        gain = np.log10(chance / lower)
+        sent = {"runs": packets.deal(codes, buckets, counts, chance.astype(np.float32), gain.astype(np.float32)),
+                "model": deal_model(codes[kept], buckets, gain=gain[kept])
                 + deal_model(contexts[~np.isnan(left)], buckets, leave=np.log10(left[~np.isnan(left)]))}
         return pa.concat_tables(packets.table(part).append_column("kind", pa.array([kind] * len(part), pa.string())) for kind, part in sent.items())
 
@@ -344,8 +372,8 @@ def deal_model(codes: np.ndarray, buckets: int, **parts: np.ndarray) -> list[tup
     return packets.deal(codes, buckets, *(parts.get(name, np.zeros(len(codes))).astype(kind) for name, kind in MODEL.items()))
 
 
-def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, total: int, buckets: int) -> DataFrame:
-    """The tree over words: packets of runs with their gain, and of kept contexts with their leave.
+def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, total: int, buckets: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """The tree over words: packets of runs with their gain and of kept contexts with their leave; and both of the most frequent runs.
 
     ``words`` has the code, n and chance of every word, and ``total`` is the count of all.
     ``leave`` is the log10 share that a kept context leaves to shorter ones, and ``gain`` the
@@ -353,12 +381,13 @@ def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, t
     longest kept context is its own times the factors of all runs that end in it and of all
     contexts before it. A run that occurs once gains nothing, as its whole count is taken off.
     """
-    model = []
+    model, often = [], []
+    least = max(2, HOT_SHARE * total)
     path = scratch_path(spark, "runs-of-1")
-    deal_rows(words.where("n > 1").select("code", "n", "chance"), buckets, {"n": np.int64, "chance": np.float32}).write.parquet(path)
+    deal_rows(words.where("n > 1").select("code", "n", "chance"), buckets, RUN).write.parquet(path)
     shorter = spark.read.parquet(path)
+    frequent = frequent_runs(shorter, least)
     for size in range(2, WORD_DEPTH + 2):
-        frequent = frequent_runs(shorter, max(2, HOT_SHARE * total))
         counted, weighed = scratch_path(spark, f"counts-of-{size}"), scratch_path(spark, f"runs-of-{size}")
         count_runs(documents, size, shorter, frequent, buckets).write.parquet(counted)
         runs = spark.read.parquet(counted)
@@ -369,10 +398,16 @@ def grow_contexts(spark: SparkSession, documents: DataFrame, words: DataFrame, t
         found = spark.read.schema("bucket long, data binary, kind string").parquet(weighed)
         shorter, path = found.where("kind = 'runs'").drop("kind"), f"{weighed}/kind=runs"
         kept = ~np.isnan(escapes)
+        if size > 2:
+            often.append((frequent.codes, frequent.gain, np.where(kept, np.log10(escapes), 0)))
         model += [found.where("kind = 'model'").drop("kind"), spark.createDataFrame(
-            packets.table(deal_model(frequent[0][kept], buckets, leave=np.log10(escapes[kept]))), "bucket long, data binary")]
+            packets.table(deal_model(frequent.codes[kept], buckets, leave=np.log10(escapes[kept]))), "bucket long, data binary")]
+        frequent = frequent_runs(shorter, least)
     remove_scratch(spark, path)
-    return reduce(DataFrame.union, model)
+    often.append((frequent.codes, frequent.gain, np.zeros(len(frequent.codes))))
+    codes, gains, leaves = (np.concatenate(parts) for parts in zip(*often))
+    order = np.argsort(codes)
+    return reduce(DataFrame.union, model), [codes[order], gains[order], leaves[order]]
 
 
 def context_leaves(model: DataFrame) -> DataFrame:
@@ -429,20 +464,23 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
     word_chances(words, tree, spelt, all_counts).write.parquet(chances_path)
     remove_scratch(spark, path)
     words = spark.read.parquet(chances_path)
-    contexts = grow_contexts(spark, training, words, total, buckets)
+    contexts, often = grow_contexts(spark, training, words, total, buckets)
     marks = packets.mark_codes(dealt_codes(contexts, *MODEL.values()))
     frequent = words.where(F.col("n") >= least).join(context_leaves(contexts), "code", "left").select(
         "code", "n", F.log10("chance").alias("alone"), F.coalesce("leave", F.lit(0.0)).alias("leave")).toArrow()
     order = np.argsort(frequent["code"].to_numpy())
-    shared = spark.sparkContext.broadcast((tree, marks, *(frequent[part].to_numpy()[order] for part in ("code", "n", "alone", "leave"))))
+    shared = spark.sparkContext.broadcast((tree, marks, often, *(frequent[part].to_numpy()[order] for part in ("code", "n", "alone", "leave"))))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, marks, codes, counts, chances, leaves = shared.value
+        tree, marks, (often, often_gains, often_leaves), codes, counts, chances, leaves = shared.value
         key = TaskContext.get().partitionId() << 33
         for batch in textarrays.pieces(batches, "text", 8_000_000):
             data, starts, stops, hashes, bounds = _words(batch)
-            distinct_words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-            at, common = packets.look_up(codes, distinct_words)
+            order, first = packets.groups(hashes)
+            word = np.zeros(len(order), np.int64)
+            word[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
+            first = order[first]
+            at, common = packets.look_up(codes, hashes[first])
             seen, alone, leave = (packets.fetch(part, at, common) for part in (counts, chances, leaves))
             spelled = np.zeros(len(at))
             spelled[~common] = tree.score(data, starts[first[~common]], (stops - starts)[first[~common]])
@@ -450,19 +488,23 @@ def _score_texts(spark: SparkSession, documents: DataFrame, training: DataFrame)
             last[bounds[1:][np.diff(bounds) > 0] - 1] = True
             rows = batch.num_rows
             row = np.repeat(np.arange(rows, dtype=np.uint32), np.diff(bounds))
-            sent = [(key % buckets, packets.pack(
-                np.arange(rows, dtype=np.uint32), np.diff(bounds) + 1,
-                np.bincount(row, common[word], rows).astype(np.int64) + int(ends > 0),
-                np.bincount(row, np.log10(seen + 1.0)[word], rows) + np.log10(ends + 1.0),
-                np.bincount(row, alone[word] + leave[word] * ~last + going, rows) + ending))]
+            score = np.bincount(row, alone[word] + leave[word] * ~last + going, rows) + ending
             rare = np.flatnonzero(~common[word])
             places, asked = [rare], [hashes[rare]]
             for place, run_codes, _, _ in _grams_of_words(hashes, bounds, WORD_DEPTH + 1):
                 there = packets.marked(marks, run_codes)
-                places.append(place[there])
-                asked.append(run_codes[there])
+                place, run_codes = place[there], run_codes[there]
+                at, here = packets.look_up(often, run_codes.view(np.uint64))
+                at, found = at[here], place[here]
+                score += np.bincount(row[found], often_gains[at] + often_leaves[at] * ~last[found], rows)
+                places.append(place[~here])
+                asked.append(run_codes[~here])
             spellings = np.full(sum(map(len, asked)), np.nan)
             spellings[:len(rare)] = spelled[word[rare]]
+            sent = [(key % buckets, packets.pack(
+                np.arange(rows, dtype=np.uint32), np.diff(bounds) + 1,
+                np.bincount(row, common[word], rows).astype(np.int64) + int(ends > 0),
+                np.bincount(row, np.log10(seen + 1.0)[word], rows) + np.log10(ends + 1.0), score))]
             sent += _requests(np.concatenate(asked).view(np.uint64), np.concatenate(places), row, last, spellings, buckets)
             yield pa.record_batch({
                 "bucket": pa.array([bucket for bucket, _ in sent]), "batch": pa.array(np.full(len(sent), key)),

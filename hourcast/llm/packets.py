@@ -61,6 +61,19 @@ def groups(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
 
 
+def shorten(codes: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """The codes, those among the sorted ``often`` by their place there, which takes less room."""
+    at, found = look_up(often, codes)
+    return np.where(found, at.astype(np.uint64), codes)
+
+
+def restore(shortened: np.ndarray, often: np.ndarray) -> np.ndarray:
+    codes = shortened.copy()
+    short = shortened < len(often)
+    codes[short] = often[shortened[short]]
+    return codes
+
+
 def fetch(values: np.ndarray, at: np.ndarray, found: np.ndarray) -> np.ndarray:
     """The values at places that ``look_up`` gave, and 0 where it found nothing."""
     return np.where(found, values[at], 0) if len(values) else np.zeros(len(at), values.dtype)

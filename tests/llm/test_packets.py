@@ -33,12 +33,13 @@ def test_runs_are_counted_alike_in_any_number_of_buckets(spark):
     code = {row["word"]: row["code"] for row in words.collect()}
     expected = {(code["a"], code["b"]): (3, 0.25), (code["b"], code["c"]): (2, 0.25)}
     for buckets in (1, 5):
-        dealt = language_model.deal_rows(words.where("n > 1").selectExpr("code", "n", "0.25D chance"), buckets, {"n": np.int64, "chance": np.float32})
+        dealt = language_model.deal_rows(words.where("n > 1").selectExpr("code", "n", "0.25D chance"), buckets, language_model.RUN)
         for least in (2, 4, 100):
             frequent = language_model.frequent_runs(dealt, least)
             found = {}
             for row in language_model.count_runs(documents, 2, dealt, frequent, buckets).collect():
                 codes, context, counts, prior = packets.unpack(row["data"], np.uint64, np.uint64, np.int64, np.float32)
+                context = packets.restore(context, frequent.codes)
                 found |= dict(zip(zip(np.cumsum(codes).tolist(), context.view(np.int64).tolist()), zip(counts.tolist(), prior.tolist())))
             joined = {(int(language_model._join(*np.array(pair)[:, None].view(np.uint64))[0]), pair[0]): value for pair, value in expected.items()}
             assert found == joined
