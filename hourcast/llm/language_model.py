@@ -13,8 +13,8 @@ With an end token after every text, the score is a proper probability of its tok
 Both are learnt from all training texts, and no bound on a context depends on how many
 there are. The tree over words is a written table, dealt into buckets by the hashes of runs
 of words. Each batch of texts asks every bucket once for the distinct runs that it holds.
-Broadcast are the tree of spellings, the counts of the most frequent words, and a table of
-bits of fixed size that spares asking for most runs that the tree doesn't hold.
+Broadcast are the tree of spellings, the most frequent words and runs, and a table of bits of
+fixed size that spares asking for most runs that the tree doesn't hold.
 """
 
 from __future__ import annotations
