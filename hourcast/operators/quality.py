@@ -187,7 +187,8 @@ def histograms(df: DataFrame, features=PROFILED, buckets: int = 10) -> DataFrame
     width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1))).cast("int")
-    counts = vals.join(bounds, "feature").groupBy("feature", b.alias("bucket")).agg(
+    # One row a feature. Without the hint Spark may take the values for the small side and send them all to the driver.
+    counts = vals.join(F.broadcast(bounds), "feature").groupBy("feature", b.alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"))
     all_buckets = bounds.select(
         "feature", "lo", "hi",

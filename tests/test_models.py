@@ -102,3 +102,11 @@ def test_histogram_counts_sum_and_constant_feature(spark):
     assert h[h.feature == "n_trips"].n.sum() == 72 and len(h[h.feature == "n_trips"]) == 10
     const = h[h.feature == "community_area_code"]
     assert len(const) == 1 and const.n.iloc[0] == 3 and const.low.iloc[0] == const.high.iloc[0] == 5
+
+
+def test_histograms_never_broadcast_the_values(spark, tmp_path):
+    rows = [(number, [float(number)] * 24) for number in range(100)]
+    spark.createDataFrame(rows, "community_area_code bigint, n_trips array<float>").write.parquet(str(tmp_path / "windows"))
+    windows = spark.read.parquet(str(tmp_path / "windows"))
+    plan = quality.histograms(windows, ("n_trips", "community_area_code"))._jdf.queryExecution().executedPlan().toString()
+    assert "Inner, BuildRight" in plan and "Inner, BuildLeft" not in plan  # the values are on the left, the bounds on the right
