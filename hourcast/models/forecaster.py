@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +45,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return z
 
 
-def _arrays(pdf: pd.DataFrame, n_areas: int):
-    x = np.stack([np.stack([np.asarray(v, dtype=np.float64) for v in pdf[c]]) for c in SEQUENCE_CHANNELS], axis=-1)
-    codes = gru.area_index(np.stack([np.asarray(v, dtype=np.int64) for v in pdf["community_area"]]), n_areas)
-    return x, codes
+def _arrays(windows: pa.RecordBatch, n_areas: int):
+    column = {name: windows[name].flatten().to_numpy(zero_copy_only=False).reshape(windows.num_rows, -1)
+              for name in (*SEQUENCE_CHANNELS, "community_area")}
+    x = np.stack([column[name].astype(np.float64) for name in SEQUENCE_CHANNELS], axis=-1)
+    return x, gru.area_index(column["community_area"], n_areas)
 
 
 def with_shards(windows: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -114,6 +114,10 @@ def add_up(parts: DataFrame, n_shards: int) -> tuple[int, float, np.ndarray] | N
     return None if row is None else (row["n"], row["loss_sum"], np.array(row["weights"]))
 
 
+# Scoring tasks for each core of the cluster, so that a slow one holds up little.
+TASKS_PER_CORE = 2
+
+
 class ForecasterModel:
     """Trained weights plus the fitted transform: scores raw windows by itself."""
 
@@ -132,19 +136,22 @@ class ForecasterModel:
         cols = keep + [c for c in (*SEQUENCE_CHANNELS, "community_area") if c not in keep]
 
         def score(batches):
-            for pdf in batches:
-                if len(pdf) == 0:
+            for part in batches:
+                if part.num_rows == 0:
                     continue
-                x, codes = _arrays(pdf, n_areas)
-                out = pdf[keep].copy()
-                out["prediction_norm"] = gru.predict(params, x, codes, batch_size, exact)
-                yield out
+                found = gru.predict(params, *_arrays(part, n_areas), batch_size, exact)
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in keep), pa.array(found, from_pandas=True)], [*keep, "prediction_norm"])
 
-        return windows.select(*cols).mapInPandas(score, schema)
+        return windows.select(*cols).mapInArrow(score, schema)
 
     def score_raw(self, raw: DataFrame, keep: list[str], batch_size: int = 512) -> DataFrame:
-        """Apply the transform, then the network, to raw windows."""
-        transformed = self.scaler.transform(raw)
+        """Apply the transform, then the network, to raw windows.
+
+        The windows are dealt out evenly first: they are small for the work they make, so
+        a table of many may lie in one file, which a single task would score.
+        """
+        n_tasks = TASKS_PER_CORE * raw.sparkSession.sparkContext.defaultParallelism
+        transformed = self.scaler.transform(raw.repartition(n_tasks))
         return self.predict_transformed(transformed, keep, batch_size)
 
     def roll_out(self, raw: DataFrame, keep: list[str], steps: int, batch_size: int = 512) -> DataFrame:

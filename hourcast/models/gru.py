@@ -71,7 +71,10 @@ def _inputs(params, x, codes):
 
 def _dot_exact(a, w):
     """``a @ w`` as an explicit sum over the inner axis, independent of batch size."""
-    return (a[:, :, None] * w[None, :, :]).sum(axis=1)
+    total = a[:, :1] * w[0]
+    for inner in range(1, len(w)):
+        total += a[:, inner:inner + 1] * w[inner]
+    return total
 
 
 def forward(params: dict, x: np.ndarray, codes: np.ndarray, train: bool = False, dropout: float = 0.0,

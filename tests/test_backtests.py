@@ -232,3 +232,12 @@ def test_weights_do_not_depend_on_the_number_of_cores(tmp_path):
                              env={**os.environ, "PYTHONPATH": root, "PYTHONHASHSEED": "0"})
         found += [line for line in run.stdout.splitlines() if line.startswith("weights")]
     assert len(found) == 2 and found[0] == found[1]
+
+
+def test_windows_from_one_file_are_scored_by_many_tasks(trips, model):
+    held = eval_windows(trips, RANGE).coalesce(1)
+    keep = ["community_area_code", "target_date", "target_hour"]
+    scored = model.score_raw(held, keep)
+    assert scored.select(F.spark_partition_id()).distinct().count() > 1
+    alone = model.predict_transformed(model.scaler.transform(held), keep)
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, alone.collect()))
