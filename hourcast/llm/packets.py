@@ -20,7 +20,7 @@ _MARK_PARTS = 64
 def pack(*arrays: np.ndarray) -> bytes:
     """The arrays as one compressed value; bytes of equal weight lie together, as most of the high ones are zero."""
     parts = [np.array([len(values) for values in arrays], np.int64).tobytes()]
-    parts += [np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes() for values in arrays]
+    parts += [np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T) for values in arrays]
     return zstandard.compress(b"".join(parts), 1)
 
 
@@ -55,9 +55,27 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
+def sorting_order(codes: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes as unsigned numbers, equal ones by their place.
+
+    Numbers sort many times faster than places by them. So the lowest bits give way to the
+    place, and the few codes that differ in those alone are put right afterwards.
+    """
+    codes = codes.view(np.uint64)
+    bits = np.uint64(len(codes).bit_length())
+    keys = codes >> bits  # changed in place from here on, as batches have millions of codes
+    keys <<= bits
+    keys |= np.arange(len(codes), dtype=np.uint64)
+    keys.sort()
+    keys &= (np.uint64(1) << bits) - np.uint64(1)
+    order = keys.view(np.int64)
+    found = codes[order]
+    return order if (found[1:] >= found[:-1]).all() else order[np.argsort(found, kind="stable")]
+
+
 def groups(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts the codes, and where in it each distinct one begins."""
-    order = np.argsort(codes)
+    order = sorting_order(codes)
     return order, np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
 
 
@@ -81,7 +99,7 @@ def fetch(values: np.ndarray, at: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 def deal(codes: np.ndarray, buckets: int, *values: np.ndarray) -> list[tuple[int, bytes]]:
     """For each bucket a packet of its codes, as steps, and their values."""
-    order = np.argsort(codes)
+    order = sorting_order(codes)
     codes, values = codes[order], [part[order] for part in values]
     return [(bucket, pack(steps(codes[where]), *(part[where] for part in values))) for bucket, where in by_bucket(codes, buckets)]
 
@@ -111,11 +129,31 @@ def gather(batches: Iterator[pa.RecordBatch], rows: int = 1_000_000) -> Iterator
         yield pa.Table.from_batches(held)
 
 
-def mark_codes(table: DataFrame) -> np.ndarray:
-    """A bit for each value of the upper ``MARK_BITS`` bits of the column ``code``; its size is fixed, and no code is missed."""
+def mark_codes(table: DataFrame, *kinds: type) -> np.ndarray:
+    """A bit for each value of the upper ``MARK_BITS`` bits of the codes; its size is fixed, and no code is missed.
+
+    The codes are the column ``code``, or with ``kinds`` those of packets with such values.
+    These are read in the task that marks them: one Python process a core holds them, not two.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        if not kinds:
+            yield from (found["code"].to_numpy().view(np.uint64) for found in gather(batches))
+            return
+        held, size = [], 0
+        for batch in batches:
+            for data in batch["data"]:
+                held.append(np.cumsum(unpack(data.as_py(), np.uint64, *kinds)[0]))
+                size += len(held[-1])
+                if size >= 1_000_000:
+                    yield np.concatenate(held)
+                    held, size = [], 0
+        if size:
+            yield np.concatenate(held)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in gather(batches):
-            slots = np.unique(found["code"].to_numpy().view(np.uint64) >> np.uint64(64 - MARK_BITS)) << np.uint64(64 - MARK_BITS)
+        for codes in read(batches):
+            slots = np.sort(codes >> np.uint64(64 - MARK_BITS)) << np.uint64(64 - MARK_BITS)
+            slots = slots[np.diff(slots, prepend=~slots[:1]) != 0]
             sent = [(part, pack(steps(slots[where] >> np.uint64(64 - MARK_BITS)))) for part, where in by_bucket(slots, _MARK_PARTS)]
             yield pa.record_batch([pa.array([part for part, _ in sent]), pa.array([data for _, data in sent], pa.binary())], ["bucket", "data"])
 
@@ -126,7 +164,7 @@ def mark_codes(table: DataFrame) -> np.ndarray:
             bits[np.cumsum(unpack(data.as_py(), np.uint64)[0]) - np.uint64(bucket * len(bits))] = True
         return pa.table({"bucket": [bucket], "data": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    found = table.select("code").mapInArrow(deal, "bucket long, data binary").groupBy("bucket").applyInArrow(
+    found = table.select("data" if kinds else "code").mapInArrow(deal, "bucket long, data binary").groupBy("bucket").applyInArrow(
         merge, "bucket long, data binary").toArrow()
     marks = np.zeros((_MARK_PARTS, (1 << MARK_BITS) // _MARK_PARTS // 8), np.uint8)
     for bucket, data in zip(found["bucket"].to_pylist(), found["data"].to_pylist()):

@@ -43,3 +43,17 @@ def test_runs_are_counted_alike_in_any_number_of_buckets(spark):
                 found |= dict(zip(zip(np.cumsum(codes).tolist(), context.view(np.int64).tolist()), zip(counts.tolist(), prior.tolist())))
             joined = {(int(language_model._join(*np.array(pair)[:, None].view(np.uint64))[0]), pair[0]): value for pair, value in expected.items()}
             assert found == joined
+
+
+def test_hashes_sort_by_value_and_then_by_place():
+    draw = np.random.default_rng(3)
+    near = (np.uint64(1) << np.uint64(63)) + draw.integers(0, 40, 300, dtype=np.uint64)  # they differ in their lowest bits alone
+    for codes in (draw.integers(0, 2**64, 500, dtype=np.uint64), np.concatenate([near, near[::-1]]), near[:1], near[:0]):
+        np.testing.assert_array_equal(packets.sorting_order(codes), np.argsort(codes, kind="stable"))
+
+
+def test_packets_are_marked_like_their_codes(spark):
+    codes = np.random.default_rng(8).integers(0, 2**64, 400, dtype=np.uint64)
+    rows = spark.createDataFrame([(code,) for code in codes.view(np.int64).tolist()], "code long").repartition(3)
+    dealt = language_model.deal_rows(rows, 5, language_model.MODEL)
+    np.testing.assert_array_equal(packets.mark_codes(dealt, *language_model.MODEL.values()), packets.mark_codes(rows))
