@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-MARK_BITS = 27
+MARK_BITS = 28
 _MARK_PARTS = 64
 
 
@@ -29,7 +29,10 @@ def unpack(value: bytes, *kinds: type) -> list[np.ndarray]:
     at, arrays = 8 * len(kinds), []
     for size, kind in zip(data[:at].view(np.int64), map(np.dtype, kinds)):
         end = at + size * kind.itemsize
-        arrays.append(np.ascontiguousarray(data[at:end].reshape(kind.itemsize, -1).T).view(kind).ravel())
+        values = np.empty((size, kind.itemsize), np.uint8)
+        for place in range(kind.itemsize):
+            values[:, place] = data[at + place * size:at + (place + 1) * size]
+        arrays.append(values.view(kind).ravel())
         at = end
     return arrays
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from hourcast.llm import language_model
+from hourcast.session import settings
 
 
 def test_scores_equal_a_tree_kept_in_dictionaries(spark):
@@ -57,3 +58,15 @@ def test_scores_equal_a_tree_kept_in_dictionaries(spark):
         score = math.log10(80.5 / (tokens + 1)) + sum(
             math.log10(after(tuple(words[max(0, place - 3):place]), word) * (in_all + 0.5) / (tokens + 1)) for place, word in enumerate(words))
         assert found[at] == pytest.approx(score, rel=1e-5)
+
+
+def test_scores_do_not_depend_on_how_texts_are_batched(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice(["the", "red", "fox", "snow", f"stone{draw.randrange(30)}"]) for _ in range(9)) for _ in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = []
+    for rows in ("10000", "4"):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows}):
+            scored = language_model.score_texts(spark, documents, documents["doc_id"] % 3 > 0)
+            found.append({row["doc_id"]: row["score"] for row in scored.collect()})
+    assert found[0] == pytest.approx(found[1], rel=1e-6)
